@@ -70,3 +70,117 @@ def approx_close_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_volume_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Bars, approximate distinct symbols and median volume per calendar year."""
     return approx.volume_by_year(ops.dedupe_bars(_quotes(spark, root)))
+
+
+# -- reference SQL (DuckDB dialect) over the same tables, for tests ------------
+
+DEDUPE_BARS_SQL = """
+WITH r AS (
+  SELECT *, CAST(bar_time AS DATE) AS date,
+         row_number() OVER (PARTITION BY symbol, CAST(bar_time AS DATE) ORDER BY seq) AS rn,
+         count(*) OVER (PARTITION BY symbol, CAST(bar_time AS DATE)) AS n
+  FROM quotes)
+SELECT symbol, date, open, high, low, close, adj_close, volume, seq, n - 1 AS dropped
+FROM r WHERE rn = 1
+"""
+
+GATE_SERIES_SQL = """
+WITH g AS (
+  SELECT symbol, count(*) AS raw_rows,
+         count(CASE WHEN NOT isnan(open) THEN 1 END) AS o,
+         count(CASE WHEN NOT isnan(high) THEN 1 END) AS h,
+         count(CASE WHEN NOT isnan(low) THEN 1 END) AS l,
+         count(CASE WHEN NOT isnan(close) THEN 1 END) AS c,
+         count(volume) AS v
+  FROM quotes GROUP BY symbol),
+n AS (
+  SELECT *, list_filter([CASE WHEN o = 0 THEN 'open' END, CASE WHEN h = 0 THEN 'high' END,
+                         CASE WHEN l = 0 THEN 'low' END, CASE WHEN c = 0 THEN 'close' END,
+                         CASE WHEN v = 0 THEN 'volume' END], lambda x: x IS NOT NULL) AS null_columns
+  FROM g)
+SELECT symbol, raw_rows,
+       raw_rows >= 10 AND len(null_columns) = 0 AS accepted,
+       CASE WHEN raw_rows < 10 THEN 'too_few_rows'
+            WHEN len(null_columns) > 0 THEN 'all_null_column' END AS reason,
+       null_columns
+FROM n
+"""
+
+FILL_GAPS_SQL = f"""
+WITH d AS ({DEDUPE_BARS_SQL}),
+z AS (
+  SELECT symbol, date,
+         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+         CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj_close,
+         volume
+  FROM d)
+SELECT symbol, date,
+  last_value(open IGNORE NULLS) OVER w AS open,
+  last_value(high IGNORE NULLS) OVER w AS high,
+  last_value(low IGNORE NULLS) OVER w AS low,
+  last_value(close IGNORE NULLS) OVER w AS close,
+  last_value(adj_close IGNORE NULLS) OVER w AS adj_close,
+  last_value(volume IGNORE NULLS) OVER w AS volume
+FROM z
+WINDOW w AS (PARTITION BY symbol ORDER BY date DESC ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
+"""
+
+DROP_EMPTY_BARS_SQL = f"""
+SELECT * FROM ({FILL_GAPS_SQL})
+WHERE NOT (open IS NULL AND high IS NULL AND low IS NULL AND close IS NULL AND volume IS NULL)
+"""
+
+SERIES_EXTENT_SQL = f"""
+SELECT symbol, min(date) AS start_date, max(date) AS end_date, count(*) AS rows,
+       CAST(max(date) - min(date) AS INTEGER) AS span_days,
+       (max(date) - min(date)) / 365.25 AS span_years
+FROM ({DROP_EMPTY_BARS_SQL}) GROUP BY symbol
+"""
+
+COVERAGE_SCORE_SQL = f"""
+SELECT symbol, rows,
+       round(least(1.0, rows / greatest(1.0, 0.7 * (span_days + 1))), 4) AS coverage
+FROM ({SERIES_EXTENT_SQL})
+"""
+
+NEWEST_FIRST_SQL = f"""
+SELECT symbol, date, CAST(row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS INTEGER) AS rn, close
+FROM ({DEDUPE_BARS_SQL})
+"""
+
+RESTATEMENT_AUDIT_SQL = """
+WITH q AS (
+  SELECT symbol, CAST(bar_time AS DATE) AS date, seq,
+         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+         CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj_close
+  FROM quotes),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY seq) AS f,
+            row_number() OVER (PARTITION BY symbol, date ORDER BY seq DESC) AS l
+  FROM q),
+g AS (
+  SELECT symbol, date, count(DISTINCT seq) AS deliveries,
+         count(DISTINCT coalesce(CAST(close AS VARCHAR), 'null')) > 1
+           OR count(DISTINCT coalesce(CAST(adj_close AS VARCHAR), 'null')) > 1 AS changed,
+         max(CASE WHEN f = 1 THEN close END) AS first_close,
+         max(CASE WHEN l = 1 THEN close END) AS last_close,
+         max(CASE WHEN f = 1 THEN adj_close END) AS first_adj_close,
+         max(CASE WHEN l = 1 THEN adj_close END) AS last_adj_close
+  FROM r GROUP BY symbol, date)
+SELECT symbol, date, deliveries, first_close, last_close, first_adj_close, last_adj_close,
+       CASE WHEN first_close <> 0 THEN last_close / first_close - 1 END AS close_change
+FROM g WHERE deliveries >= 2 AND changed
+"""
+
+LATE_CORRECTIONS_SQL = """
+WITH g AS (
+  SELECT symbol, CAST(bar_time AS DATE) AS date, min(fetched_at) AS first_fetched_at,
+         max(fetched_at) AS last_fetched_at, count(DISTINCT seq) AS deliveries
+  FROM quotes GROUP BY ALL)
+SELECT symbol, date, first_fetched_at, last_fetched_at,
+       CAST(floor(epoch(last_fetched_at - first_fetched_at) / 86400) AS INTEGER) AS lag_days, deliveries
+FROM g WHERE floor(epoch(last_fetched_at - first_fetched_at) / 86400) > 30
+"""
