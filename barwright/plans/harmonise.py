@@ -13,6 +13,9 @@ from ..sources.tables import Tables
 from .crypto import standardized
 from .settings import DEFAULTS, RunSettings
 from .stocks import enriched
+from . import crypto as crypto_sql
+from . import review as review_sql
+from . import stocks as stocks_sql
 
 
 def unified(t: Tables, settings: RunSettings = DEFAULTS) -> DataFrame:
@@ -47,3 +50,32 @@ def transform_summary(spark: SparkSession, root: str) -> DataFrame:
         (F.col("total") - F.col("succeeded")).cast("bigint").alias("failed"),
         F.round(F.lit(100.0) * F.col("succeeded") / F.col("total"), 1).alias("success_rate"),
         "failed_files")
+
+
+# -- reference SQL (DuckDB dialect) over the same tables, for tests ------------
+
+UNIFY_ASSETS_SQL = f"""
+SELECT file_path, line_no, date, open, high, low, close, volume, symbol, 'stock' AS asset_type, source AS data_source,
+  download_date, adj_close, source, transform_date, data_start_date, data_end_date, record_count, data_quality_score,
+  provider_version, CAST(NULL AS VARCHAR) AS exchange, CAST(NULL AS VARCHAR) AS trading_pair
+FROM ({stocks_sql.ENRICH_STOCK_FILES_SQL})
+UNION ALL
+SELECT file_path, line_no, date, open, high, low, close, volume, symbol, 'crypto', data_source, download_date,
+  NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, exchange, trading_pair
+FROM ({crypto_sql._STANDARD_LINES_SQL})
+"""
+
+TRANSFORM_SUMMARY_SQL = f"""
+WITH st AS (
+  SELECT c.file_path, 'stock' AS asset_type, c.source, c.file_path IN (SELECT file_path FROM ({stocks_sql._ACCEPTED_SQL})) AS ok
+  FROM ({review_sql.CATALOG_PRICE_FILES_SQL}) c),
+cr AS (
+  SELECT file_path, 'crypto' AS asset_type, regexp_extract(file_path, '([^/]*)/[^/]*$', 1) AS source,
+         file_path IN (SELECT DISTINCT file_path FROM ({crypto_sql._STANDARD_LINES_SQL})) AS ok
+  FROM crypto_files),
+a AS (SELECT * FROM st UNION ALL SELECT * FROM cr)
+SELECT asset_type, source, count(*) AS total, count(*) FILTER (ok) AS succeeded, count(*) FILTER (NOT ok) AS failed,
+  round(100.0 * count(*) FILTER (ok) / count(*), 1) AS success_rate,
+  coalesce(list_sort(list(regexp_extract(file_path, '([^/]*)$', 1)) FILTER (NOT ok)), []) AS failed_files
+FROM a GROUP BY ROLLUP (asset_type, source)
+"""

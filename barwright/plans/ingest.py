@@ -13,6 +13,8 @@ from ..operators.bars import VALUE_FIELDS, dedupe_bars
 from ..sources.tables import Tables
 from .settings import DEFAULTS, RunSettings
 from .universe import universe
+from . import bars as bars_sql
+from . import universe as universe_sql
 
 
 def ingest_settings(settings: RunSettings) -> ing.IngestSettings:
@@ -99,3 +101,66 @@ def recover_failed(spark: SparkSession, root: str, settings: RunSettings = DEFAU
     out = ex.recover_failed(loaded, failed, fallback)
     return out.join(failed, "symbol", "left").select("symbol", "date", *VALUE_FIELDS, "origin",
                                                      F.when(F.col("origin") == "fallback", F.col("reason")).alias("reason"))
+
+
+# -- reference SQL (DuckDB dialect) over the same tables, for tests ------------
+
+_PENDING_SQL = f"""
+SELECT p.source_name, p.symbol, s.file_path AS listing_path
+FROM ({universe_sql.PENDING_SYMBOLS_SQL}) p JOIN sources s USING (source_name)
+"""
+
+_SERIES_SQL = f"""
+WITH g AS ({bars_sql.GATE_SERIES_SQL}),
+e AS ({bars_sql.DROP_EMPTY_BARS_SQL}),
+x AS (SELECT symbol, min(date) AS d0, max(date) AS d1, count(*) AS n, bool_or(volume IS NULL) AS nv FROM e GROUP BY symbol)
+SELECT g.symbol, g.raw_rows, coalesce(g.reason, CASE WHEN x.nv THEN 'null_volume' END) AS reason, x.d0, x.d1, x.n
+FROM g LEFT JOIN x USING (symbol)
+"""
+
+INGEST_PRICES_SQL = f"""
+WITH p AS ({_PENDING_SQL}), v AS ({_SERIES_SQL}), e AS ({bars_sql.DROP_EMPTY_BARS_SQL})
+SELECT e.date, e.open, e.high, e.low, e.close, e.volume, e.symbol, 'stock' AS asset_type, p.source_name AS data_source,
+  DATE '2027-01-04' AS download_date, e.adj_close, p.listing_path AS source, DATE '2027-01-04' AS transform_date,
+  v.d0 AS data_start_date, v.d1 AS data_end_date, v.n AS record_count,
+  round(least(1.0, v.n / greatest(1.0, 0.7 * (v.d1 - v.d0 + 1))), 4) AS data_quality_score,
+  '0.2.61' AS provider_version, CAST(NULL AS VARCHAR) AS exchange, CAST(NULL AS VARCHAR) AS trading_pair
+FROM e JOIN v USING (symbol) JOIN p USING (symbol)
+WHERE v.reason IS NULL
+"""
+
+INGEST_REJECTS_SQL = f"""
+SELECT p.source_name, p.symbol, v.reason, v.raw_rows
+FROM ({_PENDING_SQL}) p JOIN ({_SERIES_SQL}) v USING (symbol) WHERE v.reason IS NOT NULL
+"""
+
+INGEST_SUMMARY_SQL = f"""
+WITH u AS ({universe_sql.BUILD_UNIVERSE_SQL}),
+t AS (SELECT source_name, count(*) AS total FROM u WHERE status = 'valid' GROUP BY ALL),
+p AS (SELECT source_name, count(*) AS processed FROM ({_PENDING_SQL}) GROUP BY ALL),
+ok AS (SELECT data_source AS source_name, count(DISTINCT symbol) AS succeeded FROM ({INGEST_PRICES_SQL}) GROUP BY ALL),
+per AS (SELECT e.source_name, coalesce(total, 0) AS total, coalesce(processed, 0) AS processed, coalesce(succeeded, 0) AS succeeded
+        FROM ({universe_sql._ELIGIBLE_SQL}) e LEFT JOIN t USING (source_name) LEFT JOIN p USING (source_name)
+        LEFT JOIN ok USING (source_name)),
+c AS (SELECT source_name, total, total - processed AS already_stored, processed, succeeded, processed - succeeded AS failed,
+             total - processed + succeeded AS stored FROM per),
+a AS (SELECT * FROM c UNION ALL
+      SELECT NULL, sum(total), sum(already_stored), sum(processed), sum(succeeded), sum(failed), sum(stored) FROM c)
+SELECT *, CASE WHEN total > 0 THEN round(100.0 * stored / total, 1) END AS success_rate FROM a
+"""
+
+UNIVERSE_HEALTH_SQL = f"""
+WITH u AS ({universe_sql.BUILD_UNIVERSE_SQL}),
+v AS (SELECT * FROM u WHERE status = 'valid'),
+act AS (SELECT symbol FROM ({universe_sql.CHECK_ACTIVE_SQL}) WHERE active),
+st AS (SELECT source_name, count(*) AS stale FROM ({universe_sql.STALE_SERIES_SQL}) GROUP BY ALL),
+rj AS (SELECT source_name, count(*) AS rejected FROM ({INGEST_REJECTS_SQL}) GROUP BY ALL),
+pd AS (SELECT source_name, symbol FROM ({universe_sql.PENDING_SYMBOLS_SQL})),
+c AS (SELECT source_name, count(*) AS valid, count(*) FILTER (symbol IN (SELECT symbol FROM act)) AS active,
+             count(*) FILTER ((source_name, symbol) NOT IN (SELECT (source_name, symbol) FROM pd)) AS stored
+      FROM v GROUP BY ALL)
+SELECT s.source_name, coalesce(valid, 0) AS valid, coalesce(active, 0) AS active, coalesce(stale, 0) AS stale,
+       coalesce(rejected, 0) AS rejected, coalesce(stored, 0) AS stored
+FROM (SELECT DISTINCT source_name FROM u) s LEFT JOIN c USING (source_name) LEFT JOIN st USING (source_name)
+  LEFT JOIN rj USING (source_name)
+"""
