@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import iso_date_prefix
@@ -265,3 +265,17 @@ def detect_asset_type(store_files: DataFrame, store_lines: DataFrame, crypto_fil
             .when(by_name, F.lit("crypto")).otherwise(F.lit("stock")))
     explicit = F.when(F.col("_explicit").isNotNull() & (F.col("_explicit") != ""), F.col("_explicit"))
     return files.select("file_path", F.coalesce(explicit, rule).alias("asset_type"))
+
+
+def daily_returns(legacy: DataFrame) -> DataFrame:
+    """Per file, statistics of the change between consecutive non-null closes
+    ordered by date, then line.  A window per file (bounded by one symbol's
+    history) gives the previous close; a zero previous close gives no return."""
+    closes = legacy.where(F.col("close").isNotNull()).select("file_path", "line_no", "date", "close")
+    w = Window.partitionBy("file_path").orderBy("date", "line_no")
+    prev = F.lag("close").over(w)
+    rets = closes.select("file_path", F.when(prev != 0, F.col("close") / prev - F.lit(1.0)).alias("ret"))
+    return (rets.where(F.col("ret").isNotNull()).groupBy("file_path")
+            .agg(F.count(F.lit(1)).alias("n_returns"), F.avg("ret").alias("mean_return"),
+                 F.stddev_samp("ret").alias("std_return"), F.min("ret").alias("min_return"),
+                 F.max("ret").alias("max_return")))

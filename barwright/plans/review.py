@@ -103,19 +103,8 @@ def review_score(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_returns(spark: SparkSession, root: str) -> DataFrame:
-    """Statistics of close-to-close changes of each stored file, in date order.
-
-    A window per file (bounded by one symbol's history) gives the previous
-    non-null close; a zero previous close gives no return.
-    """
-    closes = legacy_rows(spark, root).where(F.col("close").isNotNull()).select("file_path", "line_no", "date", "close")
-    w = Window.partitionBy("file_path").orderBy("date", "line_no")
-    prev = F.lag("close").over(w)
-    rets = closes.select("file_path", F.when(prev != 0, F.col("close") / prev - F.lit(1.0)).alias("ret"))
-    return (rets.where(F.col("ret").isNotNull()).groupBy("file_path")
-            .agg(F.count(F.lit(1)).alias("n_returns"), F.avg("ret").alias("mean_return"),
-                 F.stddev_samp("ret").alias("std_return"), F.min("ret").alias("min_return"),
-                 F.max("ret").alias("max_return")))
+    """Statistics of close-to-close changes of each stored file, in date order."""
+    return sf.daily_returns(legacy_rows(spark, root))
 
 
 def _ranked(df: DataFrame, order, n: int) -> DataFrame:
