@@ -26,44 +26,50 @@ STANDARD_COLUMNS = ("date", "open", "high", "low", "close", "volume", "symbol",
                     "trading_pair", "data_source", "download_date")
 
 
-def parse_crypto_files(crypto_files: DataFrame) -> DataFrame:
-    """Exchange, trading pair and base symbol from each dump's file name."""
+def _name_fields() -> list[Column]:
     name = strip_csv(file_name(F.col("file_path")))
     valid = name.rlike(DUMP_NAME)
     pair = F.regexp_extract(name, DUMP_NAME, 2)
     base = F.when(pair.rlike(BASE_OF_PAIR), F.regexp_extract(pair, BASE_OF_PAIR, 1)).otherwise(pair)
-    return crypto_files.select(
-        "file_path", valid.alias("valid"),
-        F.when(valid, F.regexp_extract(name, DUMP_NAME, 1)).alias("exchange"),
-        F.when(valid, pair).alias("trading_pair"),
-        F.when(valid, base).alias("symbol"))
+    return [valid.alias("valid"),
+            F.when(valid, F.regexp_extract(name, DUMP_NAME, 1)).alias("exchange"),
+            F.when(valid, pair).alias("trading_pair"),
+            F.when(valid, base).alias("symbol")]
+
+
+def parse_crypto_files(crypto_files: DataFrame) -> DataFrame:
+    """Exchange, trading pair and base symbol from each dump's file name."""
+    return crypto_files.select("file_path", *_name_fields())
 
 
 def _volume_columns(header: Column) -> Column:
     return F.filter(header, lambda h: F.lower(h).contains("volume"))
 
 
-def pick_volume(crypto_files: DataFrame) -> DataFrame:
-    """Which ``Volume ...`` column becomes the standard volume: the first
-    whose name contains 'USD' (a substring, so USDC and USDT count), else the
-    first; ``position`` is its place among the volume columns."""
+def _volume_fields() -> list[Column]:
     vols = _volume_columns(F.col("header"))
     usd = F.filter(vols, lambda h: h.contains("USD"))
     chosen = F.coalesce(F.get(usd, 0), F.get(vols, 0))
     pos = F.nullif(F.array_position(vols, chosen), F.lit(0)).cast("int")
-    return crypto_files.select("file_path", chosen.alias("chosen"), F.when(chosen.isNotNull(), pos).alias("position"))
+    return [chosen.alias("chosen"), F.when(chosen.isNotNull(), pos).alias("position")]
+
+
+def pick_volume(crypto_files: DataFrame) -> DataFrame:
+    """Which ``Volume ...`` column becomes the standard volume: the first
+    whose name contains 'USD' (a substring, so USDC and USDT count), else the
+    first; ``position`` is its place among the volume columns."""
+    return crypto_files.select("file_path", *_volume_fields())
 
 
 def crypto_file_verdicts(crypto_files: DataFrame, crypto_lines: DataFrame) -> DataFrame:
     """Per dump file: parsed name, chosen volume position, line count and the
     first rejection reason (bad_name, empty, bad_date) or null."""
-    names = parse_crypto_files(crypto_files)
-    vols = pick_volume(crypto_files).select("file_path", "position")
+    names = crypto_files.select("file_path", *_name_fields(), *_volume_fields())
     bad_dates = (crypto_lines
                  .groupBy("file_path")
                  .agg(F.count(F.lit(1)).alias("lines"),
                       F.count_if(F.col("date").isNotNull() & flexible_date(F.col("date")).isNull()).alias("bad_dates")))
-    out = names.join(vols, "file_path").join(bad_dates, "file_path", "left")
+    out = names.join(bad_dates, "file_path", "left")
     lines = F.coalesce(F.col("lines"), F.lit(0)).cast("bigint")
     reason = (F.when(~F.col("valid"), F.lit("bad_name"))
               .when(lines == 0, F.lit("empty"))
