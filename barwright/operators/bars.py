@@ -32,6 +32,60 @@ def with_date(quotes: DataFrame) -> DataFrame:
     return quotes.withColumn("date", bar_date(F.col("bar_time")))
 
 
+# Largest symbol list broadcast to the bar scan; beyond it the bars are
+# reduced by (symbol, date) first and joined by a shuffle.
+MAX_BROADCAST_SYMBOLS = 1_000_000
+
+
+def symbol_list(symbols: DataFrame) -> tuple[DataFrame, int]:
+    """Distinct symbols, materialised (lineage cut in the checkpoint folder)
+    and counted, so the caller can decide whether a broadcast is safe."""
+    listed = symbols.select("symbol").distinct().checkpoint()
+    return listed, listed.count()
+
+
+def daily_groups(quotes: DataFrame) -> DataFrame:
+    """One row per (symbol, date) of raw bars: the earliest delivery, the
+    number of deliveries and per-column non-null counts (NaN as null).
+
+    The single reduction of raw bars: a hash aggregate with map-side partial
+    aggregation, keyed by (symbol, date) so a hot symbol spreads over its dates.
+    """
+    counts = [F.count(nan_to_null(F.col(c).cast("double"))).alias(f"_nn_{c}") for c in OHLCV_FIELDS]
+    return (with_date(quotes).groupBy("symbol", "date")
+            .agg(*_earliest_values(), F.count(F.lit(1)).alias("_n"), *counts))
+
+
+def _earliest_values() -> list[Column]:
+    """Each value column at the least seq.  Deliveries sharing a seq are
+    exact copies, so per-column picks come from one row; primitive buffers
+    keep the aggregate a hash aggregate with map-side combining."""
+    return [F.min_by(F.col(c), F.col("seq")).alias(c) for c in VALUE_FIELDS] + [F.min("seq").alias("seq")]
+
+
+def bars_of_groups(groups: DataFrame) -> DataFrame:
+    return groups.select("symbol", "date", *VALUE_FIELDS, "seq", (F.col("_n") - 1).alias("dropped"))
+
+
+def gate_of_groups(groups: DataFrame, min_rows: int = 10) -> DataFrame:
+    """The series gate from daily groups: sums of their partial counts."""
+    agg = groups.groupBy("symbol").agg(
+        F.sum("_n").alias("raw_rows"), *[F.sum(f"_nn_{c}").alias(f"_nn_{c}") for c in OHLCV_FIELDS])
+    return _gate_verdict(agg, min_rows, ("symbol",))
+
+
+def _gate_verdict(agg: DataFrame, min_rows: int, keys) -> DataFrame:
+    null_columns = F.filter(
+        F.array(*[F.when(F.col(f"_nn_{c}") == 0, F.lit(c)) for c in OHLCV_FIELDS]),
+        lambda x: x.isNotNull(),
+    )
+    reason = (F.when(F.col("raw_rows") < min_rows, F.lit("too_few_rows"))
+              .when(F.size(null_columns) > 0, F.lit("all_null_column")))
+    return agg.select(*keys, F.col("raw_rows").cast("bigint").alias("raw_rows"),
+                      reason.isNull().alias("accepted"), reason.alias("reason"),
+                      null_columns.alias("null_columns"))
+
+
 def dedupe_bars(quotes: DataFrame) -> DataFrame:
     """One bar per (symbol, date): the earliest delivered (least ``seq``).
 
@@ -39,14 +93,11 @@ def dedupe_bars(quotes: DataFrame) -> DataFrame:
     deliveries of the same bar.  A hash aggregate with partial aggregation, so
     replays collapse before the shuffle and a hot symbol spreads over its dates.
     """
-    carried = [*VALUE_FIELDS, "seq"]
     return (
         with_date(quotes)
         .groupBy("symbol", "date")
-        .agg(F.min_by(F.struct(*carried), F.col("seq")).alias("_bar"),
-             F.count(F.lit(1)).alias("_n"))
-        .select("symbol", "date", *[F.col(f"_bar.{c}").alias(c) for c in carried],
-                (F.col("_n") - 1).alias("dropped"))
+        .agg(*_earliest_values(), F.count(F.lit(1)).alias("_n"))
+        .select("symbol", "date", *VALUE_FIELDS, "seq", (F.col("_n") - 1).alias("dropped"))
     )
 
 
@@ -63,14 +114,7 @@ def gate_series_with(quotes: DataFrame, min_rows: int = 10,
                      keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
     counts = [F.count(nan_to_null(F.col(c).cast("double"))).alias(f"_nn_{c}") for c in OHLCV_FIELDS]
     agg = quotes.groupBy(*keys).agg(F.count(F.lit(1)).alias("raw_rows"), *counts)
-    null_columns = F.filter(
-        F.array(*[F.when(F.col(f"_nn_{c}") == 0, F.lit(c)) for c in OHLCV_FIELDS]),
-        lambda x: x.isNotNull(),
-    )
-    reason = (F.when(F.col("raw_rows") < min_rows, F.lit("too_few_rows"))
-              .when(F.size(null_columns) > 0, F.lit("all_null_column")))
-    return agg.select(*keys, "raw_rows", reason.isNull().alias("accepted"),
-                      reason.alias("reason"), null_columns.alias("null_columns"))
+    return _gate_verdict(agg, min_rows, keys)
 
 
 def fill_gaps(bars: DataFrame, limit: int = 3, direction: str = "future",
@@ -192,5 +236,9 @@ def select_history(quotes: DataFrame, symbols: DataFrame, start=None, end=None)
         bars = bars.where(F.col("date") < F.lit(end))
         if start is not None:
             bars = bars.where(F.col("date") >= F.lit(start))
-    bars = bars.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+    listed, n = symbol_list(symbols)
+    # within the bound the list is broadcast and the bars are never shuffled;
+    # beyond it a shuffle join runs and adaptive execution splits a hot symbol
+    listed = F.broadcast(listed) if n <= MAX_BROADCAST_SYMBOLS else listed
+    bars = bars.join(listed, "symbol", "left_semi")
     return bars.select("symbol", "date", *VALUE_FIELDS, "seq")

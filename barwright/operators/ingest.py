@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .bars import VALUE_FIELDS, coverage_expr, dedupe_bars, drop_empty_bars, fill_gaps, gate_series_with
+from .bars import MAX_BROADCAST_SYMBOLS, OHLCV_FIELDS, VALUE_FIELDS, coverage_expr, daily_groups, fill_gaps, symbol_list
 
 
 @dataclass(frozen=True)
@@ -32,32 +32,50 @@ class IngestSettings:
     fill_limit: int = 3
 
 
-def clean_pending_series(quotes: DataFrame, symbols: DataFrame, settings: IngestSettings):
-    """Gate and clean the series of ``symbols``.
+def clean_pending_series(quotes: DataFrame, symbols: DataFrame | None, settings: IngestSettings):
+    """Gate and clean the series of ``symbols`` (every symbol when None).
 
     Returns ``(gate, bars)``: the per-symbol gate verdict (with ``reason``
     extended by ``null_volume``) and the cleaned bars of accepted symbols with
     their series figures.
     """
-    raw = quotes.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
-    gate = gate_series_with(raw, min_rows=settings.min_rows).select("symbol", "raw_rows", "reason")
-    deduped = dedupe_bars(raw).select("symbol", "date", *VALUE_FIELDS)
-    cleaned = drop_empty_bars(fill_gaps(deduped, limit=settings.fill_limit))
+    if symbols is None:
+        groups = daily_groups(quotes)
+    else:
+        listed, n = symbol_list(symbols)
+        if n <= MAX_BROADCAST_SYMBOLS:
+            # a bounded list: filter the raw bars at the scan, before any shuffle
+            groups = daily_groups(quotes.join(F.broadcast(listed), "symbol", "left_semi"))
+        else:
+            # an unbounded list: reduce raw bars by (symbol, date) first, then join
+            # the reduced rows, whose count per symbol is bounded by the calendar
+            groups = daily_groups(quotes).join(listed, "symbol", "left_semi")
+    # Everything below runs on daily rows partitioned by symbol: the gate is a
+    # window sum of the per-day partial counts, the fill an ordered window and
+    # the series figures window aggregates over the rows that stay.
     w = Window.partitionBy("symbol")
-    cleaned = cleaned.withColumns({
-        "data_start_date": F.min("date").over(w),
-        "data_end_date": F.max("date").over(w),
-        "record_count": F.count(F.lit(1)).over(w),
-        "_null_volume": F.max(F.col("volume").isNull().cast("int")).over(w),
+    days = fill_gaps(groups.select("symbol", "date", *VALUE_FIELDS, "_n", *[f"_nn_{c}" for c in OHLCV_FIELDS]),
+                     limit=settings.fill_limit)
+    days = days.withColumns({"raw_rows": F.sum("_n").over(w),
+                             **{f"_nn_{c}": F.sum(f"_nn_{c}").over(w) for c in OHLCV_FIELDS}})
+    null_columns = F.filter(F.array(*[F.when(F.col(f"_nn_{c}") == 0, F.lit(c)) for c in OHLCV_FIELDS]),
+                            lambda x: x.isNotNull())
+    gate_reason = (F.when(F.col("raw_rows") < settings.min_rows, F.lit("too_few_rows"))
+                   .when(F.size(null_columns) > 0, F.lit("all_null_column")))
+    kept = F.coalesce(*[F.col(c).cast("double") for c in OHLCV_FIELDS]).isNotNull()
+    days = days.withColumn("_gate", gate_reason).withColumn("_kept", kept).withColumns({
+        "data_start_date": F.min(F.when(F.col("_kept"), F.col("date"))).over(w),
+        "data_end_date": F.max(F.when(F.col("_kept"), F.col("date"))).over(w),
+        "record_count": F.count(F.when(F.col("_kept"), F.lit(1))).over(w),
+        "_null_volume": F.max((F.col("_kept") & F.col("volume").isNull()).cast("int")).over(w),
     })
-    null_volume = (cleaned.where(F.col("_null_volume") == 1).select("symbol").distinct()
-                   .withColumn("_nv", F.lit(True)))
-    verdict = gate.join(null_volume, "symbol", "left").select(
-        "symbol", "raw_rows",
-        F.coalesce(F.col("reason"), F.when(F.col("_nv"), F.lit("null_volume"))).alias("reason"))
-    accepted = gate.where(F.col("reason").isNull()).select("symbol")
-    bars = cleaned.where(F.col("_null_volume") == 0).join(accepted, "symbol", "left_semi")
-    return verdict, bars.drop("_null_volume")
+    reason = F.coalesce(F.col("_gate"), F.when(F.col("_null_volume") == 1, F.lit("null_volume")))
+    # one verdict per symbol; the rows are already partitioned by symbol
+    verdict = days.groupBy("symbol").agg(F.first(F.col("raw_rows").cast("bigint")).alias("raw_rows"),
+                                         F.first(reason).alias("reason"))
+    bars = days.where(F.col("_kept") & reason.isNull()).select(
+        "symbol", "date", *VALUE_FIELDS, "data_start_date", "data_end_date", "record_count")
+    return verdict, bars
 
 
 def canonical_bars(bars: DataFrame, pending: DataFrame, settings: IngestSettings) -> DataFrame:
@@ -85,6 +103,8 @@ def ingest(quotes: DataFrame, pending: DataFrame, settings: IngestSettings):
     Returns ``(bars, rejects)``: canonical bars of accepted series and one row
     per refused (source, symbol) with the first reason that applies.
     """
+    # materialised once: the pending list feeds the bar filter, the fan-out and the rejects
+    pending = pending.checkpoint()
     verdict, cleaned = clean_pending_series(quotes, pending, settings)
     bars = canonical_bars(cleaned, pending, settings)
     rejects = (pending.select("source_name", "symbol")

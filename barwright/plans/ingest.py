@@ -93,8 +93,7 @@ def recover_failed(spark: SparkSession, root: str, settings: RunSettings = DEFAU
     """
     t = Tables(spark, root)
     quotes = t.quotes()
-    symbols = quotes.select("symbol").distinct()
-    verdict, cleaned = ing.clean_pending_series(quotes, symbols, ingest_settings(settings))
+    verdict, cleaned = ing.clean_pending_series(quotes, None, ingest_settings(settings))
     failed = verdict.where(F.col("reason").isNotNull()).select("symbol", "reason")
     loaded = cleaned.select("symbol", "date", *VALUE_FIELDS)
     fallback = dedupe_bars(quotes).select("symbol", "date", *VALUE_FIELDS)
