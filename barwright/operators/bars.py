@@ -231,11 +231,14 @@ def select_history(quotes: DataFrame, symbols: DataFrame, start=None, end=None)
     has one column ``symbol``; the semi join lets Spark broadcast it when it
     is small and push a runtime filter into the bar scan.
     """
-    bars = with_date(quotes)
+    bars = quotes
     if end is not None:
-        bars = bars.where(F.col("date") < F.lit(end))
+        # on the raw timestamp, so the range reaches the Parquet scan as a pushed filter:
+        # date < end  <=>  bar_time < end at midnight (and likewise for start)
+        bars = bars.where(F.col("bar_time") < F.lit(end).cast("date").cast("timestamp_ntz"))
         if start is not None:
-            bars = bars.where(F.col("date") >= F.lit(start))
+            bars = bars.where(F.col("bar_time") >= F.lit(start).cast("date").cast("timestamp_ntz"))
+    bars = with_date(bars)
     listed, n = symbol_list(symbols)
     # within the bound the list is broadcast and the bars are never shuffled;
     # beyond it a shuffle join runs and adaptive execution splits a hot symbol
