@@ -37,8 +37,8 @@ def test_dedupe_reduces_by_symbol_and_date_and_prunes_columns(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
     assert len(exchanges) == 1 and "symbol" in exchanges[0] and "date" in exchanges[0]
-    schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
-    assert schemas and all("fetched_at" not in x for x in schemas)
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
+    assert scans and all("fetched_at" not in x for x in scans)
 
 
 def test_ingest_never_shuffles_raw_bars_by_symbol_alone(spark, sf001):
