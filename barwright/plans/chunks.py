@@ -18,7 +18,7 @@ unfinished one by overwriting its partition, so no bar is written twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ingest as ing
@@ -39,15 +39,29 @@ def _exists(spark: SparkSession, path: str) -> bool:
         fs.exists(hpath) and fs.isDirectory(hpath) and len(fs.listStatus(hpath)) > 0)
 
 
+def _with_rank(pending: DataFrame) -> DataFrame:
+    """``_rank``: 0-based position of each symbol within its source in symbol
+    order, computed without putting a source's list in one task: a range-
+    partitioned sort numbered by ``zipWithIndex`` (one counting pass over the
+    partitions), minus the first number of each source."""
+    spark = pending.sparkSession
+    ordered = pending.orderBy("source_name", "symbol")
+    numbered = spark.createDataFrame(
+        ordered.rdd.zipWithIndex().map(lambda p: (*p[0], p[1])),
+        ordered.schema.add("_global", "long"))
+    first = numbered.groupBy("source_name").agg(F.min("_global").alias("_first"))
+    return numbered.join(first, "source_name").withColumn("_rank", F.col("_global") - F.col("_first")) \
+        .drop("_global", "_first")
+
+
 def _plan(t: Tables, state: str, chunk_size: int) -> DataFrame:
     """Pending pairs with their chunk number, written once and reused on restart."""
     spark = t.spark
     path = f"{state}/plan"
     if not _exists(spark, path):
         pending = pending_with_listing(t)
-        w = Window.partitionBy("source_name").orderBy("symbol")
-        plan = pending.withColumn("chunk", ((F.row_number().over(w) - 1) / chunk_size).cast("int"))
-        plan.write.mode("overwrite").parquet(path)
+        plan = _with_rank(pending).withColumn("chunk", (F.col("_rank") / chunk_size).cast("int"))
+        plan.drop("_rank").write.mode("overwrite").parquet(path)
         staged = t.quotes().join(spark.read.parquet(path).select("symbol", "chunk").distinct(), "symbol")
         staged.write.mode("overwrite").partitionBy("chunk").parquet(f"{state}/staged")
     return spark.read.parquet(path)

@@ -65,6 +65,13 @@ def test_chunked_ingest_resumes_to_single_run_result(spark, sf001, scratch):
     assert chunks.run_chunked_ingest(t, state, chunk_size=3, max_rounds=1) is False
     assert chunks.run_chunked_ingest(t, state, chunk_size=3, max_rounds=1) in (True, False)
     assert chunks.run_chunked_ingest(t, state, chunk_size=3) is True
+    plan = spark.read.parquet(os.path.join(state, "plan")).collect()
+    by_source = {}
+    for r in plan:
+        by_source.setdefault(r.source_name, []).append((r.symbol, r.chunk))
+    for rows in by_source.values():
+        rows.sort()
+        assert [c for _, c in rows] == [i // 3 for i in range(len(rows))]
     got = chunks.chunked_result(spark, state)
     want = ingest.ingest_prices(spark, sf001).select(*chunks.RESULT_COLUMNS)
     assert _same(got, want)
