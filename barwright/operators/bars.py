@@ -37,10 +37,13 @@ def with_date(quotes: DataFrame) -> DataFrame:
 MAX_BROADCAST_SYMBOLS = 1_000_000
 
 
-def symbol_list(symbols: DataFrame) -> tuple[DataFrame, int]:
-    """Distinct symbols, materialised (lineage cut in the checkpoint folder)
-    and counted, so the caller can decide whether a broadcast is safe."""
-    listed = symbols.select("symbol").distinct().checkpoint()
+def symbol_list(symbols: DataFrame, materialise: bool = True) -> tuple[DataFrame, int]:
+    """Distinct symbols and their count, so the caller can decide whether a
+    broadcast is safe.  Unless the input is already materialised, the list is
+    checkpointed first so counting it does not recompute its lineage twice."""
+    listed = symbols.select("symbol").distinct()
+    if materialise:
+        listed = listed.checkpoint()
     return listed, listed.count()
 
 

@@ -42,7 +42,7 @@ def clean_pending_series(quotes: DataFrame, symbols: DataFrame | None, settings:
     if symbols is None:
         groups = daily_groups(quotes)
     else:
-        listed, n = symbol_list(symbols)
+        listed, n = symbol_list(symbols, materialise=False)
         if n <= MAX_BROADCAST_SYMBOLS:
             # a bounded list: filter the raw bars at the scan, before any shuffle
             groups = daily_groups(quotes.join(F.broadcast(listed), "symbol", "left_semi"))
