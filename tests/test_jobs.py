@@ -152,3 +152,29 @@ def test_stream_status_matches_batch(spark, sf001):
                                    F.max("date").alias("last_date"), F.count_distinct("seq").alias("deliveries"),
                                    F.count(F.lit(1)).alias("rows"), F.max("fetched_at").alias("last_fetched_at"))
     assert _same(got, want.select(*got.columns))
+
+
+def test_recover_failed_against_brute_force(spark, sf001):
+    # brute force in pandas: a symbol fails the batched load when it has under
+    # ten raw rows, an all-null OHLCV column, or a volume still null after cleaning
+    import pandas as pd
+    q = pd.read_parquet(os.path.join(sf001, "quotes.parquet"))
+    q["date"] = q["bar_time"].dt.date
+    raw = q.groupby("symbol").agg(n=("seq", "size"), **{c: (c, "count") for c in ("open", "high", "low", "close",
+                                                                                     "volume")})
+    gate_fail = set(raw.index[(raw["n"] < 10) | (raw[["open", "high", "low", "close", "volume"]] == 0).any(axis=1)])
+    d = q.sort_values("seq").drop_duplicates(["symbol", "date"], keep="first").sort_values(["symbol", "date"],
+                                                                                            ascending=[True, False])
+    filled = d.copy()
+    for c in ("open", "high", "low", "close", "adj_close", "volume"):
+        filled[c] = d.groupby("symbol")[c].transform(lambda s: s.ffill(limit=3))
+    kept = filled.dropna(subset=["open", "high", "low", "close", "volume"], how="all")
+    vol_fail = set(kept.loc[kept["volume"].isna(), "symbol"])
+    failed = gate_fail | vol_fail
+    out = ingest.recover_failed(spark, sf001)
+    origins = {r.symbol: r.origin for r in out.select("symbol", "origin").distinct().collect()}
+    assert {s for s, o in origins.items() if o == "fallback"} == failed
+    assert set(origins) == set(q["symbol"])
+    n_fallback = out.where("origin = 'fallback'").count()
+    assert n_fallback == len(d[d["symbol"].isin(failed)])
+    assert out.where("origin = 'batch'").count() == len(kept[~kept["symbol"].isin(failed)])
