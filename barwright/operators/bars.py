@@ -248,3 +248,40 @@ def select_history(quotes: DataFrame, symbols: DataFrame, start=None, end=None)
     listed = F.broadcast(listed) if n <= MAX_BROADCAST_SYMBOLS else listed
     bars = bars.join(listed, "symbol", "left_semi")
     return bars.select("symbol", "date", *VALUE_FIELDS, "seq")
+
+
+def trading_gaps(bars: DataFrame, keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
+    """Per series: weekdays inside its span that have no bar, how many gaps
+    they form and the longest one (in weekdays).  Holidays count as gaps; the
+    point is to tell thin series from complete ones.  A lag over each
+    de-duplicated series (bounded by its calendar span), then a per-series
+    aggregate on the same partitioning."""
+    w = Window.partitionBy(*keys).orderBy("date")
+    prev = F.lag("date").over(w)
+    between = F.when(F.datediff(F.col("date"), prev) > 1,
+                     F.size(F.filter(F.sequence(F.date_add(prev, 1), F.date_sub(F.col("date"), 1)),
+                                     lambda d: F.dayofweek(d).between(2, 6)))).otherwise(F.lit(0))
+    gaps = bars.select(*keys, "date", between.alias("_missing"))
+    return (gaps.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("bars"), F.min("date").alias("start_date"), F.max("date").alias("end_date"),
+                 F.sum("_missing").cast("bigint").alias("missing_weekdays"),
+                 F.count_if(F.col("_missing") > 0).alias("gaps"),
+                 F.max("_missing").cast("int").alias("longest_gap")))
+
+
+def split_candidates(bars: DataFrame, jump: float = 1.8, tolerance: float = 0.05) -> DataFrame:
+    """Bars whose unadjusted close moved from the previous bar by a
+    split-like factor: at least ``jump`` up or down, and within ``tolerance``
+    (relative) of a whole number, as 2-for-1 or 1-for-3 splits do.  These are
+    the raw prices that need a split factor before returns are computed."""
+    w = Window.partitionBy("symbol").orderBy("date")
+    present = bars.where(F.col("close").isNotNull() & ~F.isnan("close") & (F.col("close") != 0))
+    rows = present.select("symbol", "date", "close",
+                          F.lag("date").over(w).alias("prev_date"), F.lag("close").over(w).alias("prev_close"))
+    ratio = F.col("close") / F.col("prev_close")
+    factor = F.when(ratio >= 1, ratio).otherwise(1 / ratio)
+    whole = F.round(factor, 0)
+    hit = (factor >= jump) & (F.abs(factor - whole) / whole < tolerance)
+    return rows.where(F.col("prev_close").isNotNull() & hit).select(
+        "symbol", "date", "prev_date", "prev_close", "close", ratio.alias("ratio"),
+        whole.cast("int").alias("factor"))

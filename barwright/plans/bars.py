@@ -184,3 +184,36 @@ SELECT symbol, date, first_fetched_at, last_fetched_at,
        CAST(floor(epoch(last_fetched_at - first_fetched_at) / 86400) AS INTEGER) AS lag_days, deliveries
 FROM g WHERE floor(epoch(last_fetched_at - first_fetched_at) / 86400) > 30
 """
+
+
+def trading_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Missing weekdays inside each cleaned provider series."""
+    return ops.trading_gaps(ops.clean_bars(_quotes(spark, root)))
+
+
+def split_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """De-duplicated bars whose unadjusted close jumps by a split-like factor."""
+    return ops.split_candidates(ops.dedupe_bars(_quotes(spark, root)))
+
+
+TRADING_GAPS_SQL = f"""
+WITH b AS (SELECT symbol, date, lag(date) OVER (PARTITION BY symbol ORDER BY date) AS prev FROM ({DROP_EMPTY_BARS_SQL})),
+g AS (SELECT symbol, date,
+        CASE WHEN date - prev > 1 THEN len(list_filter(generate_series(prev + 1, date - 1, INTERVAL 1 DAY),
+                                                        lambda d: dayofweek(d) BETWEEN 1 AND 5)) ELSE 0 END AS missing
+      FROM b)
+SELECT symbol, count(*) AS bars, min(date) AS start_date, max(date) AS end_date, sum(missing) AS missing_weekdays,
+       count(*) FILTER (missing > 0) AS gaps, CAST(max(missing) AS INTEGER) AS longest_gap
+FROM g GROUP BY symbol
+"""
+
+SPLIT_CANDIDATES_SQL = f"""
+WITH p AS (SELECT symbol, date, close FROM ({DEDUPE_BARS_SQL}) WHERE close IS NOT NULL AND NOT isnan(close) AND close <> 0),
+r AS (SELECT *, lag(date) OVER w AS prev_date, lag(close) OVER w AS prev_close
+      FROM p WINDOW w AS (PARTITION BY symbol ORDER BY date)),
+f AS (SELECT *, close / prev_close AS ratio,
+             CASE WHEN close / prev_close >= 1 THEN close / prev_close ELSE prev_close / close END AS factor
+      FROM r WHERE prev_close IS NOT NULL)
+SELECT symbol, date, prev_date, prev_close, close, ratio, CAST(round(factor, 0) AS INTEGER) AS factor
+FROM f WHERE factor >= 1.8 AND abs(factor - round(factor, 0)) / round(factor, 0) < 0.05
+"""

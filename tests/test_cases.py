@@ -196,3 +196,19 @@ def test_daily_returns_in_date_order(spark):
     files, ln = _store(spark, [("s/R.csv", 10, header)], lines)
     r = storefiles.daily_returns(storefiles.read_legacy_prices(files, ln)).first()
     assert r.n_returns == 2 and abs(r.max_return - 0.1) < 1e-12 and abs(r.min_return + 0.1) < 1e-12
+
+
+def test_trading_gaps_count_missing_weekdays(spark):
+    days = [dt.datetime(2024, 1, 5), dt.datetime(2024, 1, 9), dt.datetime(2024, 1, 10), dt.datetime(2024, 1, 17)]
+    rows = [("X", d, 1.0, 1.0, 1.0, 1.0, 1.0, 1, i, d) for i, d in enumerate(days)]
+    r = bars.trading_gaps(bars.clean_bars(_quotes(spark, rows))).first()
+    # Fri 5th -> Tue 9th misses Monday; Wed 10th -> Wed 17th misses Thu-Tue (4 weekdays)
+    assert (r.bars, r.missing_weekdays, r.gaps, r.longest_gap) == (4, 5, 2, 4)
+
+
+def test_split_candidates_need_a_whole_factor(spark):
+    closes = [100.0, 101.0, 50.4, 50.0, 20.0, 20.5]
+    rows = [("X", _day(i), 1.0, 1.0, 1.0, c, c, 1, i, _day(i)) for i, c in enumerate(closes)]
+    got = [(r.date, r.factor) for r in bars.split_candidates(bars.dedupe_bars(_quotes(spark, rows))).collect()]
+    # 101 -> 50.4 is a 2-for-1 split; 50 -> 20 (factor 2.5) is not a whole factor
+    assert got == [(D(2024, 1, 3), 2)]

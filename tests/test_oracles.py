@@ -76,6 +76,8 @@ CASES = {
     "stream_quotes_dedupe": (streams.stream_quotes_dedupe, streams.STREAM_QUOTES_DEDUPE_SQL),
     "stream_series_status": (streams.stream_series_status, streams.STREAM_SERIES_STATUS_SQL),
     "stream_crypto_lines": (streams.stream_crypto_lines, streams.STREAM_CRYPTO_LINES_SQL),
+    "trading_gaps": (bars.trading_gaps, bars.TRADING_GAPS_SQL),
+    "split_candidates": (bars.split_candidates, bars.SPLIT_CANDIDATES_SQL),
 }
 
 # The dirty-data copy exercises nulls, repeats and repeated keys.
