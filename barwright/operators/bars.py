@@ -66,17 +66,6 @@ def _earliest_values() -> list[Column]:
     return [F.min_by(F.col(c), F.col("seq")).alias(c) for c in VALUE_FIELDS] + [F.min("seq").alias("seq")]
 
 
-def bars_of_groups(groups: DataFrame) -> DataFrame:
-    return groups.select("symbol", "date", *VALUE_FIELDS, "seq", (F.col("_n") - 1).alias("dropped"))
-
-
-def gate_of_groups(groups: DataFrame, min_rows: int = 10) -> DataFrame:
-    """The series gate from daily groups: sums of their partial counts."""
-    agg = groups.groupBy("symbol").agg(
-        F.sum("_n").alias("raw_rows"), *[F.sum(f"_nn_{c}").alias(f"_nn_{c}") for c in OHLCV_FIELDS])
-    return _gate_verdict(agg, min_rows, ("symbol",))
-
-
 def _gate_verdict(agg: DataFrame, min_rows: int, keys) -> DataFrame:
     null_columns = F.filter(
         F.array(*[F.when(F.col(f"_nn_{c}") == 0, F.lit(c)) for c in OHLCV_FIELDS]),

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import flexible_date
 from ..functions.text import file_name, parent_dir_name, strip_csv, title_case
-from .storefiles import line_counts
 
 DUMP_NAME = r"^historical_price_data_daily_([^_]+)_([A-Z0-9]+)\z"
 BASE_OF_PAIR = r"^([A-Z0-9]+)(USD|EUR|GBP)T?\z"

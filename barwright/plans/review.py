@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators import review as review_ops
 from ..operators import storefiles as sf
 from ..sources.tables import Tables
 from .settings import DEFAULTS, RunSettings
@@ -175,14 +176,12 @@ def review_corpus_summary(spark: SparkSession, root: str, settings: RunSettings
 
 def export_review(spark: SparkSession, root: str, settings: RunSettings = DEFAULTS) -> DataFrame:
     """Review records flattened to one flat row per file."""
-    from ..operators.review import flatten_review
-    return flatten_review(review_series(spark, root, settings))
+    return review_ops.flatten_review(review_series(spark, root, settings))
 
 
 def column_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every header column seen across stored files and how many files have it."""
-    from ..operators.review import column_audit as audit
-    return audit(Tables(spark, root).store_files())
+    return review_ops.column_audit(Tables(spark, root).store_files())
 
 
 # -- reference SQL (DuckDB dialect) over the same tables, for tests ------------

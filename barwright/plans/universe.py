@@ -11,7 +11,9 @@ from ..operators import approx
 from ..operators import listings as lst
 from ..operators import symbols as sym
 from ..operators import universe as uni
-from ..operators.bars import dedupe_bars, with_date
+from ..operators import bars as bars_ops
+from ..operators import extracts
+from ..operators.bars import dedupe_bars
 from ..functions.symbols import clean_symbol
 from ..sources.tables import Tables
 from .settings import DEFAULTS, RunSettings
@@ -152,18 +154,16 @@ def stale_series(spark: SparkSession, root: str, settings: RunSettings = DEFAULT
 
 def select_history(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Unadjusted provider bars of every valid universe symbol."""
-    from ..operators.bars import select_history as select
     t = _t(spark, root)
     wanted = uni.valid_universe(universe(t)).select("symbol")
-    return select(t.quotes(), wanted, start=start, end=end)
+    return bars_ops.select_history(t.quotes(), wanted, start=start, end=end)
 
 
 def pick_longer_history(spark: SparkSession, root: str, start="2000-01-01") -> DataFrame:
     """Per valid listing symbol, the ranged or the whole-history extract."""
-    from ..operators.extracts import pick_longer_history as pick
     t = _t(spark, root)
     symbols = uni.resolve_availability(t.listings(), t.quotes()).select("symbol", "first_date")
-    return pick(dedupe_bars(t.quotes()), symbols, start)
+    return extracts.pick_longer_history(dedupe_bars(t.quotes()), symbols, start)
 
 
 # -- reference SQL (DuckDB dialect) over the same tables, for tests ------------
