@@ -158,7 +158,8 @@ def write_unified(spark: SparkSession, rows: DataFrame, path: str, mode: str = "
     Spark cannot overwrite a path it is reading.
     """
     if mode == "overwrite" or not _path_exists(spark, path):
-        (rows.repartition(*UNIFIED_PARTITIONS).sortWithinPartitions(*UNIFIED_PARTITIONS, "symbol", "date")
+        # spread by series too: one data source may hold a large share of all rows
+        (rows.repartition(*UNIFIED_PARTITIONS, "symbol").sortWithinPartitions(*UNIFIED_PARTITIONS, "symbol", "date")
          .write.mode("overwrite").partitionBy(*UNIFIED_PARTITIONS).parquet(path))
         return
     if mode != "append":
@@ -171,6 +172,6 @@ def write_unified(spark: SparkSession, rows: DataFrame, path: str, mode: str = "
     staging = scratch_folder(spark, "unified_upsert")
     merged.write.mode("overwrite").partitionBy(*UNIFIED_PARTITIONS).parquet(staging)
     (spark.read.parquet(staging).select(*existing.columns)
-     .repartition(*UNIFIED_PARTITIONS).sortWithinPartitions(*UNIFIED_PARTITIONS, "symbol", "date")
+     .repartition(*UNIFIED_PARTITIONS, "symbol").sortWithinPartitions(*UNIFIED_PARTITIONS, "symbol", "date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*UNIFIED_PARTITIONS).parquet(path))
