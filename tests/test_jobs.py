@@ -178,3 +178,30 @@ def test_recover_failed_against_brute_force(spark, sf001):
     n_fallback = out.where("origin = 'fallback'").count()
     assert n_fallback == len(d[d["symbol"].isin(failed)])
     assert out.where("origin = 'batch'").count() == len(kept[~kept["symbol"].isin(failed)])
+
+
+def test_crypto_stream_retracts_a_file_found_invalid_later(spark, scratch):
+    # made-up dump lines: two valid lines first, a bad date for the same file later
+    import datetime as dt
+
+    from barwright.plans.settings import DEFAULTS
+    from barwright.streaming import crypto as stream_crypto
+    path = "output/20250405_crypto_data/historical_price_data_daily_gemini_BTCUSD.csv"
+    header = ["unix", "date", "symbol", "open", "high", "low", "close", "Volume BTC", "Volume USD"]
+    files = spark.createDataFrame([(path, 100, header, dt.datetime(2025, 4, 5))],
+                                  "file_path string, size_bytes bigint, header array<string>, modified_at timestamp_ntz")
+    schema = ("file_path string, line_no bigint, unix bigint, date string, symbol string, open double, high double, "
+              "low double, close double, volume_1 double, volume_2 double")
+    src = os.path.join(scratch, "lines")
+    state = os.path.join(scratch, "state")
+    first = spark.createDataFrame([(path, 1, 2, "2024-01-02", "BTC/USD", 1.0, 2.0, 0.5, 1.5, 10.0, 15.0),
+                                   (path, 2, 1, "2024-01-01", "BTC/USD", 1.0, 2.0, 0.5, 1.4, 11.0, 16.0)], schema)
+    first.coalesce(1).write.parquet(os.path.join(src, "a"))
+    def stream():
+        return spark.readStream.schema(schema).parquet(os.path.join(src, "*"))
+    stream_crypto.run_crypto_stream(spark, stream(), files, state, DEFAULTS.crypto_download_date)
+    assert sorted(r.volume for r in stream_crypto.current_rows(spark, state).collect()) == [15.0, 16.0]
+    later = spark.createDataFrame([(path, 3, 0, "n/a", "BTC/USD", 1.0, 2.0, 0.5, 1.3, 12.0, 17.0)], schema)
+    later.coalesce(1).write.parquet(os.path.join(src, "b"))
+    stream_crypto.run_crypto_stream(spark, stream(), files, state, DEFAULTS.crypto_download_date)
+    assert stream_crypto.current_rows(spark, state).count() == 0
