@@ -71,7 +71,7 @@ def approx_volume_by_year(spark: SparkSession, root: str) -> DataFrame:
     return approx.volume_by_year(ops.dedupe_bars(_quotes(spark, root)))
 
 
-# -- reference SQL (DuckDB dialect) over the same tables, for tests ------------
+# -- the same results stated in DuckDB SQL; tests/ compares them with the queries --
 
 DEDUPE_BARS_SQL = """
 WITH r AS (

@@ -33,7 +33,7 @@ def crypto_pair_overview(spark: SparkSession, root: str, settings: RunSettings =
     return cr.crypto_pair_overview(standardized(Tables(spark, root), settings), settings.as_of)
 
 
-# -- reference SQL (DuckDB dialect) over the same tables, for tests ------------
+# -- the same results stated in DuckDB SQL; tests/ compares them with the queries --
 
 _NAME_SQL = "regexp_replace(regexp_extract(file_path, '([^/]*)$', 1), '\\.csv$', '')"
 _DUMP_RE_SQL = "historical_price_data_daily_([^_]+)_([A-Z0-9]+)"

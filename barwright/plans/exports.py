@@ -20,7 +20,7 @@ def write_copy_csv(spark: SparkSession, root: str, settings: RunSettings = DEFAU
     return sinks.read_copy_csv(spark, out)
 
 
-# -- reference SQL (DuckDB dialect) over the same tables, for tests ------------
+# -- the same results stated in DuckDB SQL; tests/ compares them with the queries --
 
 WRITE_COPY_CSV_SQL = f"""
 SELECT data_source, symbol,

@@ -52,7 +52,7 @@ def transform_summary(spark: SparkSession, root: str) -> DataFrame:
         "failed_files")
 
 
-# -- reference SQL (DuckDB dialect) over the same tables, for tests ------------
+# -- the same results stated in DuckDB SQL; tests/ compares them with the queries --
 
 UNIFY_ASSETS_SQL = f"""
 SELECT file_path, line_no, date, open, high, low, close, volume, symbol, 'stock' AS asset_type, source AS data_source,

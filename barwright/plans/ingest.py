@@ -102,7 +102,7 @@ def recover_failed(spark: SparkSession, root: str, settings: RunSettings = DEFAU
                                                      F.when(F.col("origin") == "fallback", F.col("reason")).alias("reason"))
 
 
-# -- reference SQL (DuckDB dialect) over the same tables, for tests ------------
+# -- the same results stated in DuckDB SQL; tests/ compares them with the queries --
 
 _PENDING_SQL = f"""
 SELECT p.source_name, p.symbol, s.file_path AS listing_path

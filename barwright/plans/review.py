@@ -184,7 +184,7 @@ def column_audit(spark: SparkSession, root: str) -> DataFrame:
     return review_ops.column_audit(Tables(spark, root).store_files())
 
 
-# -- reference SQL (DuckDB dialect) over the same tables, for tests ------------
+# -- the same results stated in DuckDB SQL; tests/ compares them with the queries --
 
 def _num_sql(c: str) -> str:
     return f"(CASE WHEN isnan(TRY_CAST({c} AS DOUBLE)) THEN NULL ELSE TRY_CAST({c} AS DOUBLE) END)"

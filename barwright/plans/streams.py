@@ -41,7 +41,7 @@ def stream_crypto_lines(spark: SparkSession, root: str, settings: RunSettings =
     return scr.current_rows(spark, state).select("date", "close", "volume", "symbol", "exchange", "trading_pair")
 
 
-# -- reference SQL (DuckDB dialect) over the same tables, for tests ------------
+# -- the same results stated in DuckDB SQL; tests/ compares them with the queries --
 
 STREAM_QUOTES_DEDUPE_SQL = f"""
 SELECT symbol, date, open, high, low, close, adj_close, volume, seq FROM ({bars_sql.DEDUPE_BARS_SQL})

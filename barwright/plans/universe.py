@@ -166,7 +166,7 @@ def pick_longer_history(spark: SparkSession, root: str, start="2000-01-01") -> D
     return extracts.pick_longer_history(dedupe_bars(t.quotes()), symbols, start)
 
 
-# -- reference SQL (DuckDB dialect) over the same tables, for tests ------------
+# -- the same results stated in DuckDB SQL; tests/ compares them with the queries --
 
 # Python's str.isspace() set, spelled out because RE2's \s is ASCII-only.
 _WS_SQL = r"[\t\n\x0b\x0c\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"

@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement gives the same rows as DuckDB
+"""Every query with a DuckDB SQL statement of its result gives the same rows as DuckDB
 running that statement over the same tables."""
 
 import os
@@ -97,12 +97,12 @@ def _check(spark, root, name):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_duckdb_sql(spark, sf001, name):
     _check(spark, sf001, name)
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
-def test_matches_reference_sql_on_dirty_data(spark, odd, name):
+def test_matches_duckdb_sql_on_dirty_data(spark, odd, name):
     _check(spark, odd, name)
 
 
