@@ -267,12 +267,17 @@ def detect_asset_type(store_files: DataFrame, store_lines: DataFrame, crypto_fil
     return files.select("file_path", F.coalesce(explicit, rule).alias("asset_type"))
 
 
-def daily_returns(legacy: DataFrame) -> DataFrame:
+def daily_returns(legacy: DataFrame, order: str = "date") -> DataFrame:
     """Per file, statistics of the change between consecutive non-null closes
-    ordered by date, then line.  A window per file (bounded by one symbol's
-    history) gives the previous close; a zero previous close gives no return."""
+    ordered by date, then line (``order="file"``: in line order, which runs
+    backwards in time for newest-first files).  A window per file (bounded by
+    one symbol's history) gives the previous close; a zero previous close
+    gives no return."""
     closes = legacy.where(F.col("close").isNotNull()).select("file_path", "line_no", "date", "close")
-    w = Window.partitionBy("file_path").orderBy("date", "line_no")
+    if order not in ("date", "file"):
+        raise ValueError(f"unknown order {order!r}")
+    keys = ("date", "line_no") if order == "date" else ("line_no",)
+    w = Window.partitionBy("file_path").orderBy(*keys)
     prev = F.lag("close").over(w)
     rets = closes.select("file_path", F.when(prev != 0, F.col("close") / prev - F.lit(1.0)).alias("ret"))
     return (rets.where(F.col("ret").isNotNull()).groupBy("file_path")

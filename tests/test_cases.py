@@ -196,6 +196,8 @@ def test_daily_returns_in_date_order(spark):
     files, ln = _store(spark, [("s/R.csv", 10, header)], lines)
     r = storefiles.daily_returns(storefiles.read_legacy_prices(files, ln)).first()
     assert r.n_returns == 2 and abs(r.max_return - 0.1) < 1e-12 and abs(r.min_return + 0.1) < 1e-12
+    f = storefiles.daily_returns(storefiles.read_legacy_prices(files, ln), order="file").first()
+    assert abs(f.min_return - (100 / 110 - 1)) < 1e-12 and abs(f.max_return - (110 / 99 - 1)) < 1e-12
 
 
 def test_trading_gaps_count_missing_weekdays(spark):
