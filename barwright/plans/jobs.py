@@ -95,30 +95,46 @@ def run_ingest_job(spark: SparkSession, root: str, out: str, settings: RunSettin
 
 # -- enrichment and crypto -----------------------------------------------------
 
-def run_enrich_job(spark: SparkSession, root: str, out: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def _sampled(t: Tables, files_table: str, lines_table: str, sample: int | None):
+    """The catalogue and lines of the first ``sample`` files by path (all when None):
+    a trial run of a job on a few files."""
+    files, lines = t.read(files_table), t.read(lines_table)
+    if sample is None:
+        return files, lines
+    picked = files.select("file_path").orderBy("file_path").limit(sample)
+    return files.join(picked, "file_path", "left_semi"), lines.join(picked, "file_path", "left_semi")
+
+
+def run_enrich_job(spark: SparkSession, root: str, out: str, settings: RunSettings = DEFAULTS,
+                   sample: int | None = None) -> DataFrame:
     """Write enriched stock rows to ``out/enriched`` (input untouched), the
-    rejected files with their reason, and per-source success counts."""
+    rejected files with their reason, and per-source success counts.
+    ``sample`` limits a trial run to the first files by path."""
     t = Tables(spark, root)
-    enriched = en.enrich_stock_files(t.store_files(), t.store_lines(), enrich_settings(settings))
+    store_files, store_lines = _sampled(t, "store_files", "store_lines", sample)
+    enriched = en.enrich_stock_files(store_files, store_lines, enrich_settings(settings))
     (enriched.repartition("source", "file_path").sortWithinPartitions("source", "file_path", "line_no")
      .write.mode("overwrite").partitionBy("source").parquet(f"{out}/enriched"))
-    rejects = en.enrich_rejects(t.store_files(), t.store_lines())
+    rejects = en.enrich_rejects(store_files, store_lines)
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    catalog = sf.catalog_price_files(t.store_files()).select("file_path", "source")
-    ok = en.accepted_stock_files(t.store_files(), t.store_lines()).select("file_path").withColumn("_ok", F.lit(1))
+    catalog = sf.catalog_price_files(store_files).select("file_path", "source")
+    ok = en.accepted_stock_files(store_files, store_lines).select("file_path").withColumn("_ok", F.lit(1))
     counts = (catalog.join(ok, "file_path", "left").groupBy("source")
               .agg(F.count("_ok").alias("succeeded"), F.count_if(F.col("_ok").isNull()).alias("failed")))
     counts.write.mode("overwrite").parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")
 
 
-def run_crypto_job(spark: SparkSession, root: str, out: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def run_crypto_job(spark: SparkSession, root: str, out: str, settings: RunSettings = DEFAULTS,
+                   sample: int | None = None) -> DataFrame:
     """Standardise raw dumps: one output per exchange and pair (newest first),
-    rejected files with their reason, and a processed/succeeded/failed report."""
+    rejected files with their reason, and a processed/succeeded/failed report.
+    ``sample`` limits a trial run to the first files by path."""
     checkpoint_root(spark)
     t = Tables(spark, root)
-    verdicts = cr.crypto_file_verdicts(t.crypto_files(), t.crypto_lines()).checkpoint()
-    rows = cr.standardize_lines(verdicts, t.crypto_lines(), settings.crypto_download_date)
+    crypto_files, crypto_lines = _sampled(t, "crypto_files", "crypto_lines", sample)
+    verdicts = cr.crypto_file_verdicts(crypto_files, crypto_lines).checkpoint()
+    rows = cr.standardize_lines(verdicts, crypto_lines, settings.crypto_download_date)
     (rows.select(*cr.STANDARD_COLUMNS).repartition("exchange", "trading_pair")
      .sortWithinPartitions("exchange", "trading_pair", F.col("date").desc())
      .write.mode("overwrite").partitionBy("exchange", "trading_pair").parquet(f"{out}/standard"))
