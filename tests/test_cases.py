@@ -214,3 +214,32 @@ def test_split_candidates_need_a_whole_factor(spark):
     got = [(r.date, r.factor) for r in bars.split_candidates(bars.dedupe_bars(_quotes(spark, rows))).collect()]
     # 101 -> 50.4 is a 2-for-1 split; 50 -> 20 (factor 2.5) is not a whole factor
     assert got == [(D(2024, 1, 3), 2)]
+
+
+def test_source_selection_modes(spark):
+    sources = spark.createDataFrame(
+        [("a", "l/a.csv", "Symbol", True), ("b", "l/b.csv", "Ticker", False), ("c", "l/missing.csv", "Symbol", True)],
+        "source_name string, file_path string, ticker_column string, enabled boolean")
+    files = spark.createDataFrame([("l/a.csv", ["Symbol", "Name"]), ("l/b.csv", ["Code", "Ticker"])],
+                                  "file_path string, header array<string>")
+    got = {r.source_name: (r.processed, r.ready) for r in listings.select_processing_sources(sources, files).collect()}
+    assert got == {"a": (True, True), "b": (False, False), "c": (True, False)}
+    named = listings.select_processing_sources(sources, files, mode="specific", names=["b", "zzz"]).collect()
+    assert {r.source_name: (r.processed, r.ready) for r in named} == {"a": (False, False), "b": (True, False),
+                                                                      "c": (False, False)}
+
+
+def test_listing_filter_is_exact_and_optional(spark):
+    sources = spark.createDataFrame(
+        [("f", "l/x.csv", "Ticker", True, "Market Cap", ["Large Cap"]), ("n", "l/x.csv", "Ticker", True, None, None),
+         ("e", "l/x.csv", "Ticker", True, "Sector", [])],
+        "source_name string, file_path string, ticker_column string, enabled boolean, filter_column string, "
+        "filter_values array<string>")
+    files = spark.createDataFrame([("l/x.csv", ["Ticker", "Company", "Market Cap"])], "file_path string, header array<string>")
+    rows = spark.createDataFrame(
+        [(1, "l/x.csv", 1, "AAA", "A", None, None, "Large Cap"), (2, "l/x.csv", 2, "BBB", "B", None, None, "large cap"),
+         (3, "l/x.csv", 3, "CCC", "C", None, None, None)],
+        "listing_id bigint, file_path string, line_no bigint, symbol_text string, name_text string, exchange string, "
+        "sector string, market_cap string")
+    got = sorted((r.source_name, r.listing_id) for r in listings.filter_listing(sources, files, rows).collect())
+    assert got == [("e", 1), ("e", 2), ("e", 3), ("f", 1), ("n", 1), ("n", 2), ("n", 3)]
