@@ -53,3 +53,38 @@ def run_available(query_builder, checkpoint: str, trigger_available_now: bool =
     q = writer.start()
     q.awaitTermination()
     return q
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _snapshots(path: str) -> str:
+    return f"{path}_snapshots"
+
+
+def current_view(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """Latest row per key of a change log, starting from its newest snapshot
+    (if any) so only the batches written after it are read."""
+    changes = spark.read.parquet(path)
+    snaps = _snapshots(path)
+    if not _exists(spark, snaps):
+        return latest_per_key(changes, keys)
+    upto = spark.read.parquet(snaps).agg(F.max("upto")).first()[0]
+    base = (spark.read.parquet(snaps).where(F.col("upto") == upto)
+            .withColumnRenamed("upto", "batch_id").select(*changes.columns))
+    newer = changes.where(F.col("batch_id") > upto)
+    return latest_per_key(base.unionByName(newer), keys)
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> int:
+    """Fold a change log into a snapshot ``upto=<last batch>``; later views
+    read that snapshot plus newer batches.  Older files are left in place
+    (they are pruned by batch number, not deleted).  Returns the batch folded up to."""
+    upto = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
+    view = current_view(spark, path, keys).withColumn("batch_id", F.lit(upto))
+    (view.withColumnRenamed("batch_id", "upto").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("upto").parquet(_snapshots(path)))
+    return int(upto)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.bars import VALUE_FIELDS, with_date
-from .common import batch_partition_writer, latest_per_key, run_available
+from .common import batch_partition_writer, compact, current_view, run_available
 
 BAR_KEY = ("symbol", "date")
 DELIVERY_KEY = ("symbol", "date", "seq")
@@ -33,7 +33,7 @@ def run_dedupe(stream: DataFrame, state: str, available_now: bool = True):
 
 def current_bars(spark: SparkSession, state: str) -> DataFrame:
     """The bar table: the latest upsert of every (symbol, date)."""
-    return latest_per_key(spark.read.parquet(f"{state}/bar_changes"), BAR_KEY)
+    return current_view(spark, f"{state}/bar_changes", BAR_KEY)
 
 
 def delivery_counts(stream: DataFrame) -> DataFrame:
@@ -52,8 +52,13 @@ def run_status(stream: DataFrame, state: str, available_now: bool = True):
 def series_status(spark: SparkSession, state: str) -> DataFrame:
     """Per symbol: distinct bar dates, first and last date, deliveries, rows
     and latest fetch time, from the current delivery counts."""
-    d = latest_per_key(spark.read.parquet(f"{state}/delivery_changes"), DELIVERY_KEY)
+    d = current_view(spark, f"{state}/delivery_changes", DELIVERY_KEY)
     return d.groupBy("symbol").agg(
         F.count_distinct("date").alias("bar_dates"), F.min("date").alias("first_date"),
         F.max("date").alias("last_date"), F.count_distinct("seq").alias("deliveries"),
         F.sum("rows").alias("rows"), F.max("last_fetched_at").alias("last_fetched_at"))
+
+
+def compact_bars(spark: SparkSession, state: str) -> int:
+    """Snapshot the bar table so later reads skip the batches folded into it."""
+    return compact(spark, f"{state}/bar_changes", BAR_KEY)

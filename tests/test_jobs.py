@@ -146,6 +146,13 @@ def test_stream_dedupe_is_independent_of_arrival_order(spark, sf001, scratch):
     # a restart over the same folder finds nothing new and changes nothing
     stream_quotes.run_dedupe(read_table_stream(spark, src, max_files=1), state)
     assert _same(stream_quotes.current_bars(spark, state), got)
+    # folding the change log into a snapshot keeps the view, also after more batches
+    stream_quotes.compact_bars(spark, state)
+    assert _same(stream_quotes.current_bars(spark, state), got)
+    replay = order.slice(0, 50)  # re-delivered rows: same seq, nothing changes
+    pq.write_table(replay, os.path.join(src, "part-9.parquet"))
+    stream_quotes.run_dedupe(read_table_stream(spark, src, max_files=1), state)
+    assert _same(stream_quotes.current_bars(spark, state), got)
     shutil.rmtree(src)
 
 
