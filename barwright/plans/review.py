@@ -39,6 +39,15 @@ def read_price_files(spark: SparkSession, root: str) -> DataFrame:
     return sf.read_price_files(t.store_files(), t.store_lines())
 
 
+def price_file_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Stored files the typed reader cannot use, with the reason
+    (``no_lines`` or ``no_date_column``), and their count per reason."""
+    t = Tables(spark, root)
+    failed = sf.unreadable_price_files(t.store_files(), t.store_lines())
+    return failed.groupBy("reason").agg(F.count(F.lit(1)).alias("files"),
+                                        F.array_sort(F.collect_list("file_path")).alias("file_paths"))
+
+
 def read_legacy_prices(spark: SparkSession, root: str) -> DataFrame:
     """Dated, non-empty lines of every stored file, tolerant of the legacy layout."""
     return legacy_rows(spark, root)
@@ -430,3 +439,14 @@ SELECT file_path,
        ELSE 'stock' END AS asset_type
 FROM a
 """
+
+PRICE_FILE_FAILURES_SQL = """
+WITH n AS (SELECT file_path, count(*) AS lines FROM store_lines GROUP BY ALL),
+f AS (
+  SELECT s.file_path,
+    CASE WHEN coalesce(n.lines, 0) = 0 THEN 'no_lines'
+         WHEN NOT (s.header[1] = 'Price' OR list_contains(list_transform(s.header, lambda h: lower(replace(h, '_', ' '))), 'date'))
+           THEN 'no_date_column' END AS reason
+  FROM store_files s LEFT JOIN n USING (file_path))
+SELECT reason, count(*) AS files, list_sort(list(file_path)) AS file_paths FROM f WHERE reason IS NOT NULL GROUP BY reason
+"""

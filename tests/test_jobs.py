@@ -216,3 +216,11 @@ def test_crypto_stream_retracts_a_file_found_invalid_later(spark, scratch):
     later.coalesce(1).write.parquet(os.path.join(src, "b"))
     stream_crypto.run_crypto_stream(spark, stream(), files, state, DEFAULTS.crypto_download_date)
     assert stream_crypto.current_rows(spark, state).count() == 0
+
+
+def test_unreadable_price_files_are_counted(spark, sf001):
+    from barwright.plans import review
+    t = Tables(spark, sf001)
+    counted = review.price_file_failures(spark, sf001).collect()
+    read = review.read_price_files(spark, sf001).select("file_path").distinct().count()
+    assert sum(r.files for r in counted) + read == t.store_files().count()

@@ -78,6 +78,7 @@ CASES = {
     "stream_crypto_lines": (streams.stream_crypto_lines, streams.STREAM_CRYPTO_LINES_SQL),
     "trading_gaps": (bars.trading_gaps, bars.TRADING_GAPS_SQL),
     "split_candidates": (bars.split_candidates, bars.SPLIT_CANDIDATES_SQL),
+    "price_file_failures": (review.price_file_failures, review.PRICE_FILE_FAILURES_SQL),
 }
 
 # The dirty-data copy exercises nulls, repeats and repeated keys.
