@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from barwright.plans import (bars, crypto, exports, harmonise, ingest, review, stocks, streams,
+from barwright.plans import (audit, bars, crypto, exports, harmonise, ingest, review, stocks, streams,
                              universe)
 from tests import compare
 
@@ -79,6 +79,7 @@ CASES = {
     "trading_gaps": (bars.trading_gaps, bars.TRADING_GAPS_SQL),
     "split_candidates": (bars.split_candidates, bars.SPLIT_CANDIDATES_SQL),
     "price_file_failures": (review.price_file_failures, review.PRICE_FILE_FAILURES_SQL),
+    "store_vs_provider": (audit.store_vs_provider, audit.STORE_VS_PROVIDER_SQL),
 }
 
 # The dirty-data copy exercises nulls, repeats and repeated keys.
