@@ -49,3 +49,35 @@ def test_cleaning_and_validation_match_the_rules(spark, texts):
         assert r.s == want, (r.raw, r.s, want)
         assert r.why == python_reason(want), (want, r.why)
         assert r.ok == (r.why is None)
+
+
+def python_fill(values_newest_first, limit=3):
+    out, last, run = [], None, 0
+    for v in values_newest_first:
+        if v is None:
+            run += 1
+            out.append(last if last is not None and run <= limit else None)
+        else:
+            last, run = v, 0
+            out.append(v)
+    return out
+
+
+@settings(max_examples=1, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(st.one_of(st.none(), st.floats(1, 100, allow_nan=False)), min_size=1, max_size=40),
+                min_size=30, max_size=30))
+def test_gap_filling_matches_the_rule(spark, series):
+    import datetime as dt
+    from barwright.operators import bars
+    rows = [(f"S{k}", dt.date(2024, 1, 1) + dt.timedelta(days=i), v, v, v, v, v, None if v is None else 1)
+            for k, vals in enumerate(series) for i, v in enumerate(vals)]
+    df = spark.createDataFrame(rows, "symbol string, date date, open double, high double, low double, close double, "
+                                     "adj_close double, volume bigint")
+    got = {}
+    for r in bars.fill_gaps(df).collect():
+        got[(r.symbol, r.date)] = r.close
+    for k, vals in enumerate(series):
+        newest_first = list(reversed(vals))
+        want = list(reversed(python_fill(newest_first)))
+        have = [got[(f"S{k}", dt.date(2024, 1, 1) + dt.timedelta(days=i))] for i in range(len(vals))]
+        assert have == want, (vals, have, want)
