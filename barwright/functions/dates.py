@@ -27,7 +27,3 @@ def flexible_date(text: Column) -> Column:
 def bar_date(ts: Column) -> Column:
     """Calendar date of a zone-less bar timestamp (its date part)."""
     return F.to_date(ts)
-
-
-def days_between(later: Column, earlier: Column) -> Column:
-    return F.datediff(later, earlier)

@@ -15,8 +15,3 @@ def nan_to_null(c: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """Double from text; empty, NULL, nan, NaN and other text give null."""
     return nan_to_null(text.try_cast("double"))
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, null when den is 0 or null."""
-    return F.try_divide(num, F.when(den != 0, den))
