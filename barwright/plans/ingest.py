@@ -30,8 +30,12 @@ def pending_with_listing(t: Tables, universe_df: DataFrame | None = None) -> Dat
 
 
 def run_ingest(t: Tables, settings: RunSettings = DEFAULTS):
-    """``(bars, rejects, pending, universe)`` of one ingest run."""
-    u = universe(t)
+    """``(bars, rejects, pending, universe)`` of one ingest run.
+
+    The universe (one row per listed symbol, but built from a scan of the whole
+    bar table) is materialised once, so the reports that reuse it do not scan
+    the bars again."""
+    u = universe(t).checkpoint()
     pending = pending_with_listing(t, u)
     bars, rejects = ing.ingest(t.quotes(), pending, ingest_settings(settings))
     return bars, rejects, pending, u
@@ -60,7 +64,7 @@ def ingest_summary(spark: SparkSession, root: str, settings: RunSettings = DEFAU
 def universe_health(spark: SparkSession, root: str, settings: RunSettings = DEFAULTS) -> DataFrame:
     """Per source: valid, active, stale, rejected at ingest and already stored symbols."""
     t = Tables(spark, root)
-    u = universe(t)
+    u = universe(t).checkpoint()
     valid = uni.valid_universe(u)
     active = uni.check_active(t.listings(), t.profiles(), t.quotes(), settings.as_of).where("active")
     stale = uni.stale_series(u, t.quotes(), settings.as_of)
