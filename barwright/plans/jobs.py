@@ -7,7 +7,7 @@ point; reports are returned as DataFrames and also written.
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,7 +72,7 @@ def run_ingest_job(spark: SparkSession, root: str, out: str, settings: RunSettin
     """
     checkpoint_root(spark)
     t = Tables(spark, root)
-    run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    run_id = run_id or uuid.uuid4().hex  # an identifier only: jobs never read the clock
     universe = uni.build_universe(t.sources(), t.listing_files(), t.listings(), t.quotes())
     pending = uni.pending_symbols(universe, t.sources(), t.store_files())
     bars_path = f"{out}/bars"
