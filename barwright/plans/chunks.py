@@ -32,11 +32,10 @@ RESULT_COLUMNS = ("data_source", "symbol", "date", "close", "volume", "record_co
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """True once a write to ``path`` has committed (its _SUCCESS marker)."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-        fs.exists(hpath) and fs.isDirectory(hpath) and len(fs.listStatus(hpath)) > 0)
+    marker = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
 def _with_rank(pending: DataFrame) -> DataFrame:
@@ -58,18 +57,30 @@ def _plan(t: Tables, state: str, chunk_size: int) -> DataFrame:
     """Pending pairs with their chunk number, written once and reused on restart."""
     spark = t.spark
     path = f"{state}/plan"
+    # each step is redone only if its write did not commit; what is rewritten
+    # is this run's own state
     if not _exists(spark, path):
         pending = pending_with_listing(t)
         plan = _with_rank(pending).withColumn("chunk", (F.col("_rank") / chunk_size).cast("int"))
         plan.drop("_rank").write.mode("overwrite").parquet(path)
+    if not _exists(spark, f"{state}/staged"):
         staged = t.quotes().join(spark.read.parquet(path).select("symbol", "chunk").distinct(), "symbol")
         staged.write.mode("overwrite").partitionBy("chunk").parquet(f"{state}/staged")
     return spark.read.parquet(path)
 
 
+def _has_rounds(spark: SparkSession, path: str) -> bool:
+    """True once a round's partition has been committed under ``path``
+    (dynamic overwrite moves whole ``chunk=`` folders into place at commit)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(path + "/chunk=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return found is not None and len(found) > 0
+
+
 def _finished_rounds(spark: SparkSession, state: str) -> set[int]:
     path = f"{state}/ledger"
-    if not _exists(spark, path):
+    if not _has_rounds(spark, path):
         return set()
     return {r[0] for r in spark.read.parquet(path).select("chunk").distinct().collect()}
 
@@ -108,7 +119,7 @@ def run_chunked_ingest(t: Tables, state: str, settings: RunSettings = DEFAULTS,
 
 def chunked_result(spark: SparkSession, state: str) -> DataFrame:
     """Bars written by all finished rounds of a chunked ingest."""
-    if not _exists(spark, f"{state}/bars"):
+    if not (_has_rounds(spark, f"{state}/ledger") and _has_rounds(spark, f"{state}/bars")):
         schema = "data_source string, symbol string, date date, close double, volume bigint, " \
                  "record_count bigint, data_quality_score double"
         return spark.createDataFrame([], schema)

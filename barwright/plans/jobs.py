@@ -1,8 +1,11 @@
 """Jobs that write their results: the runnable form of each pipeline.
 
 Every job reads the input tables under ``root`` and writes under ``out``
-(never into its input).  Outputs are Parquet unless a text export is the
-point; reports are returned as DataFrames and also written.
+(never into its input).  One-shot jobs create their outputs and refuse to
+write over existing ones (give a new ``out``); the ingest job appends, and the
+unified table's ``append`` replaces the series it is given.  Outputs are
+Parquet unless a text export is the point; reports are returned as
+DataFrames and also written.
 """
 
 from __future__ import annotations
@@ -40,9 +43,9 @@ def run_universe_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     the quarantined malformed symbols with their raw text."""
     t = Tables(spark, root)
     universe = uni.build_universe(t.sources(), t.listing_files(), t.listings(), t.quotes())
-    universe.write.mode("overwrite").partitionBy("source_name").parquet(f"{out}/universe")
+    universe.write.mode("errorifexists").partitionBy("source_name").parquet(f"{out}/universe")
     (uni.quarantine(t.sources(), t.listing_files(), t.listings())
-     .write.mode("overwrite").parquet(f"{out}/quarantine"))
+     .write.mode("errorifexists").parquet(f"{out}/quarantine"))
     return spark.read.parquet(f"{out}/universe")
 
 
@@ -53,7 +56,7 @@ def run_merge_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     merged = lst.merge_listings(lst.read_listings(t.listing_files(), t.listings()))
     (merged.select(F.col("symbol").alias("Symbol"), F.col("description").alias("Description"),
                    F.col("exchange").alias("Exchange"))
-     .orderBy("Symbol").write.mode("overwrite").option("header", True).csv(out))
+     .orderBy("Symbol").write.mode("errorifexists").option("header", True).csv(out))
     return merged
 
 
@@ -114,14 +117,14 @@ def run_enrich_job(spark: SparkSession, root: str, out: str, settings: RunSettin
     store_files, store_lines = _sampled(t, "store_files", "store_lines", sample)
     enriched = en.enrich_stock_files(store_files, store_lines, enrich_settings(settings))
     (enriched.repartition("source", "file_path").sortWithinPartitions("source", "file_path", "line_no")
-     .write.mode("overwrite").partitionBy("source").parquet(f"{out}/enriched"))
+     .write.mode("errorifexists").partitionBy("source").parquet(f"{out}/enriched"))
     rejects = en.enrich_rejects(store_files, store_lines)
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    rejects.write.mode("errorifexists").parquet(f"{out}/rejects")
     catalog = sf.catalog_price_files(store_files).select("file_path", "source")
     ok = en.accepted_stock_files(store_files, store_lines).select("file_path").withColumn("_ok", F.lit(1))
     counts = (catalog.join(ok, "file_path", "left").groupBy("source")
               .agg(F.count("_ok").alias("succeeded"), F.count_if(F.col("_ok").isNull()).alias("failed")))
-    counts.write.mode("overwrite").parquet(f"{out}/summary")
+    counts.write.mode("errorifexists").parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")
 
 
@@ -137,13 +140,13 @@ def run_crypto_job(spark: SparkSession, root: str, out: str, settings: RunSettin
     rows = cr.standardize_lines(verdicts, crypto_lines, settings.crypto_download_date)
     (rows.select(*cr.STANDARD_COLUMNS).repartition("exchange", "trading_pair")
      .sortWithinPartitions("exchange", "trading_pair", F.col("date").desc())
-     .write.mode("overwrite").partitionBy("exchange", "trading_pair").parquet(f"{out}/standard"))
+     .write.mode("errorifexists").partitionBy("exchange", "trading_pair").parquet(f"{out}/standard"))
     verdicts.where(F.col("reason").isNotNull()).select("file_path", "reason") \
-        .write.mode("overwrite").parquet(f"{out}/rejects")
+        .write.mode("errorifexists").parquet(f"{out}/rejects")
     report = verdicts.agg(F.count(F.lit(1)).alias("processed"),
                           F.count_if(F.col("reason").isNull()).alias("succeeded"),
                           F.count_if(F.col("reason").isNotNull()).alias("failed"))
-    report.write.mode("overwrite").parquet(f"{out}/report")
+    report.write.mode("errorifexists").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
 
 
@@ -154,9 +157,9 @@ def run_review_job(spark: SparkSession, root: str, out: str, settings: RunSettin
     and the flattened records as CSV."""
     t = Tables(spark, root)
     review = sf.review_series(sf.review_frame(t.store_files(), t.store_lines(), settings.as_of))
-    review.write.mode("overwrite").parquet(f"{out}/review")
+    review.write.mode("errorifexists").parquet(f"{out}/review")
     records = spark.read.parquet(f"{out}/review")
-    flatten_review(records).orderBy("file_path").write.mode("overwrite").option("header", True).csv(f"{out}/flat")
+    flatten_review(records).orderBy("file_path").write.mode("errorifexists").option("header", True).csv(f"{out}/flat")
     return records
 
 
@@ -165,18 +168,18 @@ def run_review_job(spark: SparkSession, root: str, out: str, settings: RunSettin
 UNIFIED_PARTITIONS = ("asset_type", "data_source")
 
 
-def write_unified(spark: SparkSession, rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_unified(spark: SparkSession, rows: DataFrame, path: str, mode: str = "create") -> None:
     """Write unified rows partitioned by asset type and data source.
 
-    ``overwrite`` replaces the table.  ``append`` replaces only the series
-    present in ``rows``: the affected partitions are rebuilt from their kept
-    rows plus the new ones, staged under the checkpoint root first because
-    Spark cannot overwrite a path it is reading.
+    ``create`` writes a new table (and fails if one exists).  ``append``
+    replaces only the series present in ``rows``: the affected partitions are
+    rebuilt from their kept rows plus the new ones, staged under the
+    checkpoint root first because Spark cannot overwrite a path it is reading.
     """
-    if mode == "overwrite" or not _path_exists(spark, path):
+    if mode == "create" or not _path_exists(spark, path):
         # spread by series too: one data source may hold a large share of all rows
         (rows.repartition(*UNIFIED_PARTITIONS, "symbol").sortWithinPartitions(*UNIFIED_PARTITIONS, "symbol", "date")
-         .write.mode("overwrite").partitionBy(*UNIFIED_PARTITIONS).parquet(path))
+         .write.mode("errorifexists").partitionBy(*UNIFIED_PARTITIONS).parquet(path))
         return
     if mode != "append":
         raise ValueError(f"unknown write mode {mode!r}")
@@ -186,7 +189,7 @@ def write_unified(spark: SparkSession, rows: DataFrame, path: str, mode: str = "
                              "left_semi")
     merged = un.upsert_series(affected, rows.select(*existing.columns))
     staging = scratch_folder(spark, "unified_upsert")
-    merged.write.mode("overwrite").partitionBy(*UNIFIED_PARTITIONS).parquet(staging)
+    merged.write.mode("errorifexists").partitionBy(*UNIFIED_PARTITIONS).parquet(staging)
     (spark.read.parquet(staging).select(*existing.columns)
      .repartition(*UNIFIED_PARTITIONS, "symbol").sortWithinPartitions(*UNIFIED_PARTITIONS, "symbol", "date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
