@@ -26,6 +26,7 @@ from ..session import scratch_folder
 from ..sources.tables import Tables
 from .ingest import ingest_settings, pending_with_listing
 from .settings import DEFAULTS, RunSettings
+from . import ingest as ingest_sql
 
 CHUNK_SIZE = 25
 RESULT_COLUMNS = ("data_source", "symbol", "date", "close", "volume", "record_count", "data_quality_score")
@@ -141,3 +142,11 @@ def ingest_in_chunks(spark: SparkSession, root: str, settings: RunSettings = DEF
     state = state or scratch_folder(spark, "ingest_chunks")
     run_chunked_ingest(Tables(spark, root), state, settings, chunk_size)
     return chunked_result(spark, state)
+
+
+# -- the same results stated in DuckDB SQL; tests/ compares them with the queries --
+
+INGEST_IN_CHUNKS_SQL = f"""
+SELECT data_source, symbol, date, close, volume, record_count, data_quality_score
+FROM ({ingest_sql.INGEST_PRICES_SQL})
+"""

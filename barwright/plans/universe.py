@@ -384,3 +384,21 @@ SELECT_HISTORY_SQL = f"""
 SELECT q.symbol, CAST(q.bar_time AS DATE) AS date, q.open, q.high, q.low, q.close, q.adj_close, q.volume, q.seq
 FROM quotes q WHERE q.symbol IN (SELECT symbol FROM ({BUILD_UNIVERSE_SQL}) WHERE status = 'valid')
 """
+
+PROFILE_LISTING_SQL = """
+WITH c AS (SELECT file_path, count(*) AS rows FROM listings GROUP BY ALL),
+e AS (SELECT file_path, map_from_entries(list({'k': exchange, 'v': n})) AS by_exchange
+      FROM (SELECT file_path, exchange, count(*) AS n FROM listings WHERE exchange IS NOT NULL GROUP BY ALL)
+      GROUP BY file_path),
+s AS (SELECT file_path, list(symbol_text ORDER BY first_line, symbol_text)[1:10] AS sample
+      FROM (SELECT file_path, symbol_text, min(line_no) AS first_line FROM listings
+            WHERE symbol_text IS NOT NULL GROUP BY ALL)
+      GROUP BY file_path)
+SELECT f.file_path, coalesce(c.rows, 0) AS rows, CAST(len(f.header) AS INTEGER) AS columns,
+  CASE WHEN list_contains(f.header, 'ticker') THEN 'ticker' WHEN list_contains(f.header, 'symbol') THEN 'symbol'
+       WHEN list_contains(f.header, 'Ticker') THEN 'Ticker' WHEN list_contains(f.header, 'Symbol') THEN 'Symbol'
+       WHEN list_contains(f.header, 'TICKER') THEN 'TICKER' WHEN list_contains(f.header, 'SYMBOL') THEN 'SYMBOL' END
+    AS ticker_column,
+  coalesce(e.by_exchange, MAP {}) AS by_exchange, coalesce(s.sample, []) AS sample
+FROM listing_files f LEFT JOIN c USING (file_path) LEFT JOIN e USING (file_path) LEFT JOIN s USING (file_path)
+"""

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from barwright.plans import (audit, bars, crypto, exports, harmonise, ingest, review, stocks, streams,
+from barwright.plans import (audit, bars, chunks, crypto, exports, harmonise, ingest, review, stocks, streams,
                              universe)
 from tests import compare
 
@@ -80,6 +80,8 @@ CASES = {
     "split_candidates": (bars.split_candidates, bars.SPLIT_CANDIDATES_SQL),
     "price_file_failures": (review.price_file_failures, review.PRICE_FILE_FAILURES_SQL),
     "store_vs_provider": (audit.store_vs_provider, audit.STORE_VS_PROVIDER_SQL),
+    "ingest_in_chunks": (chunks.ingest_in_chunks, chunks.INGEST_IN_CHUNKS_SQL),
+    "profile_listing": (universe.profile_listing, universe.PROFILE_LISTING_SQL),
 }
 
 # The dirty-data copy exercises nulls, repeats and repeated keys.
