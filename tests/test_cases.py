@@ -243,3 +243,40 @@ def test_listing_filter_is_exact_and_optional(spark):
         "sector string, market_cap string")
     got = sorted((r.source_name, r.listing_id) for r in listings.filter_listing(sources, files, rows).collect())
     assert got == [("e", 1), ("e", 2), ("e", 3), ("f", 1), ("n", 1), ("n", 2), ("n", 3)]
+
+
+def test_activity_needs_info_and_a_recent_bar(spark):
+    from barwright.operators import universe
+    listings_df = spark.createDataFrame(
+        [(1, "l/a.csv", 1, "AAA"), (2, "l/a.csv", 2, "BBB"), (3, "l/a.csv", 3, "CCC"), (4, "l/a.csv", 4, "1X")],
+        "listing_id bigint, file_path string, line_no bigint, symbol_text string")
+    profiles = spark.createDataFrame(
+        [("AAA", "A Inc", None), ("BBB", None, None), ("CCC", None, "USD")],
+        "symbol string, short_name string, currency string").select(
+        "symbol", "short_name", F.lit(None).cast("string").alias("long_name"),
+        F.lit(None).cast("bigint").alias("market_cap"), F.lit(None).cast("double").alias("regular_market_price"),
+        "currency", F.lit(None).cast("string").alias("exchange"))
+    days = [_day(i) for i in range(10)]
+    rows = [("AAA", days[9], 1.0, 1.0, 1.0, 1.0, 1.0, 1, 1, days[9]),
+            ("BBB", days[8], 1.0, 1.0, 1.0, 1.0, 1.0, 1, 2, days[8]),
+            ("CCC", days[2], 1.0, 1.0, 1.0, 1.0, 1.0, 1, 3, days[2])]
+    rows += [("ZZZ", d, 1.0, 1.0, 1.0, 1.0, 1.0, 1, 10 + i, d) for i, d in enumerate(days)]
+    got = {r.symbol: (r.has_info, r.has_recent_bar, r.active) for r in
+           universe.check_active(listings_df, profiles, _quotes(spark, rows), D(2024, 1, 10)).collect()}
+    assert got == {"AAA": (True, True, True), "BBB": (False, True, False), "CCC": (True, False, False)}
+
+
+def test_pending_plus_stored_is_the_valid_universe(spark, sf001):
+    from barwright.plans import universe as plans
+    from barwright.sources.tables import Tables
+    t = Tables(spark, sf001)
+    valid = plans.universe(t).where("status = 'valid'").select("source_name", "symbol")
+    pending = plans.pending_symbols(spark, sf001).select("source_name", "symbol")
+    stored_paths = t.store_files().select("file_path")
+    dirs = t.sources().select("source_name", "output_dir")
+    stored = (valid.join(dirs, "source_name")
+              .withColumn("file_path", F.concat("output_dir", F.lit("/"), "symbol", F.lit(".csv")))
+              .join(stored_paths, "file_path", "left_semi").select("source_name", "symbol"))
+    assert pending.join(stored, ["source_name", "symbol"]).count() == 0
+    assert pending.unionByName(stored).exceptAll(valid).count() == 0
+    assert valid.exceptAll(pending.unionByName(stored)).count() == 0
