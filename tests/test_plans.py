@@ -76,3 +76,21 @@ def test_scores_stay_in_range(spark, sf001):
     assert r.where("score < 0 OR score > 100").count() == 0
     c = bars.coverage_score(spark, sf001)
     assert c.where("coverage < 0 OR coverage > 1").count() == 0
+
+
+def test_fallback_without_broadcast_gives_the_same_rows(spark, sf001, monkeypatch, scratch):
+    import os
+    from barwright.operators import bars as bar_module
+    from barwright.operators import ingest as ingest_module
+    # results of the broadcast path, written out so they do not depend on the patched bound
+    ingest.ingest_prices(spark, sf001).write.parquet(os.path.join(scratch, "ingest"))
+    universe.select_history(spark, sf001).write.parquet(os.path.join(scratch, "history"))
+    monkeypatch.setattr(bar_module, "MAX_BROADCAST_SYMBOLS", 0)
+    monkeypatch.setattr(ingest_module, "MAX_BROADCAST_SYMBOLS", 0)
+    shuffled = ingest.ingest_prices(spark, sf001)
+    plan = _plan(shuffled)
+    # beyond the bound no symbol list is broadcast to the bar scan
+    assert "BroadcastHashJoin LeftSemi" not in plan
+    for got, name in ((shuffled, "ingest"), (universe.select_history(spark, sf001), "history")):
+        want = spark.read.parquet(os.path.join(scratch, name)).select(*got.columns)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
