@@ -224,3 +224,19 @@ def test_unreadable_price_files_are_counted(spark, sf001):
     counted = review.price_file_failures(spark, sf001).collect()
     read = review.read_price_files(spark, sf001).select("file_path").distinct().count()
     assert sum(r.files for r in counted) + read == t.store_files().count()
+
+
+def test_jobs_never_write_over_existing_output(spark, sf001, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+    out = os.path.join(scratch, "review")
+    jobs.run_review_job(spark, sf001, out)
+    with pytest.raises(AnalysisException):
+        jobs.run_review_job(spark, sf001, out)
+    copy = os.path.join(scratch, "copy")
+    os.makedirs(copy)
+    with open(os.path.join(copy, "keep.txt"), "w") as fh:
+        fh.write("x")
+    with pytest.raises(FileExistsError):
+        sinks.write_copy_csv(ingest.ingest_prices(spark, sf001), copy)
+    assert os.path.exists(os.path.join(copy, "keep.txt"))
