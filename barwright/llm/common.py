@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from barwright.session import checkpoint_root
 
@@ -25,3 +26,7 @@ def small_side(frame: DataFrame, rows: int) -> DataFrame:
     """``frame``, marked for broadcast when its counted ``rows`` are few enough."""
     return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame
 
+
+def schema_with(frame: DataFrame, name: str, ddl: str) -> StructType:
+    """The schema of ``frame`` and one more column."""
+    return StructType([*frame.schema.fields, StructField(name, StructType.fromDDL(f"x {ddl}")["x"].dataType)])

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwright.llm.common import schema_with
 from barwright.llm.labelmodel import ABSTAIN, fit_linear, label_model
 from barwright.llm.shingles import byte_lengths, joined_bytes, mix
 
@@ -148,4 +149,4 @@ def scored(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     All columns are kept; one named ``quality`` is replaced.
     """
     docs = docs.drop("quality")
-    return docs.mapInArrow(partial(_score, weights=weights), docs.schema.add("quality", "double"))
+    return docs.mapInArrow(partial(_score, weights=weights), schema_with(docs, "quality", "double"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.llm import bpe, decontamination, jaccard, licenses, pages, quality, secrets, sharding, toxicity, vectors
@@ -67,7 +67,11 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Counts and places of the secrets in every document; a digest covers those that match named patterns."""
     found = secrets.scan(read_table(spark, root, "documents").select("doc_id", "text"), vocabulary("byte_bpe_50k.tiktoken"))
-    counts = [F.size(F.filter("findings", lambda f, k=kind: f["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in secrets.KINDS]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in secrets.KINDS]
     named = F.filter("findings", lambda f: f["kind"] != "random")
     return found.select("doc_id", *counts[:3], F.sha2(secrets.listed(named), 256).alias("base_sha256"),
                         secrets.listed(F.col("findings")).alias("spans"), counts[3])

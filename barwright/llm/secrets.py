@@ -19,6 +19,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.llm.common import schema_with
+
 #: Kinds of findings in the order in which they are listed when they start together.
 KINDS = ("assign", "access", "hex", "random")
 #: Random strings have at least this many characters and at most so many per token.
@@ -88,7 +90,7 @@ def scan(docs: DataFrame, ranks: str) -> DataFrame:
     no findings.  All columns are kept; one named ``findings`` is replaced.
     """
     docs = docs.drop("findings")
-    schema = docs.schema.add("findings", "array<struct<kind:string,start:int,end:int,value:int>>")
+    schema = schema_with(docs, "findings", "array<struct<kind:string,start:int,end:int,value:int>>")
     return docs.mapInArrow(partial(_scan, ranks=ranks), schema)
 
 

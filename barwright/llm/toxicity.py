@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.llm.common import schema_with
 from barwright.llm.labelmodel import ABSTAIN, fit_linear, label_model
 from barwright.llm.shingles import byte_lengths, joined_bytes, mix
 
@@ -189,4 +190,4 @@ def scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     docs = docs.drop("score")
     known = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.mapInArrow(partial(_score, model=known), docs.schema.add("score", "double"))
+    return docs.mapInArrow(partial(_score, model=known), schema_with(docs, "score", "double"))
