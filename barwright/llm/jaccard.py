@@ -35,8 +35,9 @@ BLOCK_SHINGLES = 2_000_000
 #: Frequent shingles whose frequency is known to all tasks (12 bytes each), and the part of all
 #: hash values that is counted: similar sets nearly always meet within it.
 KNOWN_SHINGLES, COUNTED_PART = 1 << 19, 0.35
-
-_BYTES = np.uint8
+#: Nodes of one shingle up to which pairs are told apart by 64-bit sketches, and bits in which sketches of
+#: similar sets may differ: of 64, they differ in about 6, and in more than 24 about once in a billion pairs.
+FEW, DIFFERENT_BITS = 24, 24
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -132,43 +133,65 @@ def _prefixes(sizes: np.ndarray, hashes: np.ndarray, known: tuple[np.ndarray, np
     return row[chosen], hashes[chosen]
 
 
-def _first_of_runs(*keys: np.ndarray) -> np.ndarray:
-    """Index of the first item of each run of equal keys, for every item."""
+def _sketches(sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """64 bits per set: a bit of the least shingle in each of 64 parts of all hash values."""
+    out = np.zeros(len(sizes), dtype=np.uint64)
+    if len(hashes):
+        row, part = np.repeat(np.arange(len(sizes)), sizes), hashes >> np.uint64(58)
+        least = np.flatnonzero(np.concatenate(([True], (row[1:] != row[:-1]) | (part[1:] != part[:-1]))))
+        bits = (hashes[least] & np.uint64(1)) << part[least]
+        row = row[least]
+        begin = np.flatnonzero(np.concatenate(([True], row[1:] != row[:-1])))
+        out[row[begin]] = np.add.reduceat(bits, begin)
+    return out
+
+
+def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every item, the first index and the length of its run of equal keys."""
     new = np.ones(len(keys[0]), dtype=bool)
     new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
-    return np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    begin = np.flatnonzero(new)
+    length = np.diff(np.append(begin, len(new)))
+    return np.repeat(begin, length), np.repeat(length, length)
+
+
+_DEALT = {"shingles": np.uint64, "bands": np.uint16, "nodes": np.uint64, "sketches": np.uint64}
 
 
 def _meetings(batches: Iterator[pa.RecordBatch], width: int, percent: int, blocks: int, known) -> Iterator[pa.RecordBatch]:
     """Deals prefix shingles to blocks.
 
-    Sizes of similar sets differ by the threshold at most, so a shingle is
-    dealt once for each band of sizes; nodes of one band that already met in
-    this task are linked here, and only the first of them is dealt.
+    Sizes of similar sets differ by the threshold at most, so nodes are told
+    apart by bands of sizes.  Where more than ``FEW`` nodes of a band already
+    met in this task, they are linked here and only the first of them is dealt.
     """
     shingler, held, size = Shingler(width), [], 0
     step = -np.log(percent / 100)
-    names = ["shingles", "bands", "nodes", "links"]
 
     def flush() -> pa.RecordBatch:
-        shingles, bands, nodes = (np.concatenate(x) for x in zip(*held))
-        order = np.lexsort((nodes, bands, shingles))
-        shingles, bands, nodes = shingles[order], bands[order], nodes[order]
-        first = _first_of_runs(shingles, bands)
-        links = np.unique(np.stack([nodes[first], nodes], 1)[nodes[first] != nodes], axis=0)
-        alone = first == np.arange(len(first))
-        shingles, bands, nodes = shingles[alone], bands[alone], nodes[alone]
+        columns = [np.concatenate(x) for x in zip(*held)]
+        order = np.lexsort((columns[2], columns[1], columns[0]))
+        columns = [c[order] for c in columns]
+        shingles, bands, nodes, _ = columns
+        first, length = _runs(shingles, bands, nodes)
+        distinct = first == np.arange(len(first))
+        columns = [c[distinct] for c in columns]
+        shingles, bands, nodes, _ = columns
+        first, length = _runs(shingles, bands)
+        crowd = (length > FEW) & (first != np.arange(len(first)))
+        links = np.unique(np.stack([nodes[first], nodes], 1)[crowd], axis=0)
+        columns = [c[~crowd] for c in columns]
         at = np.linspace(0, 2.0 ** 64, blocks + 1)[1:-1].astype(np.uint64)
-        cuts = np.concatenate(([0], np.searchsorted(shingles, at), [len(shingles)]))
+        cuts = np.concatenate(([0], np.searchsorted(columns[0], at), [len(columns[0])]))
         shares = np.array_split(links, blocks)
-        return _packed([(b, {"shingles": shingles[i:j], "bands": bands[i:j], "nodes": nodes[i:j], "links": shares[b]})
-                        for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i or len(shares[b])], names)
+        return _packed([(b, {name: c[i:j] for name, c in zip(_DEALT, columns)} | {"links": shares[b]})
+                        for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i or len(shares[b])], [*_DEALT, "links"])
 
     for batch in batches:
         for _, n, hashes in shingler.sets(batch.column("text")):
             row, shingles = _prefixes(n, hashes, known.value, percent)
             bands = (np.log(np.maximum(n, 1)) / step).astype(np.uint16)
-            held.append((shingles, bands[row], set_ids(n, hashes)[row]))
+            held.append((shingles, bands[row], set_ids(n, hashes)[row], _sketches(n, hashes)[row]))
             size += len(shingles)
             if size > BLOCK_SHINGLES:
                 yield flush()
@@ -178,13 +201,27 @@ def _meetings(batches: Iterator[pa.RecordBatch], width: int, percent: int, block
 
 
 def _meet(table: pa.Table) -> pa.Table:
-    """Links between nodes of the same or the next band that meet in a shingle; enough to join them, not all pairs."""
-    shingles, bands = _unpacked(table, "shingles", np.uint64), _unpacked(table, "bands", np.uint16).astype(np.int64)
-    nodes, links = _unpacked(table, "nodes", np.uint64), _unpacked(table, "links", np.uint64).reshape(-1, 2)
-    order = np.lexsort((nodes, bands, shingles))
-    shingles, bands, nodes = shingles[order], bands[order], nodes[order]
-    near = (shingles[1:] == shingles[:-1]) & (bands[1:] - bands[:-1] <= 1) & (nodes[1:] != nodes[:-1])
-    links = np.unique(np.concatenate([links, np.stack([nodes[:-1], nodes[1:]], 1)[near]]), axis=0).view(np.int64)
+    """Links between nodes of the same or the next band that meet in a shingle.
+
+    Up to ``FEW`` nodes are linked pairwise where their sketches allow it; more
+    are linked in a chain, which joins them without forming all pairs.
+    """
+    columns = [_unpacked(table, name, dtype) for name, dtype in _DEALT.items()]
+    order = np.lexsort((columns[2], columns[1], columns[0]))
+    shingles, bands, nodes, sketches = (c[order] for c in columns)
+    bands = bands.astype(np.int64)
+    _, length = _runs(shingles)
+    found = [_unpacked(table, "links", np.uint64).reshape(-1, 2)]
+    few = length <= FEW
+    for apart in range(1, FEW):
+        i = np.flatnonzero((shingles[apart:] == shingles[:-apart]) & (few[apart:] | (apart == 1)))
+        if not len(i):
+            break
+        j = i + apart
+        i, j = (x[(bands[j] - bands[i] <= 1) & (nodes[i] != nodes[j])] for x in (i, j))
+        alike = ~few[i] | (np.bitwise_count(sketches[i] ^ sketches[j]) <= DIFFERENT_BITS)
+        found.append(np.stack([nodes[i[alike]], nodes[j[alike]]], 1))
+    links = np.unique(np.concatenate(found), axis=0).view(np.int64)
     return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
 
@@ -292,7 +329,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     blocks = int(total * (1.2 - percent / 100) / BLOCK_SHINGLES) + 1
     met = texts.select("text").mapInArrow(
         partial(_meetings, width=width, percent=percent, blocks=blocks, known=known),
-        "block int, shingles binary, bands binary, nodes binary, links binary") \
+        "block int, shingles binary, bands binary, nodes binary, sketches binary, links binary") \
         .groupBy("block").applyInArrow(_meet, "a bigint, b bigint")
     groups = components(met).select("node", F.col("component").alias("group"))
 
