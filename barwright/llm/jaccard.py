@@ -309,7 +309,7 @@ def _link_parts(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``text_key``, a hash of the text, for every row of ``docs``.
 
     Two documents link when the Jaccard similarity of their sets of
     ``width``-word shingles is ``percent`` / 100 or more.  ``component_id`` is
@@ -353,4 +353,4 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     least = labels.groupBy("component").agg(F.min("least").alias("component_id"))
     return rows.join(labels.join(least, "component").select("node", "component_id"), "node", "left") \
         .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))
-                .otherwise(F.col("doc_id")).alias("component_id"))
+                .otherwise(F.col("doc_id")).alias("component_id"), "text_key")

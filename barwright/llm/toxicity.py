@@ -27,7 +27,7 @@ from barwright.llm.shingles import byte_lengths, joined_bytes, mix
 LEXICON = ("bastard", "bitch", "clown", "crap", "disgusting", "dumb", "fool", "idiot", "imbecile", "loser",
            "moron", "pathetic", "scum", "stupid", "trash", "ugly", "vermin", "worthless")
 #: Labelled rows that the classifier is fitted on at most, the longest text among them, and its number of voters.
-FIT_ROWS, FIT_CHARS, VOTERS = 8_000, 200_000, 400
+FIT_ROWS, FIT_CHARS, VOTERS = 6_000, 200_000, 400
 #: How often the given labels are taken to be right.
 LABEL_TRUST = 0.995
 #: Shares of a text's words from which a voter speaks up.

@@ -36,12 +36,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     """One document of each group that shares 80% of its five-word shingles: the one with the least id.
 
     Documents without words are no copies of each other and stay, as do rows
-    without an id whose group has none; equal rows are one document.
+    without an id; rows that repeat both id and text are one document.
     """
-    groups = jaccard.similar_documents(docs, width=5, percent=80).where(
-        F.col("doc_id").isNotNull() & (F.col("component_id") != F.col("doc_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    groups = saved(groups)
-    return docs.select(*COLUMNS).join(small_side(groups, groups.count()), F.col("doc_id") == F.col("_id"), "left_anti")
+    groups = jaccard.similar_documents(docs, width=5, percent=80)
+    return _without(docs, groups.where("component_id <> doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
