@@ -13,7 +13,9 @@ in blocks, without ever forming the parts that cannot matter:
    matrix-vector products; pairs below the bound that their sizes set are
    discarded.
 
-Shingles and sets are known by 64-bit hashes.
+Shingles and sets are known by 64-bit hashes.  A link is missed only if hashes
+collide or two sketches differ far more than their sets do, which happens about
+once in a billion links.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from barwright.llm.components import components
 from barwright.llm.shingles import Shingler, set_ids
 
 #: Shingles that one block, and one candidate group, may hold in memory.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES, GROUP_SHINGLES = 400_000, 2_000_000
 #: Frequent shingles whose frequency is known to all tasks (12 bytes each), and the part of all
 #: hash values that is counted: similar sets nearly always meet within it.
 KNOWN_SHINGLES, COUNTED_PART = 1 << 19, 0.35
@@ -52,6 +54,13 @@ def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
              pa.array(np.concatenate(ids).view(np.int64))], ["doc_id", "text_key", "n_shingles", "node"])
 
 
+def _blocks(shingles: np.ndarray, blocks: int, part: float = 1.0) -> list[tuple[int, int, int]]:
+    """``(block, begin, end)`` of the blocks that ascending shingles fall into; blocks share a part of all hash values evenly."""
+    block = np.minimum(shingles * (blocks / (part * 2.0 ** 64)), blocks - 1).astype(np.int64)
+    begin = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
+    return list(zip(block[begin].tolist(), begin.tolist(), np.append(begin[1:], len(block)).tolist()))
+
+
 def _packed(rows: list[tuple[int, dict[str, np.ndarray]]], names: list[str]) -> pa.RecordBatch:
     """One row per block, its arrays as binary cells: millions of values move as a few rows."""
     return pa.RecordBatch.from_arrays(
@@ -67,13 +76,11 @@ def _counts(batches: Iterator[pa.RecordBatch], width: int, blocks: int) -> Itera
     """Documents per shingle within this task, for the counted part of all hash values."""
     shingler, held, size = Shingler(width), [], 0
     top = np.uint64(COUNTED_PART * 2.0 ** 64)
-    bounds = np.linspace(0, COUNTED_PART * 2.0 ** 64, blocks + 1)[1:-1].astype(np.uint64)
 
     def flush() -> pa.RecordBatch:
         values, counts = np.unique(np.concatenate(held), return_counts=True)
-        cuts = np.concatenate(([0], np.searchsorted(values, bounds), [len(values)]))
         return _packed([(b, {"shingles": values[i:j], "counts": counts[i:j].astype(np.uint32)})
-                        for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i], ["shingles", "counts"])
+                        for b, i, j in _blocks(values, blocks, COUNTED_PART)], ["shingles", "counts"])
 
     for batch in batches:
         for _, _, hashes in shingler.sets(batch.column("text")):
@@ -102,7 +109,7 @@ def known_frequencies(texts: DataFrame, width: int, total: int) -> tuple[np.ndar
     blocks = int(total * COUNTED_PART / BLOCK_SHINGLES) + 1
 
     def frequent(table: pa.Table) -> pa.Table:
-        return _frequent(table, KNOWN_SHINGLES // blocks)
+        return _frequent(table, max(1, KNOWN_SHINGLES // blocks))
 
     rows = texts.select("text").mapInArrow(partial(_counts, width=width, blocks=blocks),
                                            "block int, shingles binary, counts binary") \
@@ -181,11 +188,9 @@ def _meetings(batches: Iterator[pa.RecordBatch], width: int, percent: int, block
         crowd = (length > FEW) & (first != np.arange(len(first)))
         links = np.unique(np.stack([nodes[first], nodes], 1)[crowd], axis=0)
         columns = [c[~crowd] for c in columns]
-        at = np.linspace(0, 2.0 ** 64, blocks + 1)[1:-1].astype(np.uint64)
-        cuts = np.concatenate(([0], np.searchsorted(columns[0], at), [len(columns[0])]))
-        shares = np.array_split(links, blocks)
-        return _packed([(b, {name: c[i:j] for name, c in zip(_DEALT, columns)} | {"links": shares[b]})
-                        for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i or len(shares[b])], [*_DEALT, "links"])
+        cuts = _blocks(columns[0], blocks)
+        return _packed([(b, {name: c[i:j] for name, c in zip(_DEALT, columns)} | {"links": share})
+                        for (b, i, j), share in zip(cuts, np.array_split(links, len(cuts)))], [*_DEALT, "links"])
 
     for batch in batches:
         for _, n, hashes in shingler.sets(batch.column("text")):
@@ -241,49 +246,31 @@ def _sets_of(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the index of the component it belongs to.
 
-    A pivot is compared with all sets by one sparse matrix-vector product.
-    Sets it links with need no pivot turn of their own against sets farther
-    than twice the allowed distance from it: Jaccard distance is a metric.
+    Each set is compared, by one sparse matrix-vector product, with those whose
+    sizes and sketches allow a link and that are not in its component yet.  In
+    a dense group the first comparison joins nearly all.
     """
-    count = len(sets)
-    sizes = np.array([len(x) for x in sets])
-    _, columns = np.unique(np.concatenate(sets), return_inverse=True)
-    begin = np.concatenate(([0], np.cumsum(sizes)))[:-1]
+    sizes, hashes = np.array([len(x) for x in sets]), np.concatenate(sets)
+    sketches = _sketches(sizes, hashes)
+    _, columns = np.unique(hashes, return_inverse=True)
+    begin = np.cumsum(sizes) - sizes
     mark = np.zeros(columns.max() + 1, dtype=np.int64)
-    label = np.arange(count)
-
-    def join(items: np.ndarray) -> None:
-        labels = np.unique(label[items])
-        if len(labels) > 1:
-            label[np.isin(label, labels)] = labels[0]
-
-    def compare(i: int, others: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Overlap and union sizes of set ``i`` with all or with some others."""
-        own = columns[begin[i]:begin[i] + sizes[i]]
+    label = np.arange(len(sets))
+    for i in range(len(sets)):
+        others = np.flatnonzero(
+            (label != label[i]) & (np.bitwise_count(sketches ^ sketches[i]) <= DIFFERENT_BITS)
+            & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])))
+        if not len(others):
+            continue
+        own, count = columns[begin[i]:begin[i] + sizes[i]], sizes[others]
+        start = np.cumsum(count) - count
         mark[own] = 1
-        if others is None:
-            shared = np.add.reduceat(mark[columns], begin)
-            total = sizes + sizes[i] - shared
-        else:
-            shared = np.array([mark[columns[begin[j]:begin[j] + sizes[j]]].sum() for j in others])
-            total = sizes[others] + sizes[i] - shared
+        shared = np.add.reduceat(mark[columns[np.arange(count.sum()) + np.repeat(begin[others] - start, count)]], start)
         mark[own] = 0
-        return shared, total
-
-    waiting = np.ones(count, dtype=bool)
-    while waiting.any():
-        pivot = int(np.argmax(waiting))
-        shared, total = compare(pivot)
-        linked = np.flatnonzero(100 * shared >= percent * total)
-        join(linked)
-        near = np.flatnonzero(100 * (total - shared) <= 2 * (100 - percent) * total)
-        members = linked[waiting[linked]]
-        waiting[members] = False
-        for i in members if len(near) > len(linked) else ():
-            rest = near[label[near] != label[i]]
-            if len(rest):
-                shared, total = compare(int(i), rest)
-                join(np.append(rest[100 * shared >= percent * total], i))
+        linked = others[100 * shared >= percent * (count + sizes[i] - shared)]
+        if len(linked):
+            labels = np.unique(label[np.append(linked, i)])
+            label[np.isin(label, labels)] = labels[0]
     return label
 
 
@@ -336,7 +323,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     # A group too large for one task is cut into slices, and every two slices meet in a part of their own.
     members = saved(groups.join(nodes, "node"))
     sizes = members.groupBy("group").agg(
-        F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("slices"))
+        F.ceil(F.sum("n") / GROUP_SHINGLES).cast("int").alias("slices"))
     members = members.join(sizes, "group").withColumn("slice", F.pmod("node", F.col("slices")).cast("int")).select(
         "node", F.col("one.doc_id").alias("id"), F.col("one.text_key").alias("key"),
         F.explode(F.transform(F.sequence(F.lit(0), F.col("slices") - 1), lambda k: F.xxhash64(
