@@ -20,9 +20,9 @@ def label_model(votes: np.ndarray, start: np.ndarray, given: float = 0.5, rounds
     it comes from labels that are right with probability ``given``, it keeps its
     say beside the voters.
     """
-    said = np.stack([(votes == value).astype(np.float64) for value in (1, 0, ABSTAIN)])
-    belief = np.clip(start.astype(np.float64), 0.01, 0.99)
-    weight = np.ones(votes.shape[1])
+    said = np.stack([(votes == value).astype(np.float32) for value in (1, 0, ABSTAIN)])
+    belief = np.clip(start.astype(np.float32), 0.01, 0.99)
+    weight = np.ones(votes.shape[1], dtype=np.float32)
     known = np.log(given / (1 - given)) * (2 * start - 1)
     for step in range(rounds):
         like = []
@@ -30,8 +30,7 @@ def label_model(votes: np.ndarray, start: np.ndarray, given: float = 0.5, rounds
             like.append((np.einsum("i,vij->vj", share, said) + 0.5) / (share.sum() + 1.5))
         odds = np.log(like[0]) - np.log(like[1])
         if step == 2:
-            expected = np.outer(belief, like[0][0]) + np.outer(1 - belief, like[1][0])
-            rest = said[0] - expected
+            rest = said[0] - np.outer(belief, like[0][0] - like[1][0]) - like[1][0]
             rest /= np.linalg.norm(rest, axis=0) + 1e-9
             tied = np.abs(rest.T @ rest)
             weight = 1 / np.maximum(1, np.where(tied > TIED, tied, 0).sum(1))
@@ -44,14 +43,14 @@ def label_model(votes: np.ndarray, start: np.ndarray, given: float = 0.5, rounds
 
 def fit_linear(features: np.ndarray, target: np.ndarray, ridge: float = 1.0, rounds: int = 12) -> np.ndarray:
     """Weights of a logistic regression on soft labels by Newton's method; the last one is the intercept."""
-    x = np.hstack([features, np.ones((len(features), 1))]).astype(np.float64)
+    x = np.hstack([features, np.ones((len(features), 1))], dtype=np.float32)
     penalty = np.full(x.shape[1], ridge)
     penalty[-1] = 1e-6
     weights = np.zeros(x.shape[1])
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (target - p) - penalty * weights
-        curve = (x * np.maximum(p * (1 - p), 1e-4)[:, None]).T @ x
+        curve = ((x * np.maximum(p * (1 - p), 1e-4).astype(np.float32)[:, None]).T @ x).astype(np.float64)
         curve[np.diag_indices_from(curve)] += penalty
         change = np.linalg.solve(curve, slope)
         weights += change * min(1.0, 10 / (np.abs(change).max() + 1e-9))

@@ -27,7 +27,7 @@ from barwright.llm.shingles import byte_lengths, joined_bytes, mix
 LEXICON = ("bastard", "bitch", "clown", "crap", "disgusting", "dumb", "fool", "idiot", "imbecile", "loser",
            "moron", "pathetic", "scum", "stupid", "trash", "ugly", "vermin", "worthless")
 #: Labelled rows that the classifier is fitted on at most, the longest text among them, and its number of voters.
-FIT_ROWS, FIT_CHARS, VOTERS = 6_000, 200_000, 400
+FIT_ROWS, FIT_CHARS, VOTERS = 6_000, 100_000, 250
 #: How often the given labels are taken to be right.
 LABEL_TRUST = 0.995
 #: Shares of a text's words from which a voter speaks up.
@@ -153,9 +153,9 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     often = np.flatnonzero(spoke.sum(0) >= 3)
     hit, clean = (spoke[labels == side][:, often].mean(0) for side in (1, 0))
     trusted = often[hit > 2 * clean]
-    votes = np.where(spoke[:, trusted], 1, ABSTAIN)
-    belief, _ = label_model(votes, labels, given=LABEL_TRUST)
-    weights = fit_linear(spoke[:, trusted].astype(np.float32), belief)
+    spoke = spoke[:, trusted]
+    belief, _ = label_model(np.where(spoke, np.int8(1), np.int8(ABSTAIN)), labels, given=LABEL_TRUST)
+    weights = fit_linear(spoke, belief)
     model.weights.reshape(-1)[trusted] = weights[:-1]
     model.bias = float(weights[-1])
     return model
