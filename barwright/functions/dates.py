@@ -14,12 +14,12 @@ def iso_date_prefix(text: Column) -> Column:
 
 
 def flexible_date(text: Column) -> Column:
-    """Date from 'YYYY-MM-DD', 'YYYY-MM-DD HH:MM:SS' or 'MM/DD/YYYY'; null otherwise."""
+    """Date from 'YYYY-MM-DD', with a real time after a space or T if any, or 'MM/DD/YYYY'; null otherwise."""
     iso = F.when(
-        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"),
+        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?)?\z"),
         F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"),
     )
-    us = F.when(text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
+    us = F.when(text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"),
                 F.try_to_date(text, "MM/dd/yyyy"))
     return F.coalesce(iso, us)
 

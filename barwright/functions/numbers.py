@@ -12,6 +12,10 @@ def nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+#: Decimal numbers: Spark's own cast also takes type suffixes (12d), hexadecimals and infinities.
+DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def parse_number(text: Column) -> Column:
-    """Double from text; empty, NULL, nan, NaN and other text give null."""
-    return nan_to_null(text.try_cast("double"))
+    """Double from decimal text; empty, NULL, nan, NaN and other text give null."""
+    return F.when(text.rlike(DECIMAL), text.try_cast("double"))

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import saved
+
 from ..functions.dates import bar_date
 from ..functions.numbers import nan_to_null
 
@@ -43,7 +45,7 @@ def symbol_list(symbols: DataFrame, materialise: bool = True) -> tuple[DataFrame
     checkpointed first so counting it does not recompute its lineage twice."""
     listed = symbols.select("symbol").distinct()
     if materialise:
-        listed = listed.checkpoint()
+        listed = saved(listed)
     return listed, listed.count()
 
 
@@ -261,7 +263,7 @@ def trading_gaps(bars: DataFrame, keys: tuple[str, ...] = ("symbol",)) -> DataFr
 def split_candidates(bars: DataFrame, jump: float = 1.8, tolerance: float = 0.05) -> DataFrame:
     """Bars whose unadjusted close moved from the previous bar by a
     split-like factor: at least ``jump`` up or down, and within ``tolerance``
-    (relative) of a whole number, as 2-for-1 or 1-for-3 splits do.  These are
+    (relative, and 0.25 at most) of a whole number, as 2-for-1 or 1-for-3 splits do.  These are
     the raw prices that need a split factor before returns are computed."""
     w = Window.partitionBy("symbol").orderBy("date")
     present = bars.where(F.col("close").isNotNull() & ~F.isnan("close") & (F.col("close") != 0))
@@ -270,7 +272,7 @@ def split_candidates(bars: DataFrame, jump: float = 1.8, tolerance: float = 0.05
     ratio = F.col("close") / F.col("prev_close")
     factor = F.when(ratio >= 1, ratio).otherwise(1 / ratio)
     whole = F.round(factor, 0)
-    hit = (factor >= jump) & (F.abs(factor - whole) / whole < tolerance)
+    hit = (factor >= jump) & (F.abs(factor - whole) < F.least(whole * tolerance, F.lit(0.25)))
     return rows.where(F.col("prev_close").isNotNull() & hit).select(
         "symbol", "date", "prev_date", "prev_close", "close", ratio.alias("ratio"),
         whole.cast("int").alias("factor"))

@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwright.session import saved
+
 from .bars import MAX_BROADCAST_SYMBOLS, OHLCV_FIELDS, VALUE_FIELDS, coverage_expr, daily_groups, fill_gaps, symbol_list
 
 
@@ -104,7 +106,7 @@ def ingest(quotes: DataFrame, pending: DataFrame, settings: IngestSettings):
     per refused (source, symbol) with the first reason that applies.
     """
     # materialised once: the pending list feeds the bar filter, the fan-out and the rejects
-    pending = pending.checkpoint()
+    pending = saved(pending)
     verdict, cleaned = clean_pending_series(quotes, pending, settings)
     bars = canonical_bars(cleaned, pending, settings)
     rejects = (pending.select("source_name", "symbol")

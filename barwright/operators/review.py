@@ -25,7 +25,7 @@ def column_audit(store_files: DataFrame) -> DataFrame:
     even when no file has them."""
     all_files = "\u0000files"  # sentinel name every file carries: counts the files
     files = store_files.where(F.size("header") > 0).select(
-        F.array_union(F.array(F.lit(all_files)), F.array_distinct(F.slice("header", 2, 1 << 20))).alias("cols"))
+        F.array_union(F.array(F.lit(all_files)), F.array_distinct(F.slice("header", F.lit(2), F.size("header")))).alias("cols"))
     seen = (files.select(F.explode("cols").alias("column"))
             .groupBy("column").agg(F.count(F.lit(1)).alias("files_with")))
     expected = store_files.sparkSession.createDataFrame([(c,) for c in EXPECTED_PRICE_COLUMNS], "column string")

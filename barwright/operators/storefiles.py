@@ -143,7 +143,7 @@ def header_facts(store_files: DataFrame) -> DataFrame:
     present = {f: F.array_contains(lh, F.lit(EXACT_NAMES[f].lower())) for f in FIELDS}
     missing = F.filter(expected, lambda n: ~F.array_contains(lh, F.lower(n)))
     lower_expected = F.array(*[F.lit(n.lower()) for n in EXPECTED_PRICE_COLUMNS])
-    extra = F.filter(F.slice(header, 2, 1 << 20),
+    extra = F.filter(F.slice(header, F.lit(2), F.size(header)),
                      lambda h: ~F.array_contains(lower_expected, loose(h)))
     return store_files.select(
         "file_path", "size_bytes",

@@ -214,5 +214,5 @@ f AS (SELECT *, close / prev_close AS ratio,
              CASE WHEN close / prev_close >= 1 THEN close / prev_close ELSE prev_close / close END AS factor
       FROM r WHERE prev_close IS NOT NULL)
 SELECT symbol, date, prev_date, prev_close, close, ratio, CAST(round(factor, 0) AS INTEGER) AS factor
-FROM f WHERE factor >= 1.8 AND abs(factor - round(factor, 0)) / round(factor, 0) < 0.05
+FROM f WHERE factor >= 1.8 AND abs(factor - round(factor, 0)) < least(round(factor, 0) * 0.05, 0.25)
 """

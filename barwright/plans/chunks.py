@@ -18,9 +18,11 @@ unfinished one by overwriting its partition, so no bar is written twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import saved
+
 from ..operators import ingest as ing
 from ..session import scratch_folder
 from ..sources.tables import Tables
@@ -41,17 +43,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def _with_rank(pending: DataFrame) -> DataFrame:
     """``_rank``: 0-based position of each symbol within its source in symbol
-    order, computed without putting a source's list in one task: a range-
-    partitioned sort numbered by ``zipWithIndex`` (one counting pass over the
-    partitions), minus the first number of each source."""
-    spark = pending.sparkSession
-    ordered = pending.orderBy("source_name", "symbol")
-    numbered = spark.createDataFrame(
-        ordered.rdd.zipWithIndex().map(lambda p: (*p[0], p[1])),
-        ordered.schema.add("_global", "long"))
-    first = numbered.groupBy("source_name").agg(F.min("_global").alias("_first"))
-    return numbered.join(first, "source_name").withColumn("_rank", F.col("_global") - F.col("_first")) \
-        .drop("_global", "_first")
+    order, computed without putting a source's list in one task: rows are sorted
+    by range, and each partition's rows of a source start after those before."""
+    keys = ["source_name", "symbol"]
+    rows = saved(pending.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                 .withColumn("_id", F.monotonically_increasing_id())).withColumn("_part", F.shiftright("_id", 33))
+    before = Window.partitionBy("source_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy("source_name", "_part").agg(F.min("_id").alias("_first"), F.count("*").alias("_rows"))
+              .withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows"))
+    return rows.join(starts, ["source_name", "_part"]) \
+        .withColumn("_rank", F.col("_id") - F.col("_first") + F.col("_before")).drop("_id", "_part", "_first", "_before")
 
 
 def _plan(t: Tables, state: str, chunk_size: int) -> DataFrame:
@@ -66,7 +67,8 @@ def _plan(t: Tables, state: str, chunk_size: int) -> DataFrame:
         plan.drop("_rank").write.mode("overwrite").parquet(path)
     if not _exists(spark, f"{state}/staged"):
         staged = t.quotes().join(spark.read.parquet(path).select("symbol", "chunk").distinct(), "symbol")
-        staged.write.mode("overwrite").partitionBy("chunk").parquet(f"{state}/staged")
+        # a chunk's bars come from few tasks, so the number of files does not grow with tasks times chunks
+        staged.repartition("chunk", F.year("bar_time")).write.mode("overwrite").partitionBy("chunk").parquet(f"{state}/staged")
     return spark.read.parquet(path)
 
 

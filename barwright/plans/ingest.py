@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import saved
+
 from ..operators import extracts as ex
 from ..operators import ingest as ing
 from ..operators import universe as uni
@@ -35,7 +37,7 @@ def run_ingest(t: Tables, settings: RunSettings = DEFAULTS):
     The universe (one row per listed symbol, but built from a scan of the whole
     bar table) is materialised once, so the reports that reuse it do not scan
     the bars again."""
-    u = universe(t).checkpoint()
+    u = saved(universe(t))
     pending = pending_with_listing(t, u)
     bars, rejects = ing.ingest(t.quotes(), pending, ingest_settings(settings))
     return bars, rejects, pending, u
@@ -64,7 +66,7 @@ def ingest_summary(spark: SparkSession, root: str, settings: RunSettings = DEFAU
 def universe_health(spark: SparkSession, root: str, settings: RunSettings = DEFAULTS) -> DataFrame:
     """Per source: valid, active, stale, rejected at ingest and already stored symbols."""
     t = Tables(spark, root)
-    u = universe(t).checkpoint()
+    u = saved(universe(t))
     valid = uni.valid_universe(u)
     active = uni.check_active(t.listings(), t.profiles(), t.quotes(), settings.as_of).where("active")
     stale = uni.stale_series(u, t.quotes(), settings.as_of)

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
 from ..operators import crypto as cr
 from ..operators import enrich as en
 from ..operators import ingest as ing
@@ -23,7 +24,7 @@ from ..operators import storefiles as sf
 from ..operators import universe as uni
 from ..operators import unify as un
 from ..operators.review import flatten_review
-from ..session import checkpoint_root, scratch_folder
+from ..session import checkpoint_root, saved, scratch_folder
 from ..sources.tables import Tables
 from .ingest import ingest_settings
 from .settings import DEFAULTS, RunSettings
@@ -83,7 +84,7 @@ def run_ingest_job(spark: SparkSession, root: str, out: str, settings: RunSettin
         done = spark.read.parquet(bars_path).select(F.col("data_source").alias("source_name"), "symbol").distinct()
         pending = pending.join(done, ["source_name", "symbol"], "left_anti")
     paths = t.sources().select("source_name", F.col("file_path").alias("listing_path"))
-    pending = pending.join(F.broadcast(paths), "source_name").checkpoint()
+    pending = saved(pending.join(F.broadcast(paths), "source_name"))
     bars, rejects = ing.ingest(t.quotes(), pending, ingest_settings(settings))
     (bars.repartition("data_source", "symbol").sortWithinPartitions("data_source", "symbol", F.col("date").desc())
      .write.mode("append").partitionBy("data_source").parquet(bars_path))
@@ -98,23 +99,11 @@ def run_ingest_job(spark: SparkSession, root: str, out: str, settings: RunSettin
 
 # -- enrichment and crypto -----------------------------------------------------
 
-def _sampled(t: Tables, files_table: str, lines_table: str, sample: int | None):
-    """The catalogue and lines of the first ``sample`` files by path (all when None):
-    a trial run of a job on a few files."""
-    files, lines = t.read(files_table), t.read(lines_table)
-    if sample is None:
-        return files, lines
-    picked = files.select("file_path").orderBy("file_path").limit(sample)
-    return files.join(picked, "file_path", "left_semi"), lines.join(picked, "file_path", "left_semi")
-
-
-def run_enrich_job(spark: SparkSession, root: str, out: str, settings: RunSettings = DEFAULTS,
-                   sample: int | None = None) -> DataFrame:
+def run_enrich_job(spark: SparkSession, root: str, out: str, settings: RunSettings = DEFAULTS) -> DataFrame:
     """Write enriched stock rows to ``out/enriched`` (input untouched), the
-    rejected files with their reason, and per-source success counts.
-    ``sample`` limits a trial run to the first files by path."""
+    rejected files with their reason, and per-source success counts."""
     t = Tables(spark, root)
-    store_files, store_lines = _sampled(t, "store_files", "store_lines", sample)
+    store_files, store_lines = t.read("store_files"), t.read("store_lines")
     enriched = en.enrich_stock_files(store_files, store_lines, enrich_settings(settings))
     (enriched.repartition("source", "file_path").sortWithinPartitions("source", "file_path", "line_no")
      .write.mode("errorifexists").partitionBy("source").parquet(f"{out}/enriched"))
@@ -128,15 +117,13 @@ def run_enrich_job(spark: SparkSession, root: str, out: str, settings: RunSettin
     return spark.read.parquet(f"{out}/summary")
 
 
-def run_crypto_job(spark: SparkSession, root: str, out: str, settings: RunSettings = DEFAULTS,
-                   sample: int | None = None) -> DataFrame:
+def run_crypto_job(spark: SparkSession, root: str, out: str, settings: RunSettings = DEFAULTS) -> DataFrame:
     """Standardise raw dumps: one output per exchange and pair (newest first),
-    rejected files with their reason, and a processed/succeeded/failed report.
-    ``sample`` limits a trial run to the first files by path."""
+    rejected files with their reason, and a processed/succeeded/failed report."""
     checkpoint_root(spark)
     t = Tables(spark, root)
-    crypto_files, crypto_lines = _sampled(t, "crypto_files", "crypto_lines", sample)
-    verdicts = cr.crypto_file_verdicts(crypto_files, crypto_lines).checkpoint()
+    crypto_files, crypto_lines = t.read("crypto_files"), t.read("crypto_lines")
+    verdicts = saved(cr.crypto_file_verdicts(crypto_files, crypto_lines))
     rows = cr.standardize_lines(verdicts, crypto_lines, settings.crypto_download_date)
     (rows.select(*cr.STANDARD_COLUMNS).repartition("exchange", "trading_pair")
      .sortWithinPartitions("exchange", "trading_pair", F.col("date").desc())

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC so dates never shift, AQE so joins and
 # shuffles are re-planned from real sizes, skew-join splitting for hot keys.
@@ -47,6 +47,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def saved(frame: DataFrame) -> DataFrame:
+    """The same rows, written to the checkpoint folder once and read from there."""
+    checkpoint_root(frame.sparkSession)
+    return frame.checkpoint()
+
+
 def scratch_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"

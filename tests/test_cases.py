@@ -280,3 +280,14 @@ def test_pending_plus_stored_is_the_valid_universe(spark, sf001):
     assert pending.join(stored, ["source_name", "symbol"]).count() == 0
     assert pending.unionByName(stored).exceptAll(valid).count() == 0
     assert valid.exceptAll(pending.unionByName(stored)).count() == 0
+
+
+def test_numbers_and_dates_are_read_strictly(spark):
+    from barwright.functions.dates import flexible_date
+    from barwright.functions.numbers import parse_number
+    cells = ["12", " -1.5e3 ", ".5", "12d", "0x1p3", "1.5D", "NaN", "Infinity", "", None]
+    got = spark.createDataFrame([(c,) for c in cells], "c string").select(parse_number(F.col("c"))).collect()
+    assert [r[0] for r in got] == [12.0, -1500.0, 0.5] + [None] * 7
+    dates = ["2024-01-02", "2024-01-02T03:04:05", "2024-01-02 03:04", "01/02/2024", "2024-01-02 99:99:99", "2024-13-45", "2024-01-02\n"]
+    got = spark.createDataFrame([(d,) for d in dates], "d string").select(flexible_date(F.col("d")).cast("string")).collect()
+    assert [r[0] for r in got] == ["2024-01-02"] * 4 + [None] * 3

@@ -120,10 +120,6 @@ def test_other_jobs_write_their_outputs(spark, sf001, scratch):
         os.path.join(scratch, "e", "enriched")).select("file_path").distinct().count()
     report = jobs.run_crypto_job(spark, sf001, os.path.join(scratch, "c")).first()
     assert report.processed == report.succeeded + report.failed
-    trial = jobs.run_crypto_job(spark, sf001, os.path.join(scratch, "c5"), sample=2).first()
-    assert trial.processed == 2
-    jobs.run_enrich_job(spark, sf001, os.path.join(scratch, "e5"), sample=5)
-    assert spark.read.parquet(os.path.join(scratch, "e5", "rejects")).count() <= 5
     review = jobs.run_review_job(spark, sf001, os.path.join(scratch, "r"))
     flat = spark.read.option("header", True).csv(os.path.join(scratch, "r", "flat"))
     assert flat.count() == review.count() == Tables(spark, sf001).store_files().count()
