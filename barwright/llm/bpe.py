@@ -24,7 +24,7 @@ from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import Split
 
 #: Characters of text that are split at once, and distinct pieces whose ids are remembered.
-RUN_CHARS, KNOWN_PIECES = 1 << 21, 1 << 19
+RUN_CHARS, KNOWN_PIECES = 1 << 20, 1 << 17
 
 #: No letter or number lies beyond this code point.
 _LAST_LETTER = 0x3FFFF
