@@ -21,9 +21,11 @@ from barwright.llm.common import saved
 from barwright.llm.components import components
 
 #: Blocks of coordinates, vectors that a grid cell should hold, and vectors of either side compared in one task.
-BLOCKS, CELL_VECTORS, TASK_VECTORS = 4, 4_096, 16_384
+BLOCKS, CELL_VECTORS, TASK_VECTORS = 4, 16_384, 16_384
 #: Vectors compared at once with a task's other side.
-ROWS_AT_ONCE = 256
+ROWS_AT_ONCE = 128
+#: Room for the rounding of squared distances in single precision; pairs let in by it are verified in double.
+ROUNDING = 1e-5
 
 
 def _rotation(size: int) -> np.ndarray:
@@ -90,12 +92,15 @@ def _compare(table: pa.Table, cosine: float) -> pa.Table:
     norms = np.linalg.norm(vectors, axis=1)
     width, budget = units.shape[1] // BLOCKS, _budget(cosine)
     part = units[:, block * width:(block + 1) * width]
-    square = (part ** 2).sum(1)
+    square, one = (part ** 2).sum(1, keepdims=True), np.ones((len(part), 1))
+    # the product of a row of one and a row of the other is the squared distance in this block
+    left = np.hstack([-2 * part, square, one])[home].astype(np.float32)
+    right = np.hstack([part, one, square])[visitors].astype(np.float32).T
     pairs, counts = [], np.zeros(len(nodes), dtype=np.int64)
     for begin in range(0, len(home), ROWS_AT_ONCE):
         rows = home[begin:begin + ROWS_AT_ONCE]
-        near = square[rows, None] + square[visitors] - 2 * part[rows] @ part[visitors].T <= budget + 1e-9
-        i, j = np.nonzero(near)
+        near = left[begin:begin + ROWS_AT_ONCE] @ right <= np.float32(budget + ROUNDING)
+        i, j = np.divmod(np.flatnonzero(near), max(1, len(visitors)))
         i, j = rows[i], visitors[j]
         found = [(np.zeros(0, np.int64),) * 2]
         for k in range(0, len(i), 1 << 16):
