@@ -246,7 +246,8 @@ def detect_asset_type(store_files: DataFrame, store_lines: DataFrame, crypto_fil
     asset_type value on the file's first line wins over the header rules."""
     pos = position(F.col("header"), "asset_type")
     stock = store_files.select("file_path", "header", pos.alias("_pos"))
-    first = (store_lines.groupBy("file_path")
+    labelled = stock.where(F.col("_pos").isNotNull()).select("file_path")
+    first = (store_lines.join(labelled, "file_path", "left_semi").groupBy("file_path")
              .agg(F.min_by(F.col("cells"), F.col("line_no")).alias("_first")))
     stock = stock.join(first, "file_path", "left").select(
         "file_path", "header", cell(F.col("_first"), F.col("_pos")).alias("_explicit"))
