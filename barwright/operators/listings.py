@@ -168,7 +168,8 @@ def read_listings(listing_files: DataFrame, listings: DataFrame,
     )
 
 
-def _merge_rows(listing_rows: DataFrame, priority: Sequence[str]) -> DataFrame:
+def ranked_rows(listing_rows: DataFrame, priority: Sequence[str] = SOURCE_PRIORITY) -> DataFrame:
+    """Listing rows that have a symbol, with the ``rank`` of their source."""
     return (listing_rows
             .withColumn("symbol", strip_ws(F.col("symbol")))
             .where(F.col("symbol").isNotNull() & (F.col("symbol") != ""))
@@ -184,7 +185,7 @@ def merge_listings(listing_rows: DataFrame, priority: Sequence[str] = SOURCE_PRI
     """One row per symbol (case-sensitive, trimmed): description and exchange
     each the first non-null value by source priority, source name, line;
     ``sources`` every listing source in priority order."""
-    rows = _merge_rows(listing_rows, priority)
+    rows = ranked_rows(listing_rows, priority)
     order = F.struct("rank", "source", "line_no", "file_path")
 
     def first_non_null(c: str) -> Column:
@@ -198,7 +199,7 @@ def merge_listings(listing_rows: DataFrame, priority: Sequence[str] = SOURCE_PRI
 
 def symbol_provenance(listing_rows: DataFrame, priority: Sequence[str] = SOURCE_PRIORITY) -> DataFrame:
     """The distinct sources listing each symbol, in priority order."""
-    rows = _merge_rows(listing_rows, priority)
+    rows = ranked_rows(listing_rows, priority)
     srcs = _sources_in_order(F.struct("rank", "source"))
     return (rows.groupBy("symbol")
             .agg(srcs.alias("_s"))

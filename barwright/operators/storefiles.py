@@ -241,9 +241,14 @@ def review_series(review: DataFrame) -> DataFrame:
     )
 
 
-def detect_asset_type(store_files: DataFrame, store_lines: DataFrame, crypto_files: DataFrame) -> DataFrame:
+def detect_asset_type(store_files: DataFrame, store_lines: DataFrame, crypto_files: DataFrame,
+                      forced: str | None = None) -> DataFrame:
     """Label stored and raw price files stock or crypto; an explicit
-    asset_type value on the file's first line wins over the header rules."""
+    asset_type value on the file's first line wins over the header rules, and
+    a ``forced`` type over both."""
+    if forced is not None:
+        paths = store_files.select("file_path").unionByName(crypto_files.select("file_path"))
+        return paths.withColumn("asset_type", F.lit(forced))
     pos = position(F.col("header"), "asset_type")
     stock = store_files.select("file_path", "header", pos.alias("_pos"))
     labelled = stock.where(F.col("_pos").isNotNull()).select("file_path")

@@ -15,7 +15,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 from ..operators import crypto as cr
 from ..operators import enrich as en
 from ..operators import ingest as ing
@@ -23,8 +22,10 @@ from ..operators import listings as lst
 from ..operators import storefiles as sf
 from ..operators import universe as uni
 from ..operators import unify as un
+from ..operators import store as st
 from ..operators.review import flatten_review
 from ..session import checkpoint_root, saved, scratch_folder
+from ..sources.sinks import write_csv_files
 from ..sources.tables import Tables
 from .ingest import ingest_settings
 from .settings import DEFAULTS, RunSettings
@@ -181,3 +182,43 @@ def write_unified(spark: SparkSession, rows: DataFrame, path: str, mode: str = "
      .repartition(*UNIFIED_PARTITIONS, "symbol").sortWithinPartitions(*UNIFIED_PARTITIONS, "symbol", "date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*UNIFIED_PARTITIONS).parquet(path))
+
+
+def run_unify_job(spark: SparkSession, root: str, out: str, settings: RunSettings = DEFAULTS,
+                  asset_type: str | None = None, mode: str = "create") -> DataFrame:
+    """Unify stored price files of any layout and the crypto dumps.
+
+    Writes the unified table to ``out/table``, one CSV per accepted file, newest
+    first, to ``out/csv``, and rejected files with their reason to
+    ``out/rejects``.  Returns files succeeded and failed per asset type.
+    ``asset_type`` forces the type of stored files; with ``mode="append"`` an
+    existing output keeps the series and files that this run doesn't bring.
+    """
+    t = Tables(spark, root)
+    types = sf.detect_asset_type(t.store_files(), t.store_lines(), t.crypto_files(), asset_type)
+    parsed = un.parse_stored_lines(t.store_files(), t.store_lines(), types)
+    verdicts = saved(cr.crypto_file_verdicts(t.crypto_files(), t.crypto_lines()))
+    standard = cr.standardize_lines(verdicts, t.crypto_lines(), settings.crypto_download_date)
+    rows = saved(un.unify_price_files(parsed, standard))
+    write_unified(spark, rows.select(*un.UNIFIED_COLUMNS), f"{out}/table", mode)
+    write_csv_files(rows, f"{out}/csv", F.regexp_replace("file_path", "^([a-z]+:)?/+", ""), [F.col("position")], places=None)
+    files = saved(un.stored_file_verdicts(t.store_files(), parsed, types).unionByName(
+        verdicts.select("file_path", F.lit("crypto").alias("asset_type"), "reason")))
+    files.where(F.col("reason").isNotNull()).write.mode("errorifexists" if mode == "create" else mode).parquet(f"{out}/rejects")
+    return files.groupBy("asset_type").agg(F.count_if(F.col("reason").isNull()).alias("succeeded"),
+                                           F.count("reason").alias("failed"))
+
+
+# -- bar store -----------------------------------------------------------------
+
+def run_refresh_job(spark: SparkSession, root: str, out: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+    """Write the refreshed bar store to ``out/bars`` by source and the series
+    refused to ``out/rejects``; returns new bars per source."""
+    t = Tables(spark, root)
+    fresh = saved(st.fresh_bars(t.stored_bars(), t.quotes()))
+    store = st.refresh_store(t.stored_bars(), fresh, settings.download_date)
+    (store.repartition("data_source", "symbol").sortWithinPartitions("data_source", "symbol", "date")
+     .write.mode("errorifexists").partitionBy("data_source").parquet(f"{out}/bars"))
+    (fresh.where("refused").select("data_source", "symbol", F.lit("null_volume").alias("reason")).distinct()
+     .write.mode("errorifexists").parquet(f"{out}/rejects"))
+    return (spark.read.parquet(f"{out}/bars").groupBy("data_source").agg(F.count_if("is_new").alias("new_bars")))

@@ -195,11 +195,11 @@ def column_audit(spark: SparkSession, root: str) -> DataFrame:
 
 # -- the same results stated in DuckDB SQL; tests/ compares them with the queries --
 
-def _num_sql(c: str) -> str:
+def num_sql(c: str) -> str:
     return f"(CASE WHEN isnan(TRY_CAST({c} AS DOUBLE)) THEN NULL ELSE TRY_CAST({c} AS DOUBLE) END)"
 
 
-def _date_sql(c: str) -> str:
+def date_sql(c: str) -> str:
     return (f"(CASE WHEN regexp_full_match(substr({c}, 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
             f"THEN TRY_CAST(substr({c}, 1, 10) AS DATE) END)")
 
@@ -216,9 +216,9 @@ SELECT file_path, header, size_bytes,
 
 
 def _typed_sql(date_pos: str) -> str:
-    cols = ",\n".join(f"  {_num_sql(f'l.cells[p.p_{f}]')} AS {f}" for f in _FIELDS_SQL)
+    cols = ",\n".join(f"  {num_sql(f'l.cells[p.p_{f}]')} AS {f}" for f in _FIELDS_SQL)
     return f"""
-SELECT l.file_path, l.line_no, {_date_sql(f'l.cells[{date_pos}]')} AS date,
+SELECT l.file_path, l.line_no, {date_sql(f'l.cells[{date_pos}]')} AS date,
 {cols}
 FROM store_lines l JOIN ({_LOOSE_POS_SQL}) p USING (file_path)"""
 

@@ -173,27 +173,27 @@ _WS_SQL = r"[\t\n\x0b\x0c\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x
 _SHAPE_SQL = r"[A-Z]{1,5}|[A-Z]{1,4}\.[A-Z]{1,2}|[A-Z]{1,5}-[A-Z]|[A-Z]{1,5}\^[A-Z]"
 
 
-def _strip_sql(c: str) -> str:
+def strip_sql(c: str) -> str:
     return f"regexp_replace({c}, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g')"
 
 
-def _clean_sql(c: str) -> str:
-    return (f"regexp_replace(regexp_replace(upper({_strip_sql(c)}), '^(TICKER:|SYMBOL:)', ''), "
+def clean_sql(c: str) -> str:
+    return (f"regexp_replace(regexp_replace(upper({strip_sql(c)}), '^(TICKER:|SYMBOL:)', ''), "
             f"'{_WS_SQL}+', '', 'g')")
 
 
-def _valid_sql(c: str) -> str:
+def valid_sql(c: str) -> str:
     return f"coalesce(regexp_full_match({c}, '{_SHAPE_SQL}'), false)"
 
 
 CLEAN_SYMBOLS_SQL = f"""
-SELECT listing_id, symbol_text, {_clean_sql('symbol_text')} AS symbol
+SELECT listing_id, symbol_text, {clean_sql('symbol_text')} AS symbol
 FROM listings WHERE symbol_text IS NOT NULL
 """
 
 VALIDATE_SYMBOLS_SQL = f"""
-SELECT listing_id, symbol, {_valid_sql('symbol')} AS is_valid,
-  CASE WHEN {_valid_sql('symbol')} THEN NULL
+SELECT listing_id, symbol, {valid_sql('symbol')} AS is_valid,
+  CASE WHEN {valid_sql('symbol')} THEN NULL
        WHEN symbol = '' THEN 'empty'
        WHEN regexp_full_match(symbol, '[0-9]+') THEN 'all_digits'
        WHEN NOT regexp_matches(symbol, '^[A-Z]') THEN 'bad_first_char'
@@ -203,13 +203,13 @@ FROM ({CLEAN_SYMBOLS_SQL})
 """
 
 DROP_BLANK_SYMBOLS_SQL = f"""
-SELECT listing_id, {_strip_sql('symbol_text')} AS symbol FROM listings
-WHERE symbol_text IS NOT NULL AND {_strip_sql('symbol_text')} <> ''
+SELECT listing_id, {strip_sql('symbol_text')} AS symbol FROM listings
+WHERE symbol_text IS NOT NULL AND {strip_sql('symbol_text')} <> ''
 """
 
 DISTINCT_SYMBOLS_SQL = f"""
 SELECT file_path, symbol, min(line_no) AS first_line, count(*) AS copies
-FROM (SELECT file_path, line_no, {_clean_sql('symbol_text')} AS symbol FROM listings WHERE symbol_text IS NOT NULL)
+FROM (SELECT file_path, line_no, {clean_sql('symbol_text')} AS symbol FROM listings WHERE symbol_text IS NOT NULL)
 WHERE symbol <> '' GROUP BY file_path, symbol
 """
 
@@ -233,20 +233,20 @@ WHERE s.enabled AND f.header[1] = s.ticker_column AND {_PASSES_SQL}
 
 BUILD_UNIVERSE_SQL = f"""
 WITH c AS (
-  SELECT source_name, line_no, {_clean_sql('raw_symbol')} AS symbol
+  SELECT source_name, line_no, {clean_sql('raw_symbol')} AS symbol
   FROM ({READ_SYMBOL_LISTS_SQL}) WHERE raw_symbol IS NOT NULL),
 u AS (SELECT source_name, symbol, min(line_no) AS first_line FROM c WHERE symbol <> '' GROUP BY ALL),
 av AS (SELECT symbol, min(CAST(bar_time AS DATE)) AS first_date FROM quotes GROUP BY symbol)
 SELECT u.source_name, u.symbol, u.first_line,
-  CASE WHEN NOT {_valid_sql('u.symbol')} THEN 'malformed'
+  CASE WHEN NOT {valid_sql('u.symbol')} THEN 'malformed'
        WHEN av.first_date IS NULL THEN 'not_found' ELSE 'valid' END AS status,
-  CASE WHEN {_valid_sql('u.symbol')} THEN av.first_date END AS first_date
+  CASE WHEN {valid_sql('u.symbol')} THEN av.first_date END AS first_date
 FROM u LEFT JOIN av USING (symbol)
 """
 
 _VALID_LISTED_SQL = f"""
-SELECT DISTINCT symbol FROM (SELECT {_clean_sql('symbol_text')} AS symbol FROM listings WHERE symbol_text IS NOT NULL)
-WHERE {_valid_sql('symbol')}
+SELECT DISTINCT symbol FROM (SELECT {clean_sql('symbol_text')} AS symbol FROM listings WHERE symbol_text IS NOT NULL)
+WHERE {valid_sql('symbol')}
 """
 
 RESOLVE_AVAILABILITY_SQL = f"""
@@ -344,14 +344,14 @@ SELECT l.listing_id, g.source, l.line_no,
 FROM listings l JOIN g USING (file_path)
 """
 
-_MERGE_ROWS_SQL = f"""
-SELECT *, {_strip_sql('symbol')} AS sym,
+MERGED_ROWS_SQL = f"""
+SELECT *, {strip_sql('symbol')} AS sym,
   coalesce(list_position(['NYSE', 'NASDAQ', 'AMEX', 'LSE', 'TSX', 'ETF_list', 'IWB_holdings'], source), 8) AS rnk
 FROM ({READ_LISTINGS_SQL})
 """
 
 MERGE_LISTINGS_SQL = f"""
-WITH r AS (SELECT * FROM ({_MERGE_ROWS_SQL}) WHERE sym IS NOT NULL AND sym <> ''),
+WITH r AS (SELECT * FROM ({MERGED_ROWS_SQL}) WHERE sym IS NOT NULL AND sym <> ''),
 d AS (SELECT sym, description, row_number() OVER (PARTITION BY sym ORDER BY rnk, source, line_no) AS k
       FROM r WHERE description IS NOT NULL),
 e AS (SELECT sym, exchange, row_number() OVER (PARTITION BY sym ORDER BY rnk, source, line_no) AS k
@@ -364,7 +364,7 @@ FROM s LEFT JOIN d ON d.sym = s.sym AND d.k = 1 LEFT JOIN e ON e.sym = s.sym AND
 
 SYMBOL_PROVENANCE_SQL = f"""
 SELECT sym AS symbol, string_agg(source, ', ' ORDER BY rnk, source) AS sources, CAST(count(*) AS INTEGER) AS source_count
-FROM (SELECT DISTINCT sym, source, rnk FROM ({_MERGE_ROWS_SQL}) WHERE sym IS NOT NULL AND sym <> '')
+FROM (SELECT DISTINCT sym, source, rnk FROM ({MERGED_ROWS_SQL}) WHERE sym IS NOT NULL AND sym <> '')
 GROUP BY sym
 """
 

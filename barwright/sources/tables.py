@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = (
     "sources", "listing_files", "listings", "profiles", "quotes",
-    "crypto_files", "crypto_lines", "store_files", "store_lines",
+    "crypto_files", "crypto_lines", "store_files", "store_lines", "stored_bars", "trading_days",
 )
 
 
@@ -58,3 +58,10 @@ class Tables:
 
     def store_lines(self) -> DataFrame:
         return self.read("store_lines")
+
+    def stored_bars(self) -> DataFrame:
+        return self.read("stored_bars")
+
+    # The exchanges' calendars: some thousand days per exchange, whatever the data.
+    def trading_days(self) -> DataFrame:
+        return self.read("trading_days")

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("sources", "listing_files", "listings", "profiles", "quotes",
-          "crypto_files", "crypto_lines", "store_files", "store_lines")
+          "crypto_files", "crypto_lines", "store_files", "store_lines", "stored_bars", "trading_days")
 
 
 def data_dir(scale: str) -> str:

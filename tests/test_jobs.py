@@ -7,8 +7,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from barwright.operators import bars as bar_ops
+from barwright.operators import store as store_ops
+from barwright.operators import unify
 from barwright.operators.unify import upsert_series
 from barwright.plans import chunks, exports, harmonise, ingest, jobs, streams
+from barwright.schemas import CANONICAL_COLUMNS
 from barwright.sources import sinks
 from barwright.sources.tables import Tables
 from barwright.streaming import quotes as stream_quotes
@@ -236,3 +239,52 @@ def test_jobs_never_write_over_existing_output(spark, sf001, scratch):
     with pytest.raises(FileExistsError):
         sinks.write_copy_csv(ingest.ingest_prices(spark, sf001), copy)
     assert os.path.exists(os.path.join(copy, "keep.txt"))
+
+
+def test_unified_files_can_be_read_back(spark, sf001, scratch):
+    out = os.path.join(scratch, "unified")
+    counts = {r.asset_type: r for r in jobs.run_unify_job(spark, sf001, out).collect()}
+    rows = harmonise.unify_price_files(spark, sf001)
+    files = spark.read.text(f"{out}/csv", wholetext=True, recursiveFileLookup=True)
+    assert files.count() == rows.select("file_path").distinct().count() == sum(r.succeeded for r in counts.values())
+    rejects = spark.read.parquet(f"{out}/rejects")
+    assert rejects.count() == sum(r.failed for r in counts.values()) > 0
+
+    # the exported files, taken as stored files, give the same table again
+    lines = spark.read.option("header", False).option("emptyValue", "").csv(f"{out}/csv", recursiveFileLookup=True,
+                                                                            schema=", ".join(f"`{c}` string" for c in CANONICAL_COLUMNS))
+    path = F.regexp_extract(F.input_file_name(), "/csv/(.*)$", 1)
+    lines = lines.select(path.alias("file_path"), F.monotonically_increasing_id().alias("line_no"),
+                         F.array(*CANONICAL_COLUMNS).alias("cells")).where(F.col("cells")[0] != "date")
+    catalogue = lines.select("file_path", F.lit(1).alias("size_bytes"),
+                             F.array(*[F.lit(c) for c in CANONICAL_COLUMNS]).alias("header")).distinct()
+    types = rows.select("file_path", "asset_type").distinct()
+    again = unify.parse_stored_lines(catalogue, lines, types)
+    assert _same(again.select("file_path", *CANONICAL_COLUMNS), rows.select("file_path", *CANONICAL_COLUMNS))
+
+    before = spark.read.parquet(f"{out}/table").count()
+    jobs.run_unify_job(spark, sf001, out, mode="append")
+    assert spark.read.parquet(f"{out}/table").count() == before == rows.count()
+    forced = harmonise.unify_price_files(spark, sf001, asset_type="crypto")
+    assert forced.where("asset_type <> 'crypto' OR adj_close IS NOT NULL").count() == 0
+
+
+def test_refreshing_the_store_again_adds_nothing(spark, sf001, scratch):
+    out = os.path.join(scratch, "store")
+    new = {r.data_source: r.new_bars for r in jobs.run_refresh_job(spark, sf001, out).collect()}
+    assert sum(new.values()) > 0
+    refused = spark.read.parquet(f"{out}/rejects").select("data_source", "symbol")
+    bars = spark.read.parquet(f"{out}/bars")
+    assert bars.where("is_new").join(refused, ["data_source", "symbol"]).count() == 0
+    again = store_ops.fresh_bars(bars, spark.read.parquet(f"{sf001}/quotes.parquet"))
+    assert again.where("NOT refused").count() == 0
+
+
+def test_a_repeated_task_attempt_leaves_one_whole_file(spark, sf001, scratch):
+    bars = ingest.ingest_prices(spark, sf001)
+    file = F.concat("symbol", F.lit(".csv"))
+    for _ in range(2):
+        written = sinks.write_csv_files(bars, scratch, file, [F.col("date"), F.col("data_source")])
+    lines = spark.read.text(scratch)
+    assert written == bars.count() == lines.where(~F.col("value").startswith("date,")).count()
+    assert not [name for name in os.listdir(scratch) if name.endswith(".part")]

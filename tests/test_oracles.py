@@ -5,8 +5,8 @@ import os
 
 import pytest
 
-from barwright.plans import (audit, bars, chunks, crypto, exports, harmonise, ingest, review, stocks, streams,
-                             universe)
+from barwright.plans import (audit, bars, chunks, crypto, exports, harmonise, ingest, performance, review, stocks,
+                             store, streams, universe)
 from tests import compare
 
 CASES = {
@@ -81,6 +81,14 @@ CASES = {
     "price_file_failures": (review.price_file_failures, review.PRICE_FILE_FAILURES_SQL),
     "store_vs_provider": (audit.store_vs_provider, audit.STORE_VS_PROVIDER_SQL),
     "ingest_in_chunks": (chunks.ingest_in_chunks, chunks.INGEST_IN_CHUNKS_SQL),
+    "unify_price_files": (harmonise.unify_price_files, harmonise.UNIFY_PRICE_FILES_SQL),
+    "monthly_bars": (performance.monthly_bars, performance.MONTHLY_BARS_SQL),
+    "performance_summary": (performance.performance_summary, performance.PERFORMANCE_SUMMARY_SQL),
+    "source_index": (performance.source_index, performance.SOURCE_INDEX_SQL),
+    "trading_gaps_by_calendar": (performance.trading_gaps_by_calendar, performance.TRADING_GAPS_BY_CALENDAR_SQL),
+    "refresh_store": (store.refresh_store, store.REFRESH_STORE_SQL),
+    "source_overlap": (store.source_overlap, store.SOURCE_OVERLAP_SQL),
+    "security_master": (store.security_master, store.SECURITY_MASTER_SQL),
     "profile_listing": (universe.profile_listing, universe.PROFILE_LISTING_SQL),
 }
 
@@ -88,7 +96,8 @@ CASES = {
 ODD_CASES = ("dedupe_bars", "gate_series", "fill_gaps", "restatement_audit", "clean_symbols",
              "validate_symbols", "build_universe", "merge_listings", "read_legacy_prices",
              "review_series", "enrich_stock_files", "standardize_crypto", "ingest_prices",
-             "ingest_rejects", "ingest_summary")
+             "ingest_rejects", "ingest_summary", "monthly_bars", "performance_summary", "source_index",
+             "trading_gaps_by_calendar", "refresh_store", "source_overlap", "security_master", "unify_price_files")
 
 
 def _check(spark, root, name):
