@@ -27,20 +27,27 @@ def symbol_availability(quotes: DataFrame) -> DataFrame:
             .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date")))
 
 
-def build_universe(sources: DataFrame, listing_files: DataFrame, listings: DataFrame,
-                   quotes: DataFrame) -> DataFrame:
+def universe_histories(sources: DataFrame, listing_files: DataFrame, listings: DataFrame,
+                       availability: DataFrame) -> DataFrame:
     """One row per (source, cleaned symbol) with its first listing line, a
-    status (malformed, not_found, valid) and, when valid, the first bar date."""
+    status (malformed, not_found, valid) and, when valid, all that
+    ``availability`` (one row per symbol) says about its bars."""
     raw = read_symbol_lists(sources, listing_files, listings).withColumnRenamed("raw_symbol", "symbol_text")
     per_symbol = (cleaned_nonempty(raw, "source_name", "line_no")
                   .groupBy("source_name", "symbol").agg(F.min("line_no").alias("first_line")))
-    avail = symbol_availability(quotes).select("symbol", "first_date")
-    joined = per_symbol.join(avail, "symbol", "left")
+    joined = per_symbol.join(availability, "symbol", "left")
     status = (F.when(~is_well_formed(F.col("symbol")), F.lit("malformed"))
               .when(F.col("first_date").isNull(), F.lit("not_found"))
               .otherwise(F.lit("valid")))
+    known = [c for c in availability.columns if c != "symbol"]
     return joined.select("source_name", "symbol", "first_line", status.alias("status"),
-                         F.when(status == "valid", F.col("first_date")).alias("first_date"))
+                         *[F.when(status == "valid", F.col(c)).alias(c) for c in known])
+
+
+def build_universe(sources: DataFrame, listing_files: DataFrame, listings: DataFrame,
+                   quotes: DataFrame) -> DataFrame:
+    """The symbols of every source with their status and first bar date."""
+    return universe_histories(sources, listing_files, listings, symbol_availability(quotes).select("symbol", "first_date"))
 
 
 def quarantine(sources: DataFrame, listing_files: DataFrame, listings: DataFrame) -> DataFrame:
@@ -71,18 +78,32 @@ def recent_dates(quotes: DataFrame, as_of: dt.date, n: int = 5) -> DataFrame:
             .select("date").distinct().orderBy(F.col("date").desc()).limit(n))
 
 
+def recency(quotes: DataFrame, as_of: dt.date) -> DataFrame:
+    """``symbol_availability`` and ``has_recent_bar``: whether the symbol has a
+    bar on one of the last five trading dates up to ``as_of``, which is so when
+    its own last date up to then is one of them."""
+    until = F.max(F.when(F.col("date") <= F.lit(as_of), F.col("date")))
+    per_symbol = with_date(quotes).groupBy("symbol").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"), until.alias("_until"))
+    # five dates: a proven size bound, so the broadcast is safe
+    recent = F.broadcast(recent_dates(quotes, as_of).select(F.col("date").alias("_until"), F.lit(True).alias("_recent")))
+    return per_symbol.join(recent, "_until", "left").select(
+        "symbol", "first_date", "last_date", F.coalesce("_recent", F.lit(False)).alias("has_recent_bar"))
+
+
+def described_symbols(profiles: DataFrame) -> DataFrame:
+    """Symbols that the provider has any descriptive info for."""
+    has_any = F.coalesce(*[F.col(c).cast("string") for c in INFO_FIELDS]).isNotNull()
+    return profiles.where(has_any).select("symbol").distinct()
+
+
 def check_active(listings: DataFrame, profiles: DataFrame, quotes: DataFrame,
                  as_of: dt.date) -> DataFrame:
     """A valid listing symbol is active when the provider has descriptive
     info for it and a bar on one of its last five trading dates."""
-    symbols = valid_symbols(listings)
-    has_any = F.coalesce(*[F.col(c).cast("string") for c in INFO_FIELDS]).isNotNull()
-    info = profiles.where(has_any).select("symbol").distinct().withColumn("has_info", F.lit(True))
-    # five dates: a proven size bound, so the broadcast is safe
-    recent = F.broadcast(recent_dates(quotes, as_of))
-    with_recent = (with_date(quotes).select("symbol", "date").join(recent, "date", "left_semi")
-                   .select("symbol").distinct().withColumn("has_recent_bar", F.lit(True)))
-    out = symbols.join(info, "symbol", "left").join(with_recent, "symbol", "left")
+    info = described_symbols(profiles).withColumn("has_info", F.lit(True))
+    bars = recency(quotes, as_of).select("symbol", "has_recent_bar")
+    out = valid_symbols(listings).join(info, "symbol", "left").join(bars, "symbol", "left")
     has_info = F.coalesce("has_info", F.lit(False))
     has_recent = F.coalesce("has_recent_bar", F.lit(False))
     return out.select("symbol", has_info.alias("has_info"), has_recent.alias("has_recent_bar"),
@@ -136,11 +157,10 @@ def pending_symbols(universe: DataFrame, sources: DataFrame, store_files: DataFr
             .select("source_name", "symbol", "first_date"))
 
 
-def stale_series(universe: DataFrame, quotes: DataFrame, as_of: dt.date, min_days: int = 30) -> DataFrame:
-    """Valid universe symbols whose provider history ends ``min_days`` or more
-    days before as_of."""
-    last = symbol_availability(quotes).select("symbol", "last_date")
-    return (valid_universe(universe).join(last, "symbol")
+def stale_series(universe: DataFrame, as_of: dt.date, min_days: int = 30) -> DataFrame:
+    """Valid symbols of a universe with ``last_date`` whose provider history
+    ends ``min_days`` or more days before as_of."""
+    return (valid_universe(universe)
             .select("source_name", "symbol", "last_date",
                     F.datediff(F.lit(as_of), F.col("last_date")).alias("days_since"))
             .where(F.col("days_since") >= min_days))

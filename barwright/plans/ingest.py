@@ -66,10 +66,10 @@ def ingest_summary(spark: SparkSession, root: str, settings: RunSettings = DEFAU
 def universe_health(spark: SparkSession, root: str, settings: RunSettings = DEFAULTS) -> DataFrame:
     """Per source: valid, active, stale, rejected at ingest and already stored symbols."""
     t = Tables(spark, root)
-    u = saved(universe(t))
+    u = saved(uni.universe_histories(t.sources(), t.listing_files(), t.listings(), uni.recency(t.quotes(), settings.as_of)))
     valid = uni.valid_universe(u)
-    active = uni.check_active(t.listings(), t.profiles(), t.quotes(), settings.as_of).where("active")
-    stale = uni.stale_series(u, t.quotes(), settings.as_of)
+    active = valid.where("has_recent_bar").join(uni.described_symbols(t.profiles()), "symbol", "left_semi")
+    stale = uni.stale_series(u, settings.as_of)
     pending = pending_with_listing(t, u)
     _, rejects = ing.ingest(t.quotes(), pending, ingest_settings(settings))
 
@@ -78,7 +78,7 @@ def universe_health(spark: SparkSession, root: str, settings: RunSettings = DEFA
 
     counts = [
         per_source(valid, "valid"),
-        per_source(valid.join(active.select("symbol"), "symbol", "left_semi"), "active"),
+        per_source(active, "active"),
         per_source(stale, "stale"),
         per_source(rejects, "rejected"),
         per_source(valid.join(pending.select("source_name", "symbol"), ["source_name", "symbol"], "left_anti"), "stored"),

@@ -41,11 +41,9 @@ def read_price_files(spark: SparkSession, root: str) -> DataFrame:
 
 def price_file_failures(spark: SparkSession, root: str) -> DataFrame:
     """Stored files the typed reader cannot use, with the reason
-    (``no_lines`` or ``no_date_column``), and their count per reason."""
+    (``no_lines`` or ``no_date_column``)."""
     t = Tables(spark, root)
-    failed = sf.unreadable_price_files(t.store_files(), t.store_lines())
-    return failed.groupBy("reason").agg(F.count(F.lit(1)).alias("files"),
-                                        F.array_sort(F.collect_list("file_path")).alias("file_paths"))
+    return sf.unreadable_price_files(t.store_files(), t.store_lines())
 
 
 def read_legacy_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -448,5 +446,5 @@ f AS (
          WHEN NOT (s.header[1] = 'Price' OR list_contains(list_transform(s.header, lambda h: lower(replace(h, '_', ' '))), 'date'))
            THEN 'no_date_column' END AS reason
   FROM store_files s LEFT JOIN n USING (file_path))
-SELECT reason, count(*) AS files, list_sort(list(file_path)) AS file_paths FROM f WHERE reason IS NOT NULL GROUP BY reason
+SELECT file_path, reason FROM f WHERE reason IS NOT NULL
 """

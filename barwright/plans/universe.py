@@ -149,7 +149,8 @@ def pending_symbols(spark: SparkSession, root: str) -> DataFrame:
 def stale_series(spark: SparkSession, root: str, settings: RunSettings = DEFAULTS) -> DataFrame:
     """Valid universe symbols whose history ended 30 or more days before as_of."""
     t = _t(spark, root)
-    return uni.stale_series(universe(t), t.quotes(), settings.as_of)
+    histories = uni.universe_histories(t.sources(), t.listing_files(), t.listings(), uni.symbol_availability(t.quotes()))
+    return uni.stale_series(histories, settings.as_of)
 
 
 def select_history(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:

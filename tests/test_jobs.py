@@ -220,9 +220,9 @@ def test_crypto_stream_retracts_a_file_found_invalid_later(spark, scratch):
 def test_unreadable_price_files_are_counted(spark, sf001):
     from barwright.plans import review
     t = Tables(spark, sf001)
-    counted = review.price_file_failures(spark, sf001).collect()
+    failed = review.price_file_failures(spark, sf001).count()
     read = review.read_price_files(spark, sf001).select("file_path").distinct().count()
-    assert sum(r.files for r in counted) + read == t.store_files().count()
+    assert failed + read == t.store_files().count()
 
 
 def test_jobs_never_write_over_existing_output(spark, sf001, scratch):

@@ -94,3 +94,8 @@ def test_fallback_without_broadcast_gives_the_same_rows(spark, sf001, monkeypatc
     for got, name in ((shuffled, "ingest"), (universe.select_history(spark, sf001), "history")):
         want = spark.read.parquet(os.path.join(scratch, name)).select(*got.columns)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stale_series_scan_the_bars_once(spark, sf001):
+    plan = _plan(universe.stale_series(spark, sf001)).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^\]]*bar_time", plan)) == 1
