@@ -1,15 +1,16 @@
-"""License notices in texts, recognised by how well a template helps to compress them.
+"""License notices in texts, recognised by templates of their usual wordings.
 
-Around every word that hints at a license, a block of text is compressed with
-each template as a raw zstandard dictionary.  The template that saves the most
-bytes wins, and its words are then compared with the block's one by one: names
-and versions must be there, and few other words may differ.
+A template is looked for around the word that names its license.  Names and
+versions must be there, and few other words may differ.  Where templates
+overlap, the one with most words in common counts, and among equals the one
+that saves the most bytes as a raw zstandard dictionary for these words.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache, partial
 
 import pyarrow as pa
@@ -17,111 +18,173 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
-#: Notices by license.
+_LEADS = ("under", "licensed under", "released under", "distributed under", "available under", "under the terms of",
+          "subject to the terms of", "governed by")
+
+
+def _granted(*names: str, leads: tuple[str, ...] = _LEADS) -> tuple[str, ...]:
+    """The usual ways to put a text under a license of these names."""
+    return (*(f"{lead}{article} {name}" for lead in leads for article in ("", " the", " a", " an") for name in names),
+            *(f"{lead} {name}" for lead in ("license", "spdx-license-identifier") for name in names))
+
+
+def _gnu(kind: str, short: str, *versions: str) -> tuple[str, ...]:
+    """Wordings of a GNU license, of any version if none is given."""
+    full = f"GNU {kind}General Public License"
+    published = f"under the terms of the {full} as published by the Free Software Foundation"
+    if not versions:
+        return (*_granted(full, f"GNU {short}", f"{short} License", short), published)
+    names = [name for v in versions for name in (
+        f"{full}, version {v}", f"{full} v{v}", f"{full} {v}", f"version {v} of the {full}", f"GNU {short} version {v}", f"GNU {short} v{v}",
+        f"GNU {short}v{v}", f"{short} version {v}", f"{short} v{v}", f"{short}v{v}", f"{short} {v}", f"{short}-{v}", f"{short}-{v}-only",
+        f"{short}-{v}-or-later")]
+    return (*_granted(*names), *(f"{published}, either version {v} of the License" for v in versions))
+
+
+def _commons(short: str, full: str) -> tuple[str, ...]:
+    full = f"Creative Commons {full} 4.0"
+    return _granted(f"CC {short} 4.0", f"CC-{short} 4.0", f"CC-{short}-4.0", full, f"{full} License", f"{full} International",
+                    f"{full} International License")
+
+
+#: Wordings by license.  Capitals and digits mark the names and versions that must be there.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                    "provided that the following conditions are met",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-2.0": "licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+    "AGPL-3.0": _gnu("Affero ", "AGPL", "3", "3.0"),
+    "Apache-2.0": _granted("Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0 License", "Apache 2.0",
+                           "Apache-2.0 License", "Apache-2.0"),
+    "BSD-3-Clause": (*_granted("BSD 3-Clause License", "3-Clause BSD License", "BSD-3-Clause License", "BSD-3-Clause", "new BSD License"),
+                     "redistribution and use in source and binary forms, with or without modification, are permitted "
+                     "provided that the following conditions are met"),
+    "CC-BY-4.0": _commons("BY", "Attribution"),
+    "CC-BY-NC-4.0": _commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-SA-4.0": _commons("BY-SA", "Attribution-ShareAlike"),
+    "GPL": _gnu("", "GPL"),
+    "GPL-2.0": _gnu("", "GPL", "2", "2.0"),
+    "GPL-3.0": _gnu("", "GPL", "3", "3.0"),
+    "LGPL": _gnu("Lesser ", "LGPL"),
+    "LGPL-2.1": _gnu("Lesser ", "LGPL", "2.1"),
+    "LGPL-3.0": _gnu("Lesser ", "LGPL", "3", "3.0"),
+    "MIT": (*_granted("MIT License"), *_granted("MIT", leads=_LEADS[1:]), "MIT License copyright"),
+    "MIT-text": "permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                 "associated documentation files",
-    "MPL-2.0": "subject to the terms of the Mozilla Public License, version 2.0",
-    "reserved": "All rights reserved",
+    "MPL-2.0": _granted("Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0",
+                        "Mozilla Public License v2.0", "MPL 2.0", "MPL-2.0"),
+    "reserved": "all rights reserved",
 }
-#: Words near which a notice is looked for, and characters of context on either side.
-HINTS, CONTEXT = r"(?i)\b(?:licen[cs]ed?|rights reserved|permission is hereby|redistribution and use)\b", 100
 #: Share of a template's words that may differ, names and versions aside.
 DIFFERENT_WORDS = 0.15
 
-_HINT = re.compile(HINTS)
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
-
-
-def _words(text: str) -> list[tuple[str, int, int]]:
-    return [(m[0].lower(), m.start(), m.end()) for m in _WORD.finditer(text)]
-
-
-class Notices:
-    """Compressors and words of a set of templates."""
-
-    def __init__(self, templates: Mapping[str, str]):
-        self._plain = zstandard.ZstdCompressor(level=3)
-        self._primed = {}
-        self._texts = {name: [w for w, _, _ in _words(text)] for name, text in templates.items()}
-        for name, text in templates.items():
-            words = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self._primed[name] = zstandard.ZstdCompressor(level=3, dict_data=words)
-        common = [w for w in {w for t in self._texts.values() for w in t} if sum(w in t for t in self._texts.values()) > len(self._texts) // 4]
-        self._telling = {name: {w for w in words if w not in common or any(c.isdigit() for c in w)} for name, words in self._texts.items()}
-
-    def ranked(self, block: str) -> list[str]:
-        """Templates by the bytes that they save per byte of their own, best first."""
-        data = block.lower().encode()
-        plain = len(self._plain.compress(data))
-        saved = {name: plain - len(primed.compress(data)) for name, primed in self._primed.items()}
-        return sorted((name for name in saved if saved[name] > 0), key=lambda name: (-saved[name], name))
-
-    def confirm(self, name: str, block: str) -> tuple[int, int, int] | None:
-        """Differing words and the place of the template in the block, if its wording is there."""
-        template, words = self._texts[name], _words(block)
-        cost = [(0, j) for j in range(len(words) + 1)]
-        for i, wanted in enumerate(template, 1):
+#: Words that name no license though they are written with a capital.
+_GENERAL = {"license", "version"}
+
+
+def _words(text: str) -> list[str]:
+    return "\n".join(_WORD.findall(text)).lower().replace("licence", "license").split("\n")
+
+
+class Template:
+    """One wording of a license."""
+
+    def __init__(self, license: str, text: str):
+        self.license, self.text, self.words = license, text, _words(text)
+        named = [w.lower() for w in _WORD.findall(text) if w != w.lower() or any(c.isdigit() for c in w)]
+        # a wording without names is known by its longest word
+        self.telling = [w for w in named if w not in _GENERAL] or [max(self.words, key=len)]
+        self.anchor = next((w for w in self.telling if not w[0].isdigit()), self.telling[0])
+        self.place = self.words.index(self.anchor)
+        self.edits = int(DIFFERENT_WORDS * len(self.words))
+        self.pairs = {pair for pair in zip(self.words, self.words[1:]) if set(pair) <= set(self.telling)}
+
+    def match(self, words: list[str], at: int) -> tuple[int, int, int] | None:
+        """First word, end and differing words of the template around its anchor, which is word ``at``."""
+        first = at - self.place
+        if first >= 0 and words[first:first + len(self.words)] == self.words:
+            return first, first + len(self.words), 0
+        begin = max(0, first - self.edits)
+        near = words[begin:first + len(self.words) + self.edits]
+        if not self.edits or len(set(self.words).difference(near)) > self.edits:
+            return None
+        cost = [(0, j) for j in range(len(near) + 1)]
+        for i, wanted in enumerate(self.words, 1):
             row = [(i, 0)]
-            for j, (word, _, _) in enumerate(words, 1):
+            for j, word in enumerate(near, 1):
                 row.append(min((cost[j - 1][0] + (word != wanted), cost[j - 1][1]), (cost[j][0] + 1, cost[j][1]), (row[-1][0] + 1, row[-1][1])))
             cost = row
-        (edits, first), last = min((c, j) for j, c in enumerate(cost))
-        found = {w for w, _, _ in words[first:last]}
-        if last <= first or edits > DIFFERENT_WORDS * len(template) or not self._telling[name] <= found:
+        (edits, start), end = min((c, j) for j, c in enumerate(cost))
+        found = near[start:end]
+        if edits > self.edits or not set(self.telling) <= set(found) or not self.pairs <= set(zip(found, found[1:])):
             return None
-        return edits, words[first][1], words[last - 1][2]
+        return begin + start, begin + end, edits
+
+    def saved(self, text: str) -> int:
+        """Bytes that the template saves as a dictionary for ``text``."""
+        data = text.lower().encode("utf-8", "replace")
+        words = zstandard.ZstdCompressionDict(self.text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        return len(zstandard.ZstdCompressor().compress(data)) - len(zstandard.ZstdCompressor(dict_data=words).compress(data))
+
+
+class Notices:
+    """Templates by the words that they are found by."""
+
+    def __init__(self, templates: Iterable[tuple[str, str]]):
+        self.templates = defaultdict(list)
+        for license, text in templates:
+            template = Template(license, text)
+            self.templates[template.anchor].append(template)
+        anchors = "|".join(re.escape(a).replace("license", "licen[cs]e") for a in sorted(self.templates))
+        #: What a text with a notice holds; read by a linear-time matcher over whole columns.
+        self.hints = f"(?i)(?:^|[^0-9a-z])(?:{anchors})(?:[^0-9a-z]|$)"
 
     def find(self, text: str) -> list[tuple[str, int, int, int]]:
         """``(license, start, end, differing words)`` of every notice, in the text's order."""
-        found, done = [], 0
-        for hint in _HINT.finditer(text):
-            if hint.start() < done:
-                continue
-            begin = max(done, hint.start() - CONTEXT)
-            block = text[begin:hint.end() + CONTEXT]
-            for name in self.ranked(block)[:3]:
-                if match := self.confirm(name, block):
-                    edits, start, end = match
-                    found.append((name, begin + start, begin + end, edits))
-                    done = begin + end
-                    break
-        return found
+        words = _words(text)
+        matches = [(template, *match) for at, word in enumerate(words) if word in self.templates
+                   for template in self.templates[word] if (match := template.match(words, at))]
+        if not matches:
+            return []
+        places = [m.span() for m in _WORD.finditer(text)]
+        ranked = sorted((edits - len(template.words), edits, -template.saved(text[places[first][0]:places[end - 1][1]]), first, end, template.license)
+                        for template, first, end, edits in matches)
+        found, taken = [], bytearray(len(words))
+        for _, edits, _, first, end, license in ranked:
+            if not any(taken[first:end]):
+                taken[first:end] = b"\1" * (end - first)
+                found.append((first, end, license, edits))
+        return [(license, places[first][0], places[end - 1][1], edits) for first, end, license, edits in sorted(found)]
+
+
+def wordings(templates: Mapping[str, str | Iterable[str]]) -> tuple[tuple[str, str], ...]:
+    """License and text of every template."""
+    return tuple((name, text) for name, texts in sorted(templates.items()) for text in ([texts] if isinstance(texts, str) else texts))
 
 
 @lru_cache(maxsize=2)
 def _notices(templates: tuple[tuple[str, str], ...]) -> Notices:
-    return Notices(dict(templates))
+    return Notices(templates)
 
 
 def _scan(batches: Iterator[pa.RecordBatch], templates: tuple[tuple[str, str], ...]) -> Iterator[pa.RecordBatch]:
     names = ["license", "start", "end", "different_words"]
+    notices = _notices(templates)
     for batch in batches:
-        hinted = pc.fill_null(pc.match_substring_regex(batch.column("text"), HINTS), False)
+        hinted = pc.fill_null(pc.match_substring_regex(batch.column("text"), notices.hints), False)
         batch = batch.filter(hinted)
-        found = [(i, *notice) for i, text in enumerate(batch.column("text")) for notice in _notices(templates).find(text.as_py())]
+        found = [(i, *notice) for i, text in enumerate(batch.column("text")) for notice in notices.find(text.as_py())]
         which, *columns = zip(*found) if found else ((),) * 5
         types = [pa.string(), pa.int32(), pa.int32(), pa.int32()]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(which, pa.int64())),
                                           *(pa.array(c, t) for c, t in zip(columns, types))], ["doc_id", *names])
 
 
-def license_notices(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES) -> DataFrame:
+def license_notices(docs: DataFrame, templates: Mapping[str, str | Iterable[str]] = TEMPLATES) -> DataFrame:
     """``doc_id``, ``license``, ``start``, ``end`` and ``different_words``: one row per notice found.
 
     Positions count characters.  Documents without notices give no rows, nor do
     null and empty texts; repeated rows give repeated notices; other columns
-    are ignored.
+    are ignored.  ``templates`` holds one or more wordings by license; their
+    capitalised words and those with digits must be in a notice.
     """
     return docs.select("doc_id", "text").mapInArrow(
-        partial(_scan, templates=tuple(sorted(templates.items()))),
+        partial(_scan, templates=wordings(templates)),
         "doc_id bigint, license string, start int, end int, different_words int")
