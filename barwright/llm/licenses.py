@@ -19,13 +19,15 @@ import zstandard
 from pyspark.sql import DataFrame
 
 _LEADS = ("under", "licensed under", "released under", "distributed under", "available under", "under the terms of",
-          "subject to the terms of", "governed by")
+          "subject to the terms of", "governed by", "under either of")
+#: What joins a license to the one named before it.
+_JOINS = ("and", "or", "and the", "or the", "and under the", "or under the")
 
 
 def _granted(*names: str, leads: tuple[str, ...] = _LEADS) -> tuple[str, ...]:
     """The usual ways to put a text under a license of these names."""
     return (*(f"{lead}{article} {name}" for lead in leads for article in ("", " the", " a", " an") for name in names),
-            *(f"{lead} {name}" for lead in ("license", "spdx-license-identifier") for name in names))
+            *(f"{lead} {name}" for lead in ("license", "spdx-license-identifier", *_JOINS) for name in names))
 
 
 def _gnu(kind: str, short: str, *versions: str) -> tuple[str, ...]:
@@ -84,7 +86,7 @@ def _words(text: str) -> list[str]:
 
 
 class Template:
-    """One wording of a license."""
+    """One wording of a license; one that begins with "and" or "or" counts only right after another notice."""
 
     def __init__(self, license: str, text: str):
         self.license, self.text, self.words = license, text, _words(text)
@@ -93,7 +95,8 @@ class Template:
         self.telling = [w for w in named if w not in _GENERAL] or [max(self.words, key=len)]
         self.anchor = next((w for w in self.telling if not w[0].isdigit()), self.telling[0])
         self.place = self.words.index(self.anchor)
-        self.edits = int(DIFFERENT_WORDS * len(self.words))
+        self.joined = self.words[0] in ("and", "or")
+        self.edits = 0 if self.joined else int(DIFFERENT_WORDS * len(self.words))
         self.pairs = {pair for pair in zip(self.words, self.words[1:]) if set(pair) <= set(self.telling)}
 
     def match(self, words: list[str], at: int) -> tuple[int, int, int] | None:
@@ -139,8 +142,13 @@ class Notices:
     def find(self, text: str) -> list[tuple[str, int, int, int]]:
         """``(license, start, end, differing words)`` of every notice, in the text's order."""
         words = _words(text)
-        matches = [(template, *match) for at, word in enumerate(words) if word in self.templates
-                   for template in self.templates[word] if (match := template.match(words, at))]
+        near = [(template, *match) for at, word in enumerate(words) if word in self.templates
+                for template in self.templates[word] if (match := template.match(words, at))]
+        matches, ends = [], set()
+        for match in sorted(near, key=lambda m: m[1]):
+            if not match[0].joined or match[1] in ends:
+                matches.append(match)
+                ends.add(match[2])
         if not matches:
             return []
         places = [m.span() for m in _WORD.finditer(text)]
