@@ -30,15 +30,20 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+#: Parts that each begin with capitals; a word of a name, in one case or of such parts, and its number.
+_PARTS = r"(?:[a-z]{3,})?(?:[A-Z]{1,3}[a-z]{3,})+"
+_NAMED = rf"(?>(?:{_PARTS}|[A-Z]?[a-z]+|[A-Z]+)(?![A-Za-z])[0-9]{{0,4}}|[0-9]{{1,4}}(?![A-Za-z0-9]))"
 _KNOWN = re.compile(
     r"[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"    # digests
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"                                               # UUIDs
-    r"|[0-9+/_=-]+|[A-Za-z+/_=-]+"                                                                          # numbers, names
-    r"|(?:[A-Za-z]+[0-9]{0,4}[/_=-]+)+[A-Za-z]*[0-9]{0,4}")                                                 # numbered names, paths
+    r"|[0-9+/_=-]+|(?i:abcdefghijklmnopqrstuvwxyz)+"                                                        # numbers, alphabets
+    rf"|{_PARTS}|[+/_=-]*{_NAMED}(?:[+/_=-]+{_NAMED})++[+/_=-]*")                                           # names, paths
+#: Strings of letters only are random if they hold at least so many different ones; sequences and numerals hold few.
+DIFFERENT_LETTERS = 8
 
 #: What a text must hold for a kind to occur in it; read by a linear-time matcher over whole columns.
 _HINTS = {"assign": r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=]""", "access": "AKIA[A-Z0-9]",
-          "hex": "[0-9a-f]{32}", "random": "[0-9][A-Za-z0-9+/_=-]{9}|[A-Za-z0-9+/_=-]{9}[0-9]"}
+          "hex": "[0-9a-f]{32}", "random": "[A-Za-z0-9+/_=-]{20}"}
 
 #: Splits text into pieces before tokens are formed.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -65,6 +70,8 @@ def find_secrets(text: str, ranks: str, kinds: tuple[str, ...] = KINDS) -> list[
         for m in _STRING.finditer(text):
             if _KNOWN.fullmatch(m[0]) or any(m.start() < end and start < m.end() for start, end in named):
                 continue
+            if len(set(m[0].lower())) < DIFFERENT_LETTERS and not any(c.isdigit() for c in m[0]):
+                continue
             if len(m[0]) <= CHARS_PER_TOKEN * len(_encoding(ranks).encode_ordinary(m[0])):
                 found.append((m.start(), 3, m.end(), m.start()))
     return [(start, KINDS[kind], end, value) for start, kind, end, value in sorted(found)]
