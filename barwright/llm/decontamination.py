@@ -1,11 +1,12 @@
 """Documents that hold passages of a benchmark, in spite of small edits.
 
-Benchmark items are cut into overlapping passages.  By the q-gram lemma, a
+Every stretch of a benchmark item that has the length of a passage is looked
+for, whatever character it starts at.  By the q-gram lemma, a
 place in a document that differs from a passage of ``m`` characters by at most
 ``e`` edits shares at least ``m + 1 - q * (e + 1)`` q-grams with it, all on
 diagonals that differ by ``e`` at most.  Shared q-grams are therefore counted
 in overlapping bands of diagonals, and only places that reach the bound are
-verified by a banded alignment.
+verified by a banded alignment, unless all their q-grams follow one another.
 """
 
 from __future__ import annotations
@@ -18,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Characters per q-gram, per passage and between the starts of passages; edits allowed in a passage.
-GRAM, PASSAGE, STEP, EDITS = 12, 96, 48, 6
+#: Characters per q-gram and per passage; edits allowed in a passage.
+GRAM, PASSAGE, EDITS = 12, 96, 6
 #: Characters of a benchmark that are searched for at once; larger ones take several passes.
 BLOCK_CHARS = 4_000_000
 #: Characters of documents handled at once.
 RUN_CHARS = 1 << 20
+#: Passages aligned at once.
+ALIGNED = 1 << 14
 
 _FILTER_BITS = 22
 
@@ -58,26 +61,29 @@ def _grams(codes: np.ndarray) -> np.ndarray:
     return twelve ^ (twelve >> np.uint64(32))
 
 
+def _spread(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``count`` successive numbers from each ``begin`` on."""
+    total = np.cumsum(count)
+    return np.arange(total[-1] if len(total) else 0) + np.repeat(begin - total + count, count)
+
+
 class Passages:
-    """The passages of benchmark items and an index of their q-grams."""
+    """Benchmark items, one after the other, and an index of their q-grams."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items, self.texts = [], []
-        for item, text in items:
-            codes = _codes([text.strip()])[:-1]
-            last = max(0, len(codes) - PASSAGE)
-            for start in sorted({*range(0, last, STEP), last}):
-                if len(codes) >= GRAM:
-                    self.items.append(item)
-                    self.texts.append(codes[start:start + PASSAGE])
-        self.lengths = np.array([len(t) for t in self.texts], dtype=np.int64)
+        texts = [(item, codes) for item, text in items if len(codes := _codes([text.strip()])[:-1]) >= GRAM]
+        self.items = np.array([item for item, _ in texts], dtype=np.int64)
+        self.codes = np.concatenate([np.zeros(0, np.uint32), *(t for _, t in texts)]).astype(np.int64)
+        sizes = np.array([len(t) for _, t in texts], dtype=np.int64)
+        self.first = np.cumsum(sizes) - sizes
+        self.lengths = np.minimum(sizes, PASSAGE)
+        self.last = self.first + sizes - self.lengths       # where an item's last passage starts
         # a passage too short for the full budget gets the share that leaves the bound above zero
         self.edits = np.clip((self.lengths + 1) // GRAM - 2, 0, self.lengths * EDITS // PASSAGE)
         self.bounds = self.lengths + 1 - GRAM * (self.edits + 1)
-        grams = [_grams(t) for t in self.texts]
-        hashes = np.concatenate([np.zeros(0, np.uint64), *grams])
-        owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-        place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(g)) for g in grams)])
+        hashes = np.concatenate([np.zeros(0, np.uint64), *(_grams(t) for _, t in texts)])
+        owner = np.repeat(np.arange(len(texts)), sizes - GRAM + 1)
+        place = _spread(self.first, sizes - GRAM + 1)
         order = np.argsort(hashes, kind="stable")
         self.owner, self.place = owner[order], place[order]
         self.grams, self.begin = np.unique(hashes[order], return_index=True)
@@ -90,47 +96,72 @@ class Passages:
         return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _FILTER_BITS)
 
     def hits(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Passage, diagonal and place in ``codes`` of every shared q-gram."""
+        """Item, place in the items and place in ``codes`` of every shared q-gram."""
         grams = _grams(codes)
         at = np.flatnonzero(self.filter[self._slot(grams)])
         found = np.searchsorted(self.grams, grams[at])
         found[found == len(self.grams)] = 0
         same = self.grams[found] == grams[at]
         at, found = at[same], found[same]
-        count = self.count[found]
-        total = np.cumsum(count)
-        entry = np.arange(total[-1] if len(total) else 0) + np.repeat(self.begin[found] - total + count, count)
-        where = np.repeat(at, count)
-        return self.owner[entry], where - self.place[entry], where
-
-    def regions(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Passage and first diagonal of every band that reaches the passage's bound."""
-        owner, diagonal, where = self.hits(codes)
-        width = EDITS + 1
-        low = (diagonal + PASSAGE) // width
-        owner, where = np.tile(owner, 2), np.tile(where, 2)
-        band = np.concatenate((low, low - 1))       # a band is two widths wide, so any e + 1 neighbours share one
-        key = owner.astype(np.int64) * (len(codes) + 2 * PASSAGE) + band
-        bands, count = np.unique(key, return_counts=True)
-        owner, band = np.divmod(bands, len(codes) + 2 * PASSAGE)
-        enough = count >= self.bounds[owner]
-        return owner[enough], band[enough] * width - PASSAGE
-
-    def align(self, codes: np.ndarray, owner: np.ndarray, diagonal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Least edits between each passage and the text near its diagonals, and where that text ends."""
+        entry = _spread(self.begin[found], self.count[found])
+        return self.owner[entry], self.place[entry], np.repeat(at, self.count[found])
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Item, passage's start in the items, start and end in ``codes`` and edits of every passage found."""
+        owner, place, where = self.hits(codes)
+        if not len(owner):
+            return (owner,) * 5
+        width, stride = EDITS + 1, len(self.codes) + PASSAGE
+        diagonal = where - place + stride
+
+        # verbatim: the q-grams of a whole passage follow one another on a diagonal
+        key = diagonal * stride + place
+        order = np.argsort(key)
+        begin = np.flatnonzero(np.diff(key[order], prepend=-2) != 1)
+        count = np.diff(np.append(begin, len(order))) - (self.lengths[owner[order[begin]]] - GRAM)
+        begin, count = order[begin[count > 0]], count[count > 0]
+        exact, start = np.repeat(owner[begin], count), _spread(place[begin], count)
+        at = _spread(where[begin], count)
+        low = np.repeat(diagonal[begin] // width, count)
+        known = np.concatenate((low, low - 1)) * stride + np.tile(start, 2)
+
+        # a band is two widths wide, so any e + 1 neighbours share one
+        low = diagonal // width
+        key = np.concatenate((low, low - 1)) * stride + np.tile(place, 2)
+        order = np.argsort(key)
+        key, item = key[order], np.tile(owner, 2)[order]
+        ahead = np.arange(len(key)) + self.bounds[item] - 1
+        inside = ahead < len(key)
+        ahead[~inside] = 0
+        enough = np.flatnonzero(inside & (item[ahead] == item) & (key[ahead] - key <= self.lengths[item] - GRAM))
+        item, band = item[enough], key[enough] // stride
+        least = np.maximum(key[ahead[enough]] + GRAM - self.lengths[item], band * stride + self.first[item])
+        most = np.minimum(key[enough], band * stride + self.last[item])
+        least = np.maximum(least, np.concatenate(([0], np.maximum.accumulate(most)[:-1] + 1))[:len(most)])
+        count = np.maximum(most - least + 1, 0)
+        item, near = np.repeat(item, count), _spread(least, count)
+        fresh = ~np.isin(near, known)
+        item, (band, place) = item[fresh], np.divmod(near[fresh], stride)
+        parts = [(exact, start, at, at + self.lengths[exact], np.zeros(len(exact), np.int64))]
+        for i in range(0, len(item), ALIGNED):
+            one, begin = item[i:i + ALIGNED], place[i:i + ALIGNED]
+            edits, end = self.align(codes, one, begin, band[i:i + ALIGNED] * width - stride + begin)
+            good = edits <= self.edits[one]
+            parts.append((one[good], begin[good], end[good] - self.lengths[one[good]], end[good], edits[good]))
+        return tuple(np.concatenate(column) for column in zip(*parts))
+
+    def align(self, codes: np.ndarray, owner: np.ndarray, start: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Least edits between each passage and the text from about ``first`` on, and where that text ends."""
         span = 2 * (EDITS + 1) + 2 * EDITS
         across = np.arange(span)
         cost = np.zeros((len(owner), span), dtype=np.int64)
-        texts = np.full((len(owner), PASSAGE), -1, dtype=np.int64)
-        for row, passage in enumerate(owner):
-            texts[row, :self.lengths[passage]] = self.texts[passage]
         best, end = np.zeros(len(owner), dtype=np.int64), np.zeros(len(owner), dtype=np.int64)
-        first = diagonal - EDITS
+        first = first - EDITS
         for i in range(PASSAGE):
             at = first[:, None] + i + across
             inside = (at >= 0) & (at < len(codes))
             letters = np.where(inside, codes[np.clip(at, 0, len(codes) - 1)], 0)
-            step = cost + (letters != texts[:, i:i + 1])
+            step = cost + (letters != self.codes[np.minimum(start + i, len(self.codes) - 1)][:, None])
             step[:, :-1] = np.minimum(step[:, :-1], cost[:, 1:] + 1)
             cost = np.minimum.accumulate(step - across, axis=1) + across
             done = self.lengths[owner] == i + 1
@@ -143,30 +174,37 @@ class Passages:
 def _search(batches: Iterator[pa.RecordBatch], passages) -> Iterator[pa.RecordBatch]:
     index: Passages = passages.value
     for batch in batches:
-        found: list[tuple[int, int, int, int, int]] = []
+        found: list[tuple[int, int, int, int, int, int]] = []
         rows, size = [], 0
         for i, text in enumerate([*batch.column("text"), None]):
             if text is None or size > RUN_CHARS:
                 if rows:
-                    codes = _codes([t for _, t in rows])
-                    owner, diagonal = index.regions(codes)
-                    edits, end = index.align(codes, owner, diagonal)
                     ends = np.cumsum([len(t) + 1 for _, t in rows])
-                    for k in np.flatnonzero(edits <= index.edits[owner]):
-                        row = int(np.searchsorted(ends, end[k] - 1, side="right"))
-                        start = int(ends[row - 1]) if row else 0
-                        stop = int(end[k]) - start
-                        found.append((rows[row][0], index.items[owner[k]], max(0, stop - int(index.lengths[owner[k]])), stop, int(edits[k])))
+                    owner, passage, start, stop, edits = index.find(_codes([t for _, t in rows]))
+                    row = np.searchsorted(ends, stop - 1, side="right")
+                    item = index.items[owner]
+                    order = np.lexsort((passage, item, row))
+                    row, item, passage, start, stop, edits = (x[order] for x in (row, item, passage, start, stop, edits))
+                    group = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(item, prepend=0) != 0))
+                    if len(group):
+                        offset = np.concatenate(([0], ends))[row]
+                        new = np.diff(passage, prepend=-1) != 0
+                        new[group] = True
+                        found += zip([rows[k][0] for k in row[group]], item[group].tolist(),
+                                     np.minimum.reduceat(np.maximum(start - offset, 0), group).tolist(),
+                                     np.maximum.reduceat(stop - offset, group).tolist(),
+                                     np.add.reduceat(new.astype(np.int64), group).tolist(), np.minimum.reduceat(edits, group).tolist())
                 rows, size = [], 0
             if text is not None:
                 value = text.as_py() or ""
                 rows.append((i, value))
                 size += len(value)
-        which, item, start, stop, edits = zip(*found) if found else ((),) * 5
+        which, item, start, stop, count, edits = zip(*found) if found else ((),) * 6
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(pa.array(which, pa.int64())), batch.column("text_key").take(pa.array(which, pa.int64())),
-             pa.array(item, pa.int64()), pa.array(start, pa.int32()), pa.array(stop, pa.int32()), pa.array(edits, pa.int32())],
-            ["doc_id", "text_key", "item_id", "start", "stop", "edits"])
+             pa.array(item, pa.int64()), pa.array(start, pa.int32()), pa.array(stop, pa.int32()), pa.array(count, pa.int64()),
+             pa.array(edits, pa.int32())],
+            ["doc_id", "text_key", "item_id", "start", "stop", "passages", "edits"])
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -190,7 +228,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
         passages = spark.sparkContext.broadcast(Passages([(r.item_id, r.text) for r in part]))
         found.append(texts.mapInArrow(partial(_search, passages=passages),
-                                      "doc_id bigint, text_key bigint, item_id bigint, start int, stop int, edits int"))
+                                      "doc_id bigint, text_key bigint, item_id bigint, start int, stop int, passages bigint, edits int"))
     return reduce(DataFrame.unionByName, found).distinct().groupBy("doc_id", "text_key", "item_id").agg(
         F.min("start").alias("start"), F.max("stop").alias("stop"),
-        F.count("*").alias("passages"), F.min("edits").alias("edits"))
+        F.sum("passages").alias("passages"), F.min("edits").alias("edits"))
