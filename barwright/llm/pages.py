@@ -1,9 +1,9 @@
-"""Main text of web pages by the distribution of text over their lines.
+"""Main text of web pages.
 
-Markup is stripped so that every block becomes a line and everything that is
-not article text leaves blank lines.  Text lengths are summed over a sliding
-window of lines; the text stands between the points where these sums surge and
-where they dive back to nothing.
+Markup is stripped so that every block becomes a line; parts whose elements or
+names mark them as something beside the text are left out.  If a page has an
+article element, its text is the main text.  Otherwise every line is, save
+those of links that are mere labels, such as a menu's.
 """
 
 from __future__ import annotations
@@ -12,15 +12,9 @@ import html
 import re
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Lines in a window; a removed part leaves as many blank lines, so that no window spans it.
-WINDOW = 3
-#: Outside an article element, a stretch counts as text if its highest window reaches this share of the page's highest.
-PEAK_SHARE = 0.2
-
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>|<[!?][^>]*>", re.S)
 _RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "object"}
@@ -28,6 +22,9 @@ _LEFT_OUT = {"head", "nav", "header", "footer", "aside", "form", "button", "sele
 _BLOCKS = {"address", "article", "blockquote", "body", "br", "caption", "dd", "details", "div", "dl", "dt", "fieldset",
            "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "li", "main", "ol", "p", "pre",
            "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
+#: Blocks of running text, which may consist of links.
+_PROSE = {"blockquote", "dd", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6", "p", "pre"}
+_SENTENCE_END = re.compile(r"""[.!?\u2026\u3002\uff01\uff1f]["'\u201d\u2019\u00bb)]*\Z""")
 _WHOLE = {"html", "body", "main", "article"}
 _VOID = {"area", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -43,19 +40,19 @@ def _is_aside(attributes: str) -> bool:
 
 
 def text_lines(page: str) -> list[tuple[str, bool]]:
-    """A page's lines, each with whether it stands in an article element; parts left out give blank lines."""
+    """A page's lines, each with whether it stands in an article element."""
     lines: list[tuple[str, bool]] = []
     parts: list[str] = []
     articles, at, links, linked = 0, 0, 0, 0
-    skipped, depth = "", 0
+    skipped, depth, block = "", 0, ""
 
-    def end_line(blank: int = 0) -> None:
+    def end_line() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            mostly_links = not articles and linked * 2 > len(text)
-            lines.append(("" if mostly_links else text, articles > 0))
-        lines.extend([("", articles > 0)] * blank)
+            labels = not articles and linked * 2 > len(text) and block not in _PROSE and not _SENTENCE_END.search(text)
+            if not labels:
+                lines.append((text, articles > 0))
         parts.clear()
         linked = 0
 
@@ -85,16 +82,18 @@ def text_lines(page: str) -> list[tuple[str, bool]]:
             at = end.end() if end else len(page)
             continue
         elif tag in _LEFT_OUT or tag not in _WHOLE | _VOID and _is_aside(found["rest"]):
-            end_line(WINDOW)
+            end_line()
             skipped, depth = tag, 1
             continue
         elif tag in ("article", "main"):
-            end_line(WINDOW)
+            end_line()
             articles += 1
         else:
             links += tag == "a"
         if tag in _BLOCKS:
             end_line()
+            if tag not in _VOID:
+                block = "" if closes else tag
     if not skipped:
         parts.append(page[at:])
     end_line()
@@ -104,19 +103,8 @@ def text_lines(page: str) -> list[tuple[str, bool]]:
 def main_text(page: str | None) -> str:
     """The page's article text, its blocks joined by single spaces; empty if there is none."""
     lines = text_lines(page or "")
-    if any(inside and text for text, inside in lines):
-        lines = [(text if inside else "", inside) for text, inside in lines]
-    lengths = np.array([len(text) for text, _ in lines], dtype=np.int64)
-    if not lengths.sum():
-        return ""
-    sums = np.convolve(lengths, np.ones(WINDOW, dtype=np.int64))      # window that ends at each line, and the tail
-    busy = np.concatenate(([0], (sums > 0).astype(np.int8), [0]))
-    surges, dives = np.flatnonzero(np.diff(busy) == 1), np.flatnonzero(np.diff(busy) == -1)
-    kept = []
-    for surge, dive in zip(surges, dives):
-        if lines[surge][1] or sums[surge:dive].max() >= PEAK_SHARE * sums.max():
-            kept += [text for text, _ in lines[surge:dive] if text]
-    return " ".join(kept)
+    in_article = any(inside for _, inside in lines)
+    return " ".join(text for text, inside in lines if inside or not in_article)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
