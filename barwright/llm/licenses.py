@@ -116,7 +116,8 @@ class Template:
             cost = row
         (edits, start), end = min((c, j) for j, c in enumerate(cost))
         found = near[start:end]
-        if edits > self.edits or not set(self.telling) <= set(found) or not self.pairs <= set(zip(found, found[1:])):
+        # the first word tells a notice from a mere mention
+        if edits > self.edits or found[:1] != self.words[:1] or not set(self.telling) <= set(found) or not self.pairs <= set(zip(found, found[1:])):
             return None
         return begin + start, begin + end, edits
 
