@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.llm import bpe, decontamination, jaccard, licenses, pages, quality, secrets, sharding, toxicity, vectors
+from barwright.llm import (bpe, clusters, codes, copies, decontamination, jaccard, licenses, pages, quality, secrets, sharding,
+                           toxicity, vectors)
 from barwright.llm.common import read_table
 
 #: Shards of a placement.
@@ -84,3 +85,18 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.scored(docs, model).select(
         "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """A short code for every embedding vector, and how far the codes are from the vectors."""
+    return codes.vector_codes(read_table(spark, root, "embeddings")).drop("label")
+
+
+def equal_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents with exactly the same text, and the row of each that stays."""
+    return copies.equal_texts(read_table(spark, root, "documents"))
+
+
+def centroid_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding vector, and its distance from the cluster's centroid."""
+    return clusters.centroid_clusters(read_table(spark, root, "embeddings"))
