@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.numbers import nan_to_null
+
 # Relative rank error of percentile_approx is 1 / ACCURACY.
 ACCURACY = 10_000
 # log2 of HLL buckets; 2^14 buckets give ~0.8% relative standard error.
@@ -26,19 +28,10 @@ def sketch_estimate(sketch: Column) -> Column:
 
 
 def close_quantiles(deduped: DataFrame) -> DataFrame:
-    """n and approximate quartiles of close per symbol (non-null closes).
-
-    NaN is a value here and sorts above every number, as in Spark's ordering;
-    the quantile sketch skips NaN, so it is ranked as +infinity and mapped back.
-    """
-    inf = F.lit(float("inf"))
-    ranked = F.when(F.isnan("close"), inf).otherwise(F.col("close"))
-    q = F.percentile_approx(ranked, [0.25, 0.5, 0.75], ACCURACY)
-    return (deduped.where(F.col("close").isNotNull())
-            .groupBy("symbol")
-            .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-            .select("symbol", "n", *[F.when(F.col("_q")[i] == inf, F.lit(float("nan"))).otherwise(F.col("_q")[i]).alias(n)
-                                     for i, n in enumerate(("q25", "q50", "q75"))]))
+    """n and approximate quartiles of the closes per symbol; null and NaN closes don't count."""
+    q = F.percentile_approx("close", [0.25, 0.5, 0.75], ACCURACY)
+    return (deduped.where(nan_to_null(F.col("close")).isNotNull()).groupBy("symbol").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+            .select("symbol", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(("q25", "q50", "q75"))]))
 
 
 def volume_by_year(deduped: DataFrame) -> DataFrame:

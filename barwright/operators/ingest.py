@@ -34,12 +34,11 @@ class IngestSettings:
     fill_limit: int = 3
 
 
-def clean_pending_series(quotes: DataFrame, symbols: DataFrame | None, settings: IngestSettings):
-    """Gate and clean the series of ``symbols`` (every symbol when None).
+def judged_days(quotes: DataFrame, symbols: DataFrame | None, settings: IngestSettings) -> DataFrame:
+    """Gap-filled daily rows of the series of ``symbols`` (every symbol when None).
 
-    Returns ``(gate, bars)``: the per-symbol gate verdict (with ``reason``
-    extended by ``null_volume``) and the cleaned bars of accepted symbols with
-    their series figures.
+    Each carries its series' figures, ``raw_rows`` and ``reason`` (why the
+    series is refused, or null), and ``kept``: whether it holds any value.
     """
     if symbols is None:
         groups = daily_groups(quotes)
@@ -72,18 +71,24 @@ def clean_pending_series(quotes: DataFrame, symbols: DataFrame | None, settings:
         "_null_volume": F.max((F.col("_kept") & F.col("volume").isNull()).cast("int")).over(w),
     })
     reason = F.coalesce(F.col("_gate"), F.when(F.col("_null_volume") == 1, F.lit("null_volume")))
-    # one verdict per symbol; the rows are already partitioned by symbol
-    verdict = days.groupBy("symbol").agg(F.first(F.col("raw_rows").cast("bigint")).alias("raw_rows"),
-                                         F.first(reason).alias("reason"))
-    bars = days.where(F.col("_kept") & reason.isNull()).select(
-        "symbol", "date", *VALUE_FIELDS, "data_start_date", "data_end_date", "record_count")
-    return verdict, bars
+    return days.select("symbol", "date", *VALUE_FIELDS, "data_start_date", "data_end_date", "record_count",
+                       F.col("raw_rows").cast("bigint").alias("raw_rows"), reason.alias("reason"), F.col("_kept").alias("kept"))
+
+
+def clean_pending_series(quotes: DataFrame, symbols: DataFrame | None, settings: IngestSettings):
+    """``(verdict, bars)``: raw rows and the reason of refusal, if any, per symbol,
+    and the cleaned bars of accepted symbols with their series' figures."""
+    days = judged_days(quotes, symbols, settings)
+    # the rows are already partitioned by symbol
+    verdict = days.groupBy("symbol").agg(F.first("raw_rows").alias("raw_rows"), F.first("reason").alias("reason"))
+    return verdict, days.where("kept AND reason IS NULL").drop("raw_rows", "reason", "kept")
 
 
-def canonical_bars(bars: DataFrame, pending: DataFrame, settings: IngestSettings) -> DataFrame:
+def canonical_bars(bars: DataFrame, pending: DataFrame, settings: IngestSettings, *more: str) -> DataFrame:
     """Fan cleaned bars out to each pending (source, symbol) as canonical rows.
 
-    ``pending`` holds ``source_name, symbol, listing_path``.
+    ``pending`` holds ``source_name, symbol, listing_path``; ``more`` names
+    further columns of ``bars`` to keep.
     """
     span = F.datediff("data_end_date", "data_start_date")
     rows = bars.join(pending.select("source_name", "symbol", "listing_path"), "symbol")
@@ -95,7 +100,7 @@ def canonical_bars(bars: DataFrame, pending: DataFrame, settings: IngestSettings
         "data_start_date", "data_end_date", F.col("record_count").cast("bigint").alias("record_count"),
         coverage_expr(F.col("record_count"), span).alias("data_quality_score"),
         F.lit(settings.provider_version).alias("provider_version"),
-        F.lit(None).cast("string").alias("exchange"), F.lit(None).cast("string").alias("trading_pair"),
+        F.lit(None).cast("string").alias("exchange"), F.lit(None).cast("string").alias("trading_pair"), *more,
     )
 
 
@@ -115,6 +120,18 @@ def ingest(quotes: DataFrame, pending: DataFrame, settings: IngestSettings):
     return bars, rejects
 
 
+def ingest_once(quotes: DataFrame, pending: DataFrame, settings: IngestSettings):
+    """As ``ingest``, for jobs that write both results: the raw bars are read,
+    cleaned and judged once, into one stored table that both are taken from.
+    A refused series is a single row in it, its newest day with the reason."""
+    pending = saved(pending)
+    days = judged_days(quotes, pending, settings).withColumn("_newest", F.max("date").over(Window.partitionBy("symbol")))
+    rows = days.where(F.when(F.col("reason").isNull(), F.col("kept")).otherwise(F.col("date") == F.col("_newest")))
+    rows = saved(canonical_bars(rows, pending, settings, "reason", "raw_rows"))
+    return (rows.where("reason IS NULL").drop("reason", "raw_rows"),
+            rows.where("reason IS NOT NULL").select(F.col("data_source").alias("source_name"), "symbol", "reason", "raw_rows"))
+
+
 def ingest_summary(universe: DataFrame, pending: DataFrame, succeeded: DataFrame,
                    eligible: DataFrame) -> DataFrame:
     """Per source and overall: valid universe size, already stored, processed,

@@ -4,19 +4,21 @@ what several sources hold, and one reference row per symbol."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import nan_to_null
 from ..functions.symbols import clean_symbol, is_well_formed
 from ..functions.text import strip_ws
-from .bars import VALUE_FIELDS, clean_bars, coverage_expr, with_date
+from .bars import OHLCV_FIELDS, VALUE_FIELDS, clean_bars, coverage_expr, dedupe_bars, with_date
 from .listings import ranked_rows, read_symbol_lists
 from .symbols import cleaned_nonempty
 from .universe import symbol_availability
 
 SERIES = ["data_source", "symbol"]
+PRICES = ("open", "high", "low", "close")
 
 
 def fresh_bars(stored: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -47,6 +49,41 @@ def refresh_store(stored: DataFrame, fresh: DataFrame, download_date: dt.date) -
         coverage_expr(F.col("record_count"), F.col("_span")).alias("data_quality_score"))
 
 
+def repair_store(stored: DataFrame, quotes: DataFrame, download_date: dt.date) -> DataFrame:
+    """The whole store reconciled with the provider's bars, with ``status`` per row.
+
+    Between the first and last stored date of a series, days that the store
+    lost are ``added`` (if the provider has their volume), and provider values
+    take the place of stored ones (``corrected`` where that changes one by more
+    than a millionth or fills a null).  Stored prices that the provider lacks
+    are moved to its price basis: the median ratio of the closes both have.
+    NaN counts as null.  Repairing a repaired store changes nothing.
+
+    Both tables meet in one shuffle by series, which the calendar bounds.
+    """
+    def numbers(side: str) -> list[Column]:
+        return [(F.col(c) if c == "volume" else nan_to_null(F.col(c))).alias(f"{side}_{c}") for c in VALUE_FIELDS]
+
+    extent = stored.groupBy(*SERIES).agg(F.min("date").alias("_from"), F.max("date").alias("_to"))
+    bars = dedupe_bars(quotes).select("symbol", "date", *numbers("new")).dropna(how="all", subset=[f"new_{c}" for c in OHLCV_FIELDS])
+    bars = bars.join(extent, "symbol").where(F.col("date").between(F.col("_from"), F.col("_to"))).drop("_from", "_to")
+    both = stored.select(*SERIES, "date", *numbers("old"), F.col("download_date").alias("old_download_date")) \
+        .unionByName(bars, allowMissingColumns=True).repartition(*SERIES)
+    sides = [c for c in both.columns if c not in (*SERIES, "date")]
+    days = both.groupBy(*SERIES, "date").agg(*[F.max(c).alias(c) for c in sides])
+
+    ratio = F.when((F.col("new_close") > 0) & (F.col("old_close") > 0), F.col("new_close") / F.col("old_close"))
+    middle = F.coalesce(F.median(ratio).over(Window.partitionBy(*SERIES)), F.lit(1.0))
+    days = days.withColumn("_basis", middle).withColumn("_basis", F.when(F.abs(F.col("_basis") - 1) <= 0.001, 1.0).otherwise(F.col("_basis")))
+    was_stored = F.col("old_download_date").isNotNull()
+    values = {c: F.coalesce(f"new_{c}", F.col(f"old_{c}") * F.col("_basis") if c in PRICES else F.col(f"old_{c}")) for c in VALUE_FIELDS}
+    changes = [F.coalesce(F.abs(v - F.col(f"old_{c}")) > 1e-6, F.col(f"old_{c}").isNull() & v.isNotNull()) for c, v in values.items()]
+    status = F.when(~was_stored, "added").when(reduce(Column.__or__, changes), "corrected").otherwise("kept")
+    return days.where(was_stored | F.col("new_volume").isNotNull()).withColumn("status", status).select(
+        *SERIES, "date", *[v.alias(c) for c, v in values.items()],
+        F.when(F.col("status") == "kept", F.col("old_download_date")).otherwise(F.lit(download_date)).alias("download_date"), "status")
+
+
 def source_overlap(sources: DataFrame, listing_files: DataFrame, listings: DataFrame, stored: DataFrame,
                    tolerance: float = 1e-6) -> DataFrame:
     """Per pair of sources, the symbols that both list and whether the

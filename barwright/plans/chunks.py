@@ -107,7 +107,7 @@ def run_chunked_ingest(t: Tables, state: str, settings: RunSettings = DEFAULTS,
             return False
         pairs = plan.where(F.col("chunk") == chunk).select("source_name", "symbol", "listing_path")
         raw = spark.read.parquet(f"{state}/staged").where(F.col("chunk") == chunk).drop("chunk")
-        bars, rejects = ing.ingest(raw, pairs, cfg)
+        bars, rejects = ing.ingest_once(raw, pairs, cfg)
         bars.withColumn("chunk", F.lit(chunk)).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("chunk").parquet(f"{state}/bars")
         reasons = rejects.select("source_name", "symbol", "reason")

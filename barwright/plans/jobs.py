@@ -2,8 +2,8 @@
 
 Every job reads the input tables under ``root`` and writes under ``out``
 (never into its input).  One-shot jobs create their outputs and refuse to
-write over existing ones (give a new ``out``); the ingest job appends, and the
-unified table's ``append`` replaces the series it is given.  Outputs are
+write over existing ones (give a new ``out``); the ingest job appends; the
+unified output and the repaired bar store can be replaced as a whole.  Outputs are
 Parquet unless a text export is the point; reports are returned as
 DataFrames and also written.
 """
@@ -27,6 +27,7 @@ from ..operators.review import flatten_review
 from ..session import checkpoint_root, saved, scratch_folder
 from ..sources.sinks import write_csv_files
 from ..sources.tables import Tables
+from ..sources.versions import current_version, new_version, publish
 from .ingest import ingest_settings
 from .settings import DEFAULTS, RunSettings
 from .stocks import enrich_settings
@@ -78,7 +79,7 @@ def run_ingest_job(spark: SparkSession, root: str, out: str, settings: RunSettin
     checkpoint_root(spark)
     t = Tables(spark, root)
     run_id = run_id or uuid.uuid4().hex  # an identifier only: jobs never read the clock
-    universe = uni.build_universe(t.sources(), t.listing_files(), t.listings(), t.quotes())
+    universe = saved(uni.build_universe(t.sources(), t.listing_files(), t.listings(), t.quotes()))
     pending = uni.pending_symbols(universe, t.sources(), t.store_files())
     bars_path = f"{out}/bars"
     if _path_exists(spark, bars_path):
@@ -86,7 +87,7 @@ def run_ingest_job(spark: SparkSession, root: str, out: str, settings: RunSettin
         pending = pending.join(done, ["source_name", "symbol"], "left_anti")
     paths = t.sources().select("source_name", F.col("file_path").alias("listing_path"))
     pending = saved(pending.join(F.broadcast(paths), "source_name"))
-    bars, rejects = ing.ingest(t.quotes(), pending, ingest_settings(settings))
+    bars, rejects = ing.ingest_once(t.quotes(), pending, ingest_settings(settings))
     (bars.repartition("data_source", "symbol").sortWithinPartitions("data_source", "symbol", F.col("date").desc())
      .write.mode("append").partitionBy("data_source").parquet(bars_path))
     rejects.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{out}/rejects")
@@ -188,23 +189,36 @@ def run_unify_job(spark: SparkSession, root: str, out: str, settings: RunSetting
                   asset_type: str | None = None, mode: str = "create") -> DataFrame:
     """Unify stored price files of any layout and the crypto dumps.
 
-    Writes the unified table to ``out/table``, one CSV per accepted file, newest
-    first, to ``out/csv``, and rejected files with their reason to
-    ``out/rejects``.  Returns files succeeded and failed per asset type.
-    ``asset_type`` forces the type of stored files; with ``mode="append"`` an
-    existing output keeps the series and files that this run doesn't bring.
+    Writes one version of the output (see ``sources.versions``): the unified
+    table to ``table``, one CSV per accepted file, newest first, to ``csv``,
+    and rejected files with their reason to ``rejects``.  Returns files
+    succeeded and failed per asset type.  ``asset_type`` forces the type of
+    stored files.
+
+    ``mode`` tells what becomes of an existing output: with ``create`` the run
+    fails; with ``replace`` readers see the old one until the new one is
+    complete; with ``append`` the series and files that this run brings are
+    replaced within it and all others stay.
     """
+    if mode not in ("create", "replace", "append"):
+        raise ValueError(f"unknown write mode {mode!r}")
+    existing = current_version(spark, out)
+    if existing and mode == "create":
+        raise FileExistsError(f"{out} already holds an output; replace it or append to it")
+    version = existing if existing and mode == "append" else new_version(out)
     t = Tables(spark, root)
     types = sf.detect_asset_type(t.store_files(), t.store_lines(), t.crypto_files(), asset_type)
     parsed = un.parse_stored_lines(t.store_files(), t.store_lines(), types)
     verdicts = saved(cr.crypto_file_verdicts(t.crypto_files(), t.crypto_lines()))
     standard = cr.standardize_lines(verdicts, t.crypto_lines(), settings.crypto_download_date)
     rows = saved(un.unify_price_files(parsed, standard))
-    write_unified(spark, rows.select(*un.UNIFIED_COLUMNS), f"{out}/table", mode)
-    write_csv_files(rows, f"{out}/csv", F.regexp_replace("file_path", "^([a-z]+:)?/+", ""), [F.col("position")], places=None)
+    write_unified(spark, rows.select(*un.UNIFIED_COLUMNS), f"{version}/table", "append" if version == existing else "create")
+    write_csv_files(rows, f"{version}/csv", F.regexp_replace("file_path", "^([a-z]+:)?/+", ""), [F.col("position")], places=None)
     files = saved(un.stored_file_verdicts(t.store_files(), parsed, types).unionByName(
         verdicts.select("file_path", F.lit("crypto").alias("asset_type"), "reason")))
-    files.where(F.col("reason").isNotNull()).write.mode("errorifexists" if mode == "create" else mode).parquet(f"{out}/rejects")
+    files.where(F.col("reason").isNotNull()).write.mode("append").parquet(f"{version}/rejects")
+    if version != existing:
+        publish(spark, out, version)
     return files.groupBy("asset_type").agg(F.count_if(F.col("reason").isNull()).alias("succeeded"),
                                            F.count("reason").alias("failed"))
 
@@ -222,3 +236,21 @@ def run_refresh_job(spark: SparkSession, root: str, out: str, settings: RunSetti
     (fresh.where("refused").select("data_source", "symbol", F.lit("null_volume").alias("reason")).distinct()
      .write.mode("errorifexists").parquet(f"{out}/rejects"))
     return (spark.read.parquet(f"{out}/bars").groupBy("data_source").agg(F.count_if("is_new").alias("new_bars")))
+
+
+def run_repair_job(spark: SparkSession, root: str, out: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+    """Reconcile the store kept at ``out`` with the provider and replace it by the result.
+
+    The first run starts from the table ``stored_bars`` of ``root``.  Readers
+    see the old store until the repaired one is complete.  Returns bars added
+    and corrected per source.
+    """
+    t = Tables(spark, root)
+    existing = current_version(spark, out)
+    stored = spark.read.parquet(existing) if existing else t.stored_bars()
+    version = new_version(out)
+    (st.repair_store(stored, t.quotes(), settings.download_date).repartition("data_source", "symbol")
+     .sortWithinPartitions("data_source", "symbol", "date").write.partitionBy("data_source").parquet(version))
+    publish(spark, out, version)
+    return spark.read.parquet(version).groupBy("data_source").agg(
+        *[F.count_if(F.col("status") == s).alias(s) for s in ("added", "corrected")])

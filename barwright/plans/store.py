@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import store as ops
 from ..operators.listings import read_listings
 from ..sources.tables import Tables
-from .bars import DROP_EMPTY_BARS_SQL
+from .bars import DEDUPE_BARS_SQL, DROP_EMPTY_BARS_SQL
 from .settings import DEFAULTS, RunSettings
 from .universe import BUILD_UNIVERSE_SQL, MERGED_ROWS_SQL, clean_sql, strip_sql, valid_sql
 
@@ -19,6 +19,12 @@ def refresh_store(spark: SparkSession, root: str, settings: RunSettings = DEFAUL
     return ops.refresh_store(stored, ops.fresh_bars(stored, t.quotes()), settings.download_date)
 
 
+def repair_store(spark: SparkSession, root: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+    """The whole bar store reconciled with the provider's bars."""
+    t = Tables(spark, root)
+    return ops.repair_store(t.stored_bars(), t.quotes(), settings.download_date)
+
+
 def source_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Per pair of sources, shared symbols and whether their stored histories agree."""
     t = Tables(spark, root)
@@ -45,6 +51,31 @@ SELECT a.*, record_count, round(least(1.0, record_count / greatest(1.0, CAST(0.7
 FROM a JOIN n USING (data_source, symbol)
 """
 
+_PRICE_COLUMNS = ("open", "high", "low", "close", "adj_close")
+_STORE_COLUMNS = (*_PRICE_COLUMNS, "volume")
+_NO_NAN = ", ".join(f"CASE WHEN NOT isnan({c}) THEN {c} END AS {c}" for c in _PRICE_COLUMNS) + ", volume"
+_REPAIRED = ", ".join(f"coalesce(n.{c}, s.{c}{' * basis' if c in _PRICE_COLUMNS[:4] else ''}) AS {c}" for c in _STORE_COLUMNS)
+_CHANGED = " OR ".join(f"coalesce(abs({c} - old_{c}) > 1e-6, old_{c} IS NULL AND {c} IS NOT NULL)" for c in _STORE_COLUMNS)
+
+REPAIR_STORE_SQL = f"""
+WITH s AS (SELECT data_source, symbol, date, download_date, {_NO_NAN} FROM stored_bars),
+e AS (SELECT data_source, symbol, min(date) AS d0, max(date) AS d1 FROM s GROUP BY ALL),
+q AS (SELECT symbol, date, {_NO_NAN} FROM ({DEDUPE_BARS_SQL})),
+n AS (SELECT data_source, q.* FROM q JOIN e ON q.symbol = e.symbol AND date BETWEEN d0 AND d1
+      WHERE coalesce(open, high, low, close, volume) IS NOT NULL),
+b AS (SELECT e.data_source, e.symbol, coalesce(m, 1.0) AS m FROM e LEFT JOIN
+        (SELECT data_source, symbol, median(n.close / s.close) AS m FROM n JOIN s USING (data_source, symbol, date)
+         WHERE n.close > 0 AND s.close > 0 GROUP BY ALL) USING (data_source, symbol)),
+r AS (SELECT data_source, symbol, date, {_REPAIRED}, download_date, {", ".join(f"s.{c} AS old_{c}" for c in _STORE_COLUMNS)}
+      FROM s FULL JOIN n USING (data_source, symbol, date)
+      JOIN (SELECT data_source, symbol, CASE WHEN abs(m - 1) <= 0.001 THEN 1.0 ELSE m END AS basis FROM b) USING (data_source, symbol)
+      WHERE download_date IS NOT NULL OR n.volume IS NOT NULL),
+t AS (SELECT *, CASE WHEN download_date IS NULL THEN 'added' WHEN {_CHANGED} THEN 'corrected' ELSE 'kept' END AS status FROM r)
+SELECT data_source, symbol, date, {", ".join(_STORE_COLUMNS)},
+  CASE WHEN status = 'kept' THEN download_date ELSE DATE '2027-01-04' END AS download_date, status
+FROM t
+"""
+
 SOURCE_OVERLAP_SQL = f"""
 WITH u AS (SELECT source_name, symbol FROM ({BUILD_UNIVERSE_SQL}) WHERE status <> 'malformed'),
 names AS (SELECT DISTINCT source_name FROM u),

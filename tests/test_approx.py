@@ -10,11 +10,11 @@ from tests import compare
 
 def _rank_ok(values, q, p):
     """q is one of values and its rank lies within 1% of n (at least 1) of ceil(p * n)."""
-    vals = sorted(values, key=lambda v: (math.isnan(v), v))
+    vals = sorted(values)
     n = len(vals)
     target = math.ceil(p * n)
     slack = max(1, int(0.01 * n))
-    ranks = [i + 1 for i, v in enumerate(vals) if v == q or (math.isnan(v) and math.isnan(q))]
+    ranks = [i + 1 for i, v in enumerate(vals) if v == q]
     return any(abs(r - target) <= slack for r in ranks)
 
 
@@ -23,7 +23,7 @@ def test_close_quantiles(spark, scale):
     root = compare.data_dir(scale)
     con = compare.duck(root)
     closes = {}
-    for sym, close in con.execute(f"SELECT symbol, close FROM ({bars.DEDUPE_BARS_SQL}) WHERE close IS NOT NULL").fetchall():
+    for sym, close in con.execute(f"SELECT symbol, close FROM ({bars.DEDUPE_BARS_SQL}) WHERE close IS NOT NULL AND NOT isnan(close)").fetchall():
         closes.setdefault(sym, []).append(close)
     got = bars.approx_close_quantiles(spark, root).collect()
     assert {r.symbol for r in got} == set(closes)

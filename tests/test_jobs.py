@@ -1,19 +1,24 @@
 """Jobs that write: round trips, restarts and idempotence."""
 
 import os
+import re
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from barwright.operators import bars as bar_ops
 from barwright.operators import store as store_ops
 from barwright.operators import unify
+from barwright.operators.ingest import ingest_once, judged_days
 from barwright.operators.unify import upsert_series
 from barwright.plans import chunks, exports, harmonise, ingest, jobs, streams
+from barwright.plans.settings import DEFAULTS
 from barwright.schemas import CANONICAL_COLUMNS
 from barwright.sources import sinks
 from barwright.sources.tables import Tables
+from barwright.sources.versions import current_version, new_version, publish
 from barwright.streaming import quotes as stream_quotes
 from barwright.streaming.common import read_table_stream
 
@@ -194,7 +199,6 @@ def test_crypto_stream_retracts_a_file_found_invalid_later(spark, scratch):
     # made-up dump lines: two valid lines first, a bad date for the same file later
     import datetime as dt
 
-    from barwright.plans.settings import DEFAULTS
     from barwright.streaming import crypto as stream_crypto
     path = "output/20250405_crypto_data/historical_price_data_daily_gemini_BTCUSD.csv"
     header = ["unix", "date", "symbol", "open", "high", "low", "close", "Volume BTC", "Volume USD"]
@@ -226,7 +230,6 @@ def test_unreadable_price_files_are_counted(spark, sf001):
 
 
 def test_jobs_never_write_over_existing_output(spark, sf001, scratch):
-    import pytest
     from pyspark.errors import AnalysisException
     out = os.path.join(scratch, "review")
     jobs.run_review_job(spark, sf001, out)
@@ -245,6 +248,7 @@ def test_unified_files_can_be_read_back(spark, sf001, scratch):
     out = os.path.join(scratch, "unified")
     counts = {r.asset_type: r for r in jobs.run_unify_job(spark, sf001, out).collect()}
     rows = harmonise.unify_price_files(spark, sf001)
+    top, out = out, current_version(spark, out)
     files = spark.read.text(f"{out}/csv", wholetext=True, recursiveFileLookup=True)
     assert files.count() == rows.select("file_path").distinct().count() == sum(r.succeeded for r in counts.values())
     rejects = spark.read.parquet(f"{out}/rejects")
@@ -263,7 +267,8 @@ def test_unified_files_can_be_read_back(spark, sf001, scratch):
     assert _same(again.select("file_path", *CANONICAL_COLUMNS), rows.select("file_path", *CANONICAL_COLUMNS))
 
     before = spark.read.parquet(f"{out}/table").count()
-    jobs.run_unify_job(spark, sf001, out, mode="append")
+    jobs.run_unify_job(spark, sf001, top, mode="append")
+    assert current_version(spark, top) == out
     assert spark.read.parquet(f"{out}/table").count() == before == rows.count()
     forced = harmonise.unify_price_files(spark, sf001, asset_type="crypto")
     assert forced.where("asset_type <> 'crypto' OR adj_close IS NOT NULL").count() == 0
@@ -288,3 +293,55 @@ def test_a_repeated_task_attempt_leaves_one_whole_file(spark, sf001, scratch):
     lines = spark.read.text(scratch)
     assert written == bars.count() == lines.where(~F.col("value").startswith("date,")).count()
     assert not [name for name in os.listdir(scratch) if name.endswith(".part")]
+
+
+def test_a_replaced_output_is_whole_at_every_moment(spark, sf0001, sf001, scratch, monkeypatch):
+    out = os.path.join(scratch, "unified")
+    jobs.run_unify_job(spark, sf0001, out)
+    old = current_version(spark, out)
+    rows = spark.read.parquet(f"{old}/table").count()
+    with pytest.raises(FileExistsError):
+        jobs.run_unify_job(spark, sf0001, out)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(jobs, "write_csv_files", lambda *_, **__: 1 / 0)   # the run stops after writing its table
+        with pytest.raises(ZeroDivisionError):
+            jobs.run_unify_job(spark, sf001, out, mode="replace")
+    assert current_version(spark, out) == old and spark.read.parquet(f"{old}/table").count() == rows
+
+    jobs.run_unify_job(spark, sf001, out, mode="replace")
+    new = current_version(spark, out)
+    assert new != old and spark.read.parquet(f"{new}/table").count() == harmonise.unify_price_files(spark, sf001).count()
+    assert spark.read.parquet(f"{old}/table").count() == rows   # a reader that began before the change can finish
+
+
+def test_a_version_half_published_is_not_seen(spark, scratch):
+    assert current_version(spark, scratch) is None
+    first, second = new_version(scratch), new_version(scratch)
+    publish(spark, scratch, first)
+    with open(os.path.join(scratch, "current", "00000002"), "w") as fh:
+        fh.write(second.rpartition("/")[2][:5])   # a run that stopped while it wrote the name
+    assert current_version(spark, scratch) == first
+    publish(spark, scratch, second)
+    assert current_version(spark, scratch) == second
+
+
+def test_repairing_the_store_again_changes_nothing(spark, sf001, scratch):
+    report = jobs.run_repair_job(spark, sf001, scratch).agg(F.sum("added"), F.sum("corrected")).first()
+    first = spark.read.parquet(current_version(spark, scratch)).drop("status")
+    assert min(report) > 0
+    again = jobs.run_repair_job(spark, sf001, scratch).agg(F.sum("added"), F.sum("corrected")).first()
+    assert tuple(again) == (0, 0)
+    assert _same(first, spark.read.parquet(current_version(spark, scratch)).drop("status"))
+
+
+def test_an_ingest_run_reads_the_raw_bars_once(spark, sf001):
+    t = Tables(spark, sf001)
+    pending = ingest.pending_with_listing(t)
+    settings = ingest.ingest_settings(DEFAULTS)
+    judged = judged_days(t.quotes(), pending, settings)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[[^\]]*close", judged)) == 1
+    once, both = ingest_once(t.quotes(), pending, settings), ingest.run_ingest(t)[:2]
+    for got, want in zip(once, both):
+        assert "FileScan" not in got._jdf.queryExecution().executedPlan().toString()
+        assert want.count() > 0 and _same(got.select(*want.columns), want)

@@ -87,6 +87,7 @@ CASES = {
     "source_index": (performance.source_index, performance.SOURCE_INDEX_SQL),
     "trading_gaps_by_calendar": (performance.trading_gaps_by_calendar, performance.TRADING_GAPS_BY_CALENDAR_SQL),
     "refresh_store": (store.refresh_store, store.REFRESH_STORE_SQL),
+    "repair_store": (store.repair_store, store.REPAIR_STORE_SQL),
     "source_overlap": (store.source_overlap, store.SOURCE_OVERLAP_SQL),
     "security_master": (store.security_master, store.SECURITY_MASTER_SQL),
     "profile_listing": (universe.profile_listing, universe.PROFILE_LISTING_SQL),
@@ -97,7 +98,7 @@ ODD_CASES = ("dedupe_bars", "gate_series", "fill_gaps", "restatement_audit", "cl
              "validate_symbols", "build_universe", "merge_listings", "read_legacy_prices",
              "review_series", "enrich_stock_files", "standardize_crypto", "ingest_prices",
              "ingest_rejects", "ingest_summary", "monthly_bars", "performance_summary", "source_index",
-             "trading_gaps_by_calendar", "refresh_store", "source_overlap", "security_master", "unify_price_files")
+             "trading_gaps_by_calendar", "refresh_store", "repair_store", "source_overlap", "security_master", "unify_price_files")
 
 
 def _check(spark, root, name):
