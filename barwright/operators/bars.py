@@ -155,6 +155,14 @@ def series_extent(bars: DataFrame, keys: tuple[str, ...] = ("symbol",)) -> DataF
     )
 
 
+def merge_extents(extents: DataFrame, keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
+    """Extents of whole series from those of parts that share no bars."""
+    return (extents.groupBy(*keys)
+            .agg(F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"), F.sum("rows").alias("rows"))
+            .withColumn("span_days", F.datediff("end_date", "start_date"))
+            .withColumn("span_years", F.col("span_days") / F.lit(365.25)))
+
+
 def coverage_expr(rows: Column, span_days: Column) -> Column:
     """Rows against an estimate of trading days (70% of calendar days), 0-1, 4 places."""
     est = F.greatest(F.lit(1.0), F.lit(0.7) * (span_days + F.lit(1)))

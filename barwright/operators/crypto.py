@@ -60,15 +60,18 @@ def pick_volume(crypto_files: DataFrame) -> DataFrame:
     return crypto_files.select("file_path", *_volume_fields())
 
 
-def crypto_file_verdicts(crypto_files: DataFrame, crypto_lines: DataFrame) -> DataFrame:
+def line_counts(crypto_lines: DataFrame) -> DataFrame:
+    """Per dump file, its lines and how many of them have an invalid date."""
+    return crypto_lines.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("date").isNotNull() & flexible_date(F.col("date")).isNull()).alias("bad_dates"))
+
+
+def judge_files(crypto_files: DataFrame, counts: DataFrame) -> DataFrame:
     """Per dump file: parsed name, chosen volume position, line count and the
-    first rejection reason (bad_name, empty, bad_date) or null."""
+    first rejection reason (bad_name, empty, bad_date) or null, from its ``line_counts``."""
     names = crypto_files.select("file_path", *_name_fields(), *_volume_fields())
-    bad_dates = (crypto_lines
-                 .groupBy("file_path")
-                 .agg(F.count(F.lit(1)).alias("lines"),
-                      F.count_if(F.col("date").isNotNull() & flexible_date(F.col("date")).isNull()).alias("bad_dates")))
-    out = names.join(bad_dates, "file_path", "left")
+    out = names.join(counts, "file_path", "left")
     lines = F.coalesce(F.col("lines"), F.lit(0)).cast("bigint")
     reason = (F.when(~F.col("valid"), F.lit("bad_name"))
               .when(lines == 0, F.lit("empty"))
@@ -77,6 +80,11 @@ def crypto_file_verdicts(crypto_files: DataFrame, crypto_lines: DataFrame) -> Da
                       lines.alias("lines"), reason.alias("reason"))
 
 
+def crypto_file_verdicts(crypto_files: DataFrame, crypto_lines: DataFrame) -> DataFrame:
+    """Each dump file judged by all its lines, see ``judge_files``."""
+    return judge_files(crypto_files, line_counts(crypto_lines))
+
+
 def standardize_lines(verdicts: DataFrame, crypto_lines: DataFrame, download_date: dt.date) -> DataFrame:
     """Lines of accepted dump files in the standard crypto layout, keeping
     ``file_path`` and ``line_no`` for lineage."""

@@ -23,6 +23,7 @@ from ..operators import storefiles as sf
 from ..operators import universe as uni
 from ..operators import unify as un
 from ..operators import store as st
+from ..operators.bars import merge_extents, series_extent
 from ..operators.review import flatten_review
 from ..session import checkpoint_root, saved, scratch_folder
 from ..sources.sinks import write_csv_files
@@ -33,6 +34,9 @@ from .settings import DEFAULTS, RunSettings
 from .stocks import enrich_settings
 
 
+STORED_SERIES = ("data_source", "symbol")
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -90,6 +94,9 @@ def run_ingest_job(spark: SparkSession, root: str, out: str, settings: RunSettin
     bars, rejects = ing.ingest_once(t.quotes(), pending, ingest_settings(settings))
     (bars.repartition("data_source", "symbol").sortWithinPartitions("data_source", "symbol", F.col("date").desc())
      .write.mode("append").partitionBy("data_source").parquet(bars_path))
+    # the extent of each series from this run's bars alone; repeating it for the same run changes nothing
+    (series_extent(bars, STORED_SERIES).withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{out}/extents"))
     rejects.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{out}/rejects")
     written = (spark.read.parquet(bars_path).select(F.col("data_source").alias("source_name"), "symbol").distinct()
                .join(pending.select("source_name", "symbol"), ["source_name", "symbol"], "left_semi"))
@@ -99,6 +106,12 @@ def run_ingest_job(spark: SparkSession, root: str, out: str, settings: RunSettin
     return spark.read.parquet(f"{out}/summary").where(F.col("run_id") == run_id)
 
 
+def ingested_extents(spark: SparkSession, out: str) -> DataFrame:
+    """First and last date, rows and span of every series that ingest runs wrote to
+    ``out``, merged from what each run noted about its own bars; no bar is read."""
+    return merge_extents(spark.read.parquet(f"{out}/extents"), STORED_SERIES)
+
+
 # -- enrichment and crypto -----------------------------------------------------
 
 def run_enrich_job(spark: SparkSession, root: str, out: str, settings: RunSettings = DEFAULTS) -> DataFrame:

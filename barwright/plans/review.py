@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from ..operators import review as review_ops
 from ..operators import storefiles as sf
+from ..operators.selection import exact_median
+from ..session import saved
 from ..sources.tables import Tables
 from .settings import DEFAULTS, RunSettings
 
@@ -155,7 +157,9 @@ def lookup_series(spark: SparkSession, root: str, ticker: str | None = None) ->
 
 def review_corpus_summary(spark: SparkSession, root: str, settings: RunSettings = DEFAULTS) -> DataFrame:
     """One-row summary of the review over all stored files."""
-    r = review_frame(spark, root, settings)
+    r = saved(review_frame(spark, root, settings).select(
+        "readable", "score", "start_date", "end_date", "is_recent", "rows", "size_bytes", "rules_broken", "has_volume", "zero_volume_days"))
+    median = exact_median(r.where("readable"), "score", 0.0, 100.0).first()["median"]
     ok = F.col("readable")
 
     def over_ok(c):
@@ -165,7 +169,7 @@ def review_corpus_summary(spark: SparkSession, root: str, settings: RunSettings
         F.count(F.lit(1)).alias("files"),
         F.count_if(~ok).alias("errors"),
         F.avg(over_ok(F.col("score"))).alias("mean_score"),
-        F.median(over_ok(F.col("score"))).alias("median_score"),
+        F.lit(median).cast("double").alias("median_score"),
         F.max(over_ok(F.col("score"))).alias("best_score"),
         F.min(over_ok(F.col("score"))).alias("worst_score"),
         F.count_if(ok & (F.col("score") >= 90)).alias("high_count"),

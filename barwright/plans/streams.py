@@ -36,9 +36,8 @@ def stream_crypto_lines(spark: SparkSession, root: str, settings: RunSettings =
     """Raw crypto dump lines standardised as they arrive, files held back while invalid."""
     t = Tables(spark, root)
     state = state or scratch_folder(spark, "stream_crypto_lines")
-    scr.run_crypto_stream(spark, read_table_stream(spark, t.path("crypto_lines")), t.crypto_files(), state,
-                          settings.crypto_download_date)
-    return scr.current_rows(spark, state).select("date", "close", "volume", "symbol", "exchange", "trading_pair")
+    scr.run_crypto_stream(read_table_stream(spark, t.path("crypto_lines")), state)
+    return scr.current_rows(spark, t.crypto_files(), state, settings.crypto_download_date).select("date", "close", "volume", "symbol", "exchange", "trading_pair")
 
 
 # -- the same results stated in DuckDB SQL; tests/ compares them with the queries --

@@ -1,11 +1,9 @@
 """Structured Streaming versions of the incremental jobs.
 
-Every stream keeps its state in a checkpoint folder and writes through
-``foreachBatch`` into batch-id partitions, overwriting the partition of a
-replayed batch, so a restarted query continues without loss or repeats.
-Current results are views over those partitions (latest value per key);
-``common.compact`` folds a long change log into a snapshot so views read the
-snapshot plus newer batches only.  Streaming state (one entry per bar or per
-delivery) is kept by Spark's state store in the checkpoint folder; bars may be
-corrected at any later date, so no watermark can drop it.
+Each micro-batch is reduced by itself and written as a batch-id partition,
+which a replayed batch overwrites, so a restarted query continues without loss
+or repeats.  A stream reads only the new rows and holds no state of its own:
+bars may be corrected at any later date, so a running aggregate would have to
+remember every bar for ever.  Readers merge the batches' results instead, and
+``common.compact`` merges them into a snapshot from time to time.
 """

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Rows to fewer rows.  Reducing parts and then their results gives what reducing all rows at once would.
+Reduction = Callable[[DataFrame], DataFrame]
+
 
 def read_table_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """A Parquet table (file or folder) read as an unbounded stream of its files."""
@@ -28,21 +31,17 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def batch_partition_writer(path: str):
-    """foreachBatch sink: write the micro-batch into ``batch_id=<id>``,
-    overwriting it when a batch is replayed after a restart."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-    return write
+def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Write into ``batch_id=<id>``, which replaces what an earlier attempt at the same batch wrote."""
+    (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def latest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The most recent (highest batch_id) row of every key in a change log."""
-    values = [c for c in changes.columns if c not in (*keys, "batch_id")]
-    return (changes.groupBy(*keys)
-            .agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-            .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]))
+def run_reduced(stream: DataFrame, state: str, name: str, reduce: Reduction, available_now: bool = True):
+    """Reduce each micro-batch by itself and keep the result in ``state/<name>``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(reduce(batch), batch_id, f"{state}/{name}")
+    return run_available(stream.writeStream.foreachBatch(write), f"{state}/checkpoint", available_now)
 
 
 def run_available(query_builder, checkpoint: str, trigger_available_now: bool = True):
@@ -65,26 +64,23 @@ def _snapshots(path: str) -> str:
     return f"{path}_snapshots"
 
 
-def current_view(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Latest row per key of a change log, starting from its newest snapshot
-    (if any) so only the batches written after it are read."""
-    changes = spark.read.parquet(path)
+def current_view(spark: SparkSession, path: str, merge: Reduction) -> DataFrame:
+    """The results of all batches merged, starting from the newest snapshot
+    (if any) so that only the batches written after it are read."""
+    batches = spark.read.parquet(path)
     snaps = _snapshots(path)
     if not _exists(spark, snaps):
-        return latest_per_key(changes, keys)
+        return merge(batches.drop("batch_id"))
     upto = spark.read.parquet(snaps).agg(F.max("upto")).first()[0]
-    base = (spark.read.parquet(snaps).where(F.col("upto") == upto)
-            .withColumnRenamed("upto", "batch_id").select(*changes.columns))
-    newer = changes.where(F.col("batch_id") > upto)
-    return latest_per_key(base.unionByName(newer), keys)
+    base = spark.read.parquet(snaps).where(F.col("upto") == upto).drop("upto")
+    return merge(base.unionByName(batches.where(F.col("batch_id") > upto).drop("batch_id")))
 
 
-def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> int:
-    """Fold a change log into a snapshot ``upto=<last batch>``; later views
+def compact(spark: SparkSession, path: str, merge: Reduction) -> int:
+    """Merge all batches so far into a snapshot ``upto=<last batch>``; later views
     read that snapshot plus newer batches.  Older files are left in place
-    (they are pruned by batch number, not deleted).  Returns the batch folded up to."""
+    (they are pruned by batch number, not deleted).  Returns the batch merged up to."""
     upto = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
-    view = current_view(spark, path, keys).withColumn("batch_id", F.lit(upto))
-    (view.withColumnRenamed("batch_id", "upto").write.mode("overwrite")
+    (current_view(spark, path, merge).withColumn("upto", F.lit(upto)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("upto").parquet(_snapshots(path)))
     return int(upto)

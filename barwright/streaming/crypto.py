@@ -1,10 +1,9 @@
 """Standardising raw crypto dump lines as they arrive.
 
-A file's rows are published only while every line seen so far has a valid
-date; when a bad line arrives the file's published rows are retracted.  Each
-micro-batch stages its lines, recomputes the files it touched from all their
-staged lines and publishes, per touched file, either its rows or a
-tombstone.  The current result is the latest publication of every file.
+A file's rows count only while every line seen so far has a valid date.  Each
+micro-batch stores its own lines and, per file, how many there were and how
+many had a bad date.  The counts are added up when the result is read, so one
+bad line withdraws all rows of its file, whenever it arrives.
 """
 
 from __future__ import annotations
@@ -15,48 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import crypto as cr
-from .common import run_available
-
-BUCKETS = 64
-
-
-def _bucket(path_col):
-    return F.pmod(F.xxhash64(path_col), F.lit(BUCKETS)).cast("int")
-
-
-def publisher(spark: SparkSession, crypto_files: DataFrame, state: str, download_date: dt.date):
-    staged_path = f"{state}/staged"
-    published_path = f"{state}/published"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("bucket", _bucket(F.col("file_path"))).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket", "batch_id").parquet(staged_path))
-        touched = batch.select("file_path").distinct().withColumn("bucket", _bucket(F.col("file_path")))
-        staged = spark.read.parquet(staged_path)
-        lines = (staged.join(touched, ["bucket", "file_path"], "left_semi")
-                 .drop("bucket", "batch_id").dropDuplicates(["file_path", "line_no"]))
-        files = crypto_files.join(touched.select("file_path"), "file_path", "left_semi")
-        verdicts = cr.crypto_file_verdicts(files, lines)
-        rows = cr.standardize_lines(verdicts, lines, download_date).withColumn("tombstone", F.lit(False))
-        dead = (verdicts.where(F.col("reason").isNotNull()).select("file_path")
-                .withColumn("tombstone", F.lit(True)))
-        out = rows.unionByName(dead, allowMissingColumns=True)
-        missing = touched.select("file_path").join(crypto_files.select("file_path"), "file_path", "left_anti")
-        out = out.unionByName(missing.withColumn("tombstone", F.lit(True)), allowMissingColumns=True)
-        (out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(published_path))
-    return publish
-
-
-def run_crypto_stream(spark: SparkSession, lines_stream: DataFrame, crypto_files: DataFrame, state: str,
-                      download_date: dt.date, available_now: bool = True):
-    writer = lines_stream.writeStream.foreachBatch(publisher(spark, crypto_files, state, download_date))
-    return run_available(writer, f"{state}/checkpoint", available_now)
-
-
-def current_rows(spark: SparkSession, state: str) -> DataFrame:
-    """Rows of every file as of its latest publication; tombstoned files give none."""
-    pub = spark.read.parquet(f"{state}/published")
-    latest = pub.groupBy("file_path").agg(F.max("batch_id").alias("batch_id"))
-    return pub.join(latest, ["file_path", "batch_id"], "left_semi").where(~F.col("tombstone")).drop("tombstone")
+from .common import current_view, run_available, write_batch
+
+
+def run_crypto_stream(lines_stream: DataFrame, state: str, available_now: bool = True):
+    """Store arriving lines and their counts per file in ``state``."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, batch_id, f"{state}/lines")
+        write_batch(cr.line_counts(batch), batch_id, f"{state}/counts")
+    return run_available(lines_stream.writeStream.foreachBatch(store), f"{state}/checkpoint", available_now)
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("file_path").agg(F.sum("lines").alias("lines"), F.sum("bad_dates").alias("bad_dates"))
+
+
+def current_rows(spark: SparkSession, crypto_files: DataFrame, state: str, download_date: dt.date) -> DataFrame:
+    """Standard rows of every file whose lines so far are all valid; lines that arrived repeatedly count once."""
+    verdicts = cr.judge_files(crypto_files, current_view(spark, f"{state}/counts", _added_up))
+    lines = spark.read.parquet(f"{state}/lines").drop("batch_id").dropDuplicates(["file_path", "line_no"])
+    return cr.standardize_lines(verdicts, lines, download_date)

@@ -6,59 +6,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.bars import VALUE_FIELDS, with_date
-from .common import batch_partition_writer, compact, current_view, run_available
+from .common import compact, current_view, run_reduced
 
-BAR_KEY = ("symbol", "date")
-DELIVERY_KEY = ("symbol", "date", "seq")
+BARS, DELIVERIES = "bars", "deliveries"
 
 
-def earliest_bars(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: per (symbol, date) the delivery with the least seq.
-
-    Emitted in update mode: a key is re-emitted whenever a row with a smaller
-    seq arrives, whatever the arrival order.  State holds one row per bar.
-    """
-    carried = [*VALUE_FIELDS, "seq"]
-    return (with_date(stream).groupBy(*BAR_KEY)
-            .agg(F.min_by(F.struct(*carried), F.col("seq")).alias("_b"))
-            .select(*BAR_KEY, *[F.col(f"_b.{c}").alias(c) for c in carried]))
+def earliest(rows: DataFrame) -> DataFrame:
+    """Per (symbol, date) the delivery with the least seq, whatever the order of arrival."""
+    return rows.groupBy("symbol", "date").agg(*[F.min_by(c, "seq").alias(c) for c in VALUE_FIELDS], F.min("seq").alias("seq"))
 
 
 def run_dedupe(stream: DataFrame, state: str, available_now: bool = True):
     """Maintain the de-duplicated bar table in ``state`` from a quote stream."""
-    writer = (earliest_bars(stream).writeStream.outputMode("update")
-              .foreachBatch(batch_partition_writer(f"{state}/bar_changes")))
-    return run_available(writer, f"{state}/checkpoint", available_now)
+    return run_reduced(stream, state, BARS, lambda batch: earliest(with_date(batch)), available_now)
 
 
 def current_bars(spark: SparkSession, state: str) -> DataFrame:
-    """The bar table: the latest upsert of every (symbol, date)."""
-    return current_view(spark, f"{state}/bar_changes", BAR_KEY)
+    """The bar table: the earliest delivery of every (symbol, date) over all batches."""
+    return current_view(spark, f"{state}/{BARS}", earliest)
+
 
+def compact_bars(spark: SparkSession, state: str) -> int:
+    """Snapshot the bar table so later reads skip the batches merged into it."""
+    return compact(spark, f"{state}/{BARS}", earliest)
 
-def delivery_counts(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate per delivery (symbol, date, seq): rows seen and the
-    latest fetch time.  Replays of a delivery share its seq."""
-    return (with_date(stream).groupBy(*DELIVERY_KEY)
-            .agg(F.count(F.lit(1)).alias("rows"), F.max("fetched_at").alias("last_fetched_at")))
+
+def merged_deliveries(rows: DataFrame) -> DataFrame:
+    """Per delivery (symbol, date, seq), rows seen and the latest fetch time; replays of a delivery share its seq."""
+    return rows.groupBy("symbol", "date", "seq").agg(F.sum("rows").alias("rows"), F.max("fetched_at").alias("fetched_at"))
 
 
 def run_status(stream: DataFrame, state: str, available_now: bool = True):
-    writer = (delivery_counts(stream).writeStream.outputMode("update")
-              .foreachBatch(batch_partition_writer(f"{state}/delivery_changes")))
-    return run_available(writer, f"{state}/checkpoint", available_now)
+    """Maintain the deliveries seen, from which ``series_status`` is taken."""
+    return run_reduced(stream, state, DELIVERIES,
+                       lambda batch: merged_deliveries(with_date(batch).withColumn("rows", F.lit(1))), available_now)
 
 
 def series_status(spark: SparkSession, state: str) -> DataFrame:
-    """Per symbol: distinct bar dates, first and last date, deliveries, rows
-    and latest fetch time, from the current delivery counts."""
-    d = current_view(spark, f"{state}/delivery_changes", DELIVERY_KEY)
-    return d.groupBy("symbol").agg(
+    """Per symbol: distinct bar dates, first and last date, deliveries, rows and latest fetch time."""
+    return current_view(spark, f"{state}/{DELIVERIES}", merged_deliveries).groupBy("symbol").agg(
         F.count_distinct("date").alias("bar_dates"), F.min("date").alias("first_date"),
         F.max("date").alias("last_date"), F.count_distinct("seq").alias("deliveries"),
-        F.sum("rows").alias("rows"), F.max("last_fetched_at").alias("last_fetched_at"))
+        F.sum("rows").alias("rows"), F.max("fetched_at").alias("last_fetched_at"))
 
 
-def compact_bars(spark: SparkSession, state: str) -> int:
-    """Snapshot the bar table so later reads skip the batches folded into it."""
-    return compact(spark, f"{state}/bar_changes", BAR_KEY)
+def compact_status(spark: SparkSession, state: str) -> int:
+    """Snapshot the deliveries seen."""
+    return compact(spark, f"{state}/{DELIVERIES}", merged_deliveries)

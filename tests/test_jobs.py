@@ -2,7 +2,6 @@
 
 import os
 import re
-import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -61,6 +60,13 @@ def test_ingest_rerun_adds_nothing(spark, sf001, scratch):
     first = {r.source_name: r for r in jobs.run_ingest_job(spark, sf001, out, run_id="a").collect()}
     n1 = spark.read.parquet(f"{out}/bars").count()
     assert n1 == ingest.ingest_prices(spark, sf001).count()
+    # made-up earlier load: a series seen before in part
+    part = spark.read.parquet(f"{out}/extents").where("run_id = 'a'").limit(1).withColumn("rows", F.lit(7).cast("long")).withColumn("run_id", F.lit("z"))
+    more = part.select("data_source", "symbol", F.lit(7).alias("more")).persist()
+    part.write.mode("append").partitionBy("run_id").parquet(f"{out}/extents")
+    want = bar_ops.series_extent(spark.read.parquet(f"{out}/bars"), jobs.STORED_SERIES).join(more, ["data_source", "symbol"], "left") \
+        .withColumn("rows", F.col("rows") + F.coalesce("more", F.lit(0))).drop("more")
+    assert more.count() == 1 and _same(jobs.ingested_extents(spark, out), want.select(*jobs.ingested_extents(spark, out).columns))
     second = {r.source_name: r for r in jobs.run_ingest_job(spark, sf001, out, run_id="b").collect()}
     assert spark.read.parquet(f"{out}/bars").count() == n1
     assert second[None].succeeded == 0
@@ -157,7 +163,10 @@ def test_stream_dedupe_is_independent_of_arrival_order(spark, sf001, scratch):
     pq.write_table(replay, os.path.join(src, "part-9.parquet"))
     stream_quotes.run_dedupe(read_table_stream(spark, src, max_files=1), state)
     assert _same(stream_quotes.current_bars(spark, state), got)
-    shutil.rmtree(src)
+    # no state outlives a batch, and a batch stores no more than its own bars
+    assert not os.path.exists(os.path.join(state, "checkpoint", "state"))
+    last = spark.read.parquet(os.path.join(state, "bars")).groupBy("batch_id").count().orderBy(F.desc("batch_id")).first()
+    assert 0 < last["count"] <= 50
 
 
 def test_stream_status_matches_batch(spark, sf001):
@@ -213,12 +222,12 @@ def test_crypto_stream_retracts_a_file_found_invalid_later(spark, scratch):
     first.coalesce(1).write.parquet(os.path.join(src, "a"))
     def stream():
         return spark.readStream.schema(schema).parquet(os.path.join(src, "*"))
-    stream_crypto.run_crypto_stream(spark, stream(), files, state, DEFAULTS.crypto_download_date)
-    assert sorted(r.volume for r in stream_crypto.current_rows(spark, state).collect()) == [15.0, 16.0]
+    stream_crypto.run_crypto_stream(stream(), state)
+    assert sorted(r.volume for r in stream_crypto.current_rows(spark, files, state, DEFAULTS.crypto_download_date).collect()) == [15.0, 16.0]
     later = spark.createDataFrame([(path, 3, 0, "n/a", "BTC/USD", 1.0, 2.0, 0.5, 1.3, 12.0, 17.0)], schema)
     later.coalesce(1).write.parquet(os.path.join(src, "b"))
-    stream_crypto.run_crypto_stream(spark, stream(), files, state, DEFAULTS.crypto_download_date)
-    assert stream_crypto.current_rows(spark, state).count() == 0
+    stream_crypto.run_crypto_stream(stream(), state)
+    assert stream_crypto.current_rows(spark, files, state, DEFAULTS.crypto_download_date).count() == 0
 
 
 def test_unreadable_price_files_are_counted(spark, sf001):

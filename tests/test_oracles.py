@@ -1,8 +1,6 @@
 """Every query with a DuckDB SQL statement of its result gives the same rows as DuckDB
 running that statement over the same tables."""
 
-import os
-
 import pytest
 
 from barwright.plans import (audit, bars, chunks, crypto, exports, harmonise, ingest, performance, review, stocks,
@@ -101,13 +99,18 @@ ODD_CASES = ("dedupe_bars", "gate_series", "fill_gaps", "restatement_audit", "cl
              "trading_gaps_by_calendar", "refresh_store", "repair_store", "source_overlap", "security_master", "unify_price_files")
 
 
-def _check(spark, root, name):
+# At the smallest scale every crypto dump may be rejected; the larger tables have accepted ones.
+CRYPTO_CASES = ("standardize_crypto", "crypto_pair_overview", "stream_crypto_lines", "unify_assets", "unify_price_files")
+
+
+def _check(spark, root, name, where="true"):
     fn, sql = CASES[name]
-    got = compare.rows_of_spark(fn(spark, root))
-    want = compare.rows_of_sql(compare.duck(root), sql)
+    got = compare.rows_of_spark(fn(spark, root).where(where))
+    want = compare.rows_of_sql(compare.duck(root), f"SELECT * FROM ({sql}) WHERE {where}")
     only_spark, only_sql = compare.diff(got, want)
     assert not only_spark and not only_sql, (name, only_spark, only_sql)
     assert len(got) == len(want)
+    return len(got)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
@@ -120,9 +123,7 @@ def test_matches_duckdb_sql_on_dirty_data(spark, odd, name):
     _check(spark, odd, name)
 
 
-def test_crypto_has_rows_somewhere():
-    # at the smallest scales every dump may be rejected; the larger table has accepted ones
-    root = compare.data_dir("sf0.1")
-    assert os.path.exists(root)
-    n = compare.duck(root).execute(f"SELECT count(*) FROM ({crypto.STANDARDIZE_CRYPTO_SQL})").fetchone()[0]
-    assert n > 0
+@pytest.mark.parametrize("name", CRYPTO_CASES)
+def test_accepted_crypto_dumps_match_duckdb_sql(spark, name):
+    where = "asset_type = 'crypto'" if name.startswith("unify") else "true"
+    assert _check(spark, compare.data_dir("sf0.1"), name, where) > 0
