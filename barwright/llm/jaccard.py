@@ -162,7 +162,7 @@ def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(begin, length), np.repeat(length, length)
 
 
-_DEALT = {"shingles": np.uint64, "bands": np.uint16, "nodes": np.uint64, "sketches": np.uint64}
+_DEALT = {"shingles": np.uint64, "bands": np.uint16, "nodes": np.uint64, "sketches": np.uint64, "crowds": np.uint8}
 
 
 def _meetings(batches: Iterator[pa.RecordBatch], width: int, percent: int, blocks: int, known) -> Iterator[pa.RecordBatch]:
@@ -170,7 +170,8 @@ def _meetings(batches: Iterator[pa.RecordBatch], width: int, percent: int, block
 
     Sizes of similar sets differ by the threshold at most, so nodes are told
     apart by bands of sizes.  Where more than ``FEW`` nodes of a band already
-    met in this task, they are linked here and only the first of them is dealt.
+    met in this task, they are linked here and only the first of them is dealt,
+    marked as standing for a crowd whose sketches differ from its own.
     """
     shingler, held, size = Shingler(width), [], 0
     step = -np.log(percent / 100)
@@ -187,7 +188,8 @@ def _meetings(batches: Iterator[pa.RecordBatch], width: int, percent: int, block
         first, length = _runs(shingles, bands)
         crowd = (length > FEW) & (first != np.arange(len(first)))
         links = np.unique(np.stack([nodes[first], nodes], 1)[crowd], axis=0)
-        columns = [c[~crowd] for c in columns]
+        stands = (length > FEW) & (first == np.arange(len(first)))
+        columns = [c[~crowd] for c in (*columns, stands.astype(np.uint8))]
         cuts = _blocks(columns[0], blocks)
         return _packed([(b, {name: c[i:j] for name, c in zip(_DEALT, columns)} | {"links": share})
                         for (b, i, j), share in zip(cuts, np.array_split(links, len(cuts)))], [*_DEALT, "links"])
@@ -208,12 +210,13 @@ def _meetings(batches: Iterator[pa.RecordBatch], width: int, percent: int, block
 def _meet(table: pa.Table) -> pa.Table:
     """Links between nodes of the same or the next band that meet in a shingle.
 
-    Up to ``FEW`` nodes are linked pairwise where their sketches allow it; more
+    Up to ``FEW`` nodes are linked pairwise where their sketches allow it or one
+    of them stands for a crowd, any of which may be the other's copy; more
     are linked in a chain, which joins them without forming all pairs.
     """
     columns = [_unpacked(table, name, dtype) for name, dtype in _DEALT.items()]
     order = np.lexsort((columns[2], columns[1], columns[0]))
-    shingles, bands, nodes, sketches = (c[order] for c in columns)
+    shingles, bands, nodes, sketches, crowds = (c[order] for c in columns)
     bands = bands.astype(np.int64)
     _, length = _runs(shingles)
     found = [_unpacked(table, "links", np.uint64).reshape(-1, 2)]
@@ -224,7 +227,7 @@ def _meet(table: pa.Table) -> pa.Table:
             break
         j = i + apart
         i, j = (x[(bands[j] - bands[i] <= 1) & (nodes[i] != nodes[j])] for x in (i, j))
-        alike = ~few[i] | (np.bitwise_count(sketches[i] ^ sketches[j]) <= DIFFERENT_BITS)
+        alike = ~few[i] | (crowds[i] | crowds[j]).astype(bool) | (np.bitwise_count(sketches[i] ^ sketches[j]) <= DIFFERENT_BITS)
         found.append(np.stack([nodes[i[alike]], nodes[j[alike]]], 1))
     links = np.unique(np.concatenate(found), axis=0).view(np.int64)
     return pa.table({"a": links[:, 0], "b": links[:, 1]})
@@ -316,7 +319,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     blocks = int(total * (1.2 - percent / 100) / BLOCK_SHINGLES) + 1
     met = texts.select("text").mapInArrow(
         partial(_meetings, width=width, percent=percent, blocks=blocks, known=known),
-        "block int, shingles binary, bands binary, nodes binary, sketches binary, links binary") \
+        "block int, shingles binary, bands binary, nodes binary, sketches binary, crowds binary, links binary") \
         .groupBy("block").applyInArrow(_meet, "a bigint, b bigint")
     groups = components(met).select("node", F.col("component").alias("group"))
 

@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
@@ -66,9 +67,12 @@ def find_secrets(text: str, ranks: str, kinds: tuple[str, ...] = KINDS) -> list[
     if "hex" in kinds:
         found += [(m.start(), 2, m.end(), m.start()) for m in _HEX.finditer(text)]
     if "random" in kinds:
-        named = [(start, end) for start, _, end, _ in found]
+        named, place, reach = sorted((start, end) for start, _, end, _ in found), 0, 0
         for m in _STRING.finditer(text):
-            if _KNOWN.fullmatch(m[0]) or any(m.start() < end and start < m.end() for start, end in named):
+            while place < len(named) and named[place][0] < m.end():
+                reach = max(reach, named[place][1])
+                place += 1
+            if reach > m.start() or _KNOWN.fullmatch(m[0]):
                 continue
             if len(set(m[0].lower())) < DIFFERENT_LETTERS and not any(c.isdigit() for c in m[0]):
                 continue
@@ -77,42 +81,50 @@ def find_secrets(text: str, ranks: str, kinds: tuple[str, ...] = KINDS) -> list[
     return [(start, KINDS[kind], end, value) for start, kind, end, value in sorted(found)]
 
 
-def _scan(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.RecordBatch]:
+def masked(text: str, findings: list[tuple[int, str, int, int]], mark: str) -> str:
+    """The text with the value of every finding replaced by ``mark``; values that overlap are one."""
+    parts, at = [], 0
+    for _, _, end, value in findings:
+        if end > at:
+            parts += [text[at:max(at, value)], mark]
+            at = end
+    return "".join([*parts, text[at:]])
+
+
+def _scan(batches: Iterator[pa.RecordBatch], ranks: str, mark: str | None) -> Iterator[pa.RecordBatch]:
     item = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.int32())])
     for batch in batches:
         texts = batch.column("text")
         hints = {kind: pc.fill_null(pc.match_substring_regex(texts, pattern), False).to_pylist() for kind, pattern in _HINTS.items()}
-        rows = []
+        rows, changed = [], {}
         for i, flags in enumerate(zip(*hints.values())):
             kinds = tuple(kind for kind, flag in zip(hints, flags) if flag)
-            rows.append([{"kind": k, "start": s, "end": e, "value": v} for s, k, e, v in find_secrets(texts[i].as_py(), ranks, kinds)]
-                        if kinds else [])
+            found = find_secrets(texts[i].as_py(), ranks, kinds) if kinds else []
+            rows.append([{"kind": k, "start": s, "end": e, "value": v} for s, k, e, v in found])
+            if found and mark is not None:
+                changed[i] = masked(texts[i].as_py(), found, mark)
+        if changed:
+            here = np.zeros(len(texts), dtype=bool)
+            here[list(changed)] = True
+            batch = batch.set_column(batch.schema.get_field_index("text"), "text",
+                                     pc.replace_with_mask(texts, pa.array(here), pa.array(list(changed.values()), texts.type)))
         yield batch.append_column("findings", pa.array(rows, pa.list_(item)))
 
 
-def scan(docs: DataFrame, ranks: str) -> DataFrame:
+def scan(docs: DataFrame, ranks: str, mark: str | None = None) -> DataFrame:
     """The rows of ``docs`` with ``findings``: an array of kind, start, end and start of the secret's value.
 
-    Positions count code points, ends are exclusive.  Null and empty texts have
-    no findings.  All columns are kept; one named ``findings`` is replaced.
+    With ``mark``, it takes the place of every secret's value in ``text``, whose
+    findings keep their places in the given text.  Positions count code points,
+    ends are exclusive.  Null and empty texts have no findings; each row is read
+    by itself, repeated or not, and texts of any length are read whole.  All
+    columns are kept; one named ``findings`` is replaced.
     """
     docs = docs.drop("findings")
     schema = schema_with(docs, "findings", "array<struct<kind:string,start:int,end:int,value:int>>")
-    return docs.mapInArrow(partial(_scan, ranks=ranks), schema)
+    return docs.mapInArrow(partial(_scan, ranks=ranks, mark=mark), schema)
 
 
 def listed(findings: Column) -> Column:
     """Findings as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
-
-
-def redacted(text: Column, findings: Column, mark: str = "[secret]") -> Column:
-    """The text with the value of every finding replaced by ``mark``."""
-    def step(state: Column, found: Column) -> Column:
-        start = F.greatest(found["value"], state["at"])
-        return F.when(found["end"] <= state["at"], state).otherwise(F.struct(
-            F.concat(state["text"], F.substring(text, state["at"] + 1, start - state["at"]), F.lit(mark)).alias("text"),
-            found["end"].alias("at")))
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    return F.when(F.size(findings) > 0, F.aggregate(
-        findings, start, step, lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))).otherwise(text)
