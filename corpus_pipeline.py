@@ -49,10 +49,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with every secret in their texts replaced by a mark."""
-    found = secrets.scan(docs.select(*COLUMNS), vocabulary("byte_bpe_50k.tiktoken"))
-    text = secrets.redacted(F.col("text"), F.col("findings"))
-    return found.select("doc_id", text.alias("text"), "lang", "source",
-                        F.when(F.size("findings") > 0, F.length(text).cast("long")).otherwise(F.col("n_chars")).alias("n_chars"))
+    found = secrets.scan(docs.select(*COLUMNS), vocabulary("byte_bpe_50k.tiktoken"), mark="[secret]")
+    return found.withColumn("n_chars", F.when(F.size("findings") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))) \
+        .select(*COLUMNS)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
