@@ -10,7 +10,12 @@ ABSTAIN = -1
 TIED = 0.25
 
 
-def label_model(votes: np.ndarray, start: np.ndarray, given: float = 0.5, rounds: int = 25) -> tuple[np.ndarray, np.ndarray]:
+#: Rows that are worked on at once as a full matrix.
+ROWS_AT_ONCE = 512
+
+
+def label_model(votes: np.ndarray, start: np.ndarray, given: float = 0.5, rounds: int = 25,
+                counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Probability of label 1 for each row of ``votes``, and each voter's accuracy.
 
     Expectation-maximisation of a generative model: a hidden label makes each
@@ -18,40 +23,59 @@ def label_model(votes: np.ndarray, start: np.ndarray, given: float = 0.5, rounds
     beyond what the label explains share their weight, so that ten copies of
     one rule count as one.  ``start`` is a first guess of the probabilities; where
     it comes from labels that are right with probability ``given``, it keeps its
-    say beside the voters.
+    say beside the voters.  A row stands for as many texts as ``counts`` says.
+
+    Most voters say nothing about most texts, so only what they say is held.
     """
-    said = np.stack([(votes == value).astype(np.float32) for value in (1, 0, ABSTAIN)])
-    belief = np.clip(start.astype(np.float32), 0.01, 0.99)
-    weight = np.ones(votes.shape[1], dtype=np.float32)
+    counts = np.ones(len(votes)) if counts is None else counts.astype(np.float64)
+    voters = votes.shape[1]
+    said = [np.nonzero(votes == value) for value in (1, 0)]
+    belief = np.clip(start.astype(np.float64), 0.01, 0.99)
+    weight = np.ones(voters)
     known = np.log(given / (1 - given)) * (2 * start - 1)
+
+    def per_voter(share: np.ndarray) -> np.ndarray:
+        """How many texts, weighted by ``share``, each voter calls 1 and 0."""
+        return np.stack([np.bincount(voter, weights=share[row], minlength=voters) for row, voter in said])
+
     for step in range(rounds):
         like = []
-        for share in (belief, 1 - belief):
-            like.append((np.einsum("i,vij->vj", share, said) + 0.5) / (share.sum() + 1.5))
+        for share in (belief * counts, (1 - belief) * counts):
+            called = per_voter(share)
+            like.append((np.vstack([called, share.sum() - called.sum(0)]) + 0.5) / (share.sum() + 1.5))
         odds = np.log(like[0]) - np.log(like[1])
         if step == 2:
-            rest = said[0] - np.outer(belief, like[0][0] - like[1][0]) - like[1][0]
-            rest /= np.linalg.norm(rest, axis=0) + 1e-9
-            tied = np.abs(rest.T @ rest)
+            together = np.zeros((voters, voters))
+            for i in range(0, len(votes), ROWS_AT_ONCE):
+                rows = slice(i, i + ROWS_AT_ONCE)
+                rest = (votes[rows] == 1) - np.outer(belief[rows], like[0][0] - like[1][0]) - like[1][0]
+                rest = (rest * np.sqrt(counts[rows])[:, None]).astype(np.float32)
+                together += rest.T @ rest
+            norm = np.sqrt(np.diag(together)) + 1e-9
+            tied = np.abs(together / np.outer(norm, norm))
             weight = 1 / np.maximum(1, np.where(tied > TIED, tied, 0).sum(1))
-        prior = np.clip(belief.mean(), 0.01, 0.99)
-        total = np.log(prior / (1 - prior)) + known + np.einsum("vij,vj->i", said, odds * weight)
+        prior = np.clip((belief @ counts) / max(1, counts.sum()), 0.01, 0.99)
+        total = np.log(prior / (1 - prior)) + known + (odds[2] * weight).sum()
+        for (row, voter), value in zip(said, (0, 1)):
+            total += np.bincount(row, weights=((odds[value] - odds[2]) * weight)[voter], minlength=len(votes))
         belief = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
-    right = belief @ said[0] + (1 - belief) @ said[1]
-    return belief, right / np.maximum(1, said[:2].sum((0, 1)))
+    right = per_voter(belief * counts)[0] + per_voter((1 - belief) * counts)[1]
+    return belief, right / np.maximum(1, per_voter(counts).sum(0))
 
 
 def fit_linear(features: np.ndarray, target: np.ndarray, ridge: float = 1.0, rounds: int = 12) -> np.ndarray:
     """Weights of a logistic regression on soft labels by Newton's method; the last one is the intercept."""
-    x = np.hstack([features, np.ones((len(features), 1))], dtype=np.float32)
-    penalty = np.full(x.shape[1], ridge)
+    penalty = np.full(features.shape[1] + 1, ridge)
     penalty[-1] = 1e-6
-    weights = np.zeros(x.shape[1])
+    weights = np.zeros(len(penalty))
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (target - p) - penalty * weights
-        curve = ((x * np.maximum(p * (1 - p), 1e-4).astype(np.float32)[:, None]).T @ x).astype(np.float64)
-        curve[np.diag_indices_from(curve)] += penalty
+        slope, curve = -penalty * weights, np.diag(penalty)
+        for i in range(0, len(features), ROWS_AT_ONCE):
+            rows = features[i:i + ROWS_AT_ONCE]
+            x = np.hstack([rows, np.ones((len(rows), 1))], dtype=np.float32, casting="unsafe")
+            p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+            slope += x.T @ (target[i:i + ROWS_AT_ONCE] - p)
+            curve += x.T @ (x * np.maximum(p * (1 - p), 1e-4).astype(np.float32)[:, None])
         change = np.linalg.solve(curve, slope)
         weights += change * min(1.0, 10 / (np.abs(change).max() + 1e-9))
         if np.abs(change).max() < 1e-4:

@@ -8,7 +8,8 @@ shapes is trained on those labels.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -116,22 +117,46 @@ def votes(measures: np.ndarray) -> np.ndarray:
     return np.where(measures >= bad, 0, np.where(measures <= good, 1, ABSTAIN))
 
 
-def fit(texts: pa.Array) -> np.ndarray:
-    """Weights of the scorer, its intercept last; without texts all weights are 0."""
+def _patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each pattern of votes in a task and how many texts have it."""
+    total: Counter[bytes] = Counter()
+    for batch in batches:
+        for measures, _ in measured(batch.column("text")):
+            total.update(row.tobytes() for row in votes(measures).astype(np.int8))
+    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.binary()), pa.array(list(total.values()), pa.int64())], ["pattern", "n"])
+
+
+def probable_labels(docs: DataFrame) -> dict[bytes, float]:
+    """How likely a text with each pattern of votes is good, by the votes on all documents.
+
+    The labellers can form ``3 ** len(LABELLERS)`` patterns at most.
+    """
+    rows = docs.select("text").mapInArrow(_patterns, "pattern binary, n bigint").groupBy("pattern").agg(F.sum("n").alias("n")) \
+        .orderBy("pattern").collect()
+    if not rows:
+        return {}
+    said = np.frombuffer(b"".join(r["pattern"] for r in rows), dtype=np.int8).reshape(len(rows), -1)
+    belief, _ = label_model(said, np.where((said == 0).any(1), 0.0, 1.0), given=FIRST_GUESS_TRUST, counts=np.array([r["n"] for r in rows]))
+    return {bytes(r["pattern"]): float(p) for r, p in zip(rows, belief)}
+
+
+def fit(texts: pa.Array, labels: Mapping[bytes, float]) -> np.ndarray:
+    """Weights of the scorer, its intercept last, from texts and the label of each pattern of votes; without texts all are 0."""
     if not len(texts):
         return np.zeros(BUCKETS + 1)
     measures, features = (np.concatenate(x) for x in zip(*measured(texts)))
-    said = votes(measures)
-    belief, _ = label_model(said, np.where((said == 0).any(1), 0.0, 1.0), given=FIRST_GUESS_TRUST)
-    return fit_linear(features, belief, ridge=0.1)
+    target = np.array([labels[row.tobytes()] for row in votes(measures).astype(np.int8)])
+    return fit_linear(features, target, ridge=0.1)
 
 
 def fit_on(docs: DataFrame) -> np.ndarray:
-    """Fits on at most ``FIT_ROWS`` documents, chosen by a hash of their ids."""
+    """The labellers' accuracies come from all documents, the scorer's weights from
+    at most ``FIT_ROWS`` of them, chosen by a hash of their ids."""
+    labels = probable_labels(docs)
     chosen = docs.where(F.length("text") <= FIT_CHARS).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_ROWS)
     rows = docs.select("doc_id", "text").where(F.length("text") <= FIT_CHARS).join(F.broadcast(chosen), "doc_id") \
         .orderBy(F.xxhash64("doc_id"), "doc_id", "text").select("text").limit(FIT_ROWS).toArrow().combine_chunks()
-    return fit(rows.column("text").chunk(0) if rows.num_rows else pa.array([], pa.string()))
+    return fit(rows.column("text").chunk(0) if rows.num_rows else pa.array([], pa.string()), labels)
 
 
 def _score(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -146,6 +171,7 @@ def scored(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """The rows of ``docs`` with ``quality``, from 0 to 1; texts from 0.5 on are worth keeping.
 
     Null and empty texts have no word shapes and score by the intercept alone.
+    Each row is scored by itself, repeated or not, and texts of any length whole.
     All columns are kept; one named ``quality`` is replaced.
     """
     docs = docs.drop("quality")

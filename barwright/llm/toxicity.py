@@ -27,7 +27,7 @@ from barwright.llm.shingles import byte_lengths, joined_bytes, mix
 LEXICON = ("bastard", "bitch", "clown", "crap", "disgusting", "dumb", "fool", "idiot", "imbecile", "loser",
            "moron", "pathetic", "scum", "stupid", "trash", "ugly", "vermin", "worthless")
 #: Labelled rows that the classifier is fitted on at most, the longest text among them, and its number of voters.
-FIT_ROWS, FIT_CHARS, VOTERS = 6_000, 100_000, 250
+FIT_ROWS, FIT_CHARS, VOTERS = 6_000, 200_000, 400
 #: How often the given labels are taken to be right.
 LABEL_TRUST = 0.995
 #: Shares of a text's words from which a voter speaks up.
@@ -185,7 +185,8 @@ def _score(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]
 def scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows of ``docs`` with ``score``, from 0 to 1, higher for toxic texts; it depends on the text alone.
 
-    Null and empty texts score as texts in which no voter speaks.  All columns
+    Null and empty texts score as texts in which no voter speaks.  Each row is
+    scored by itself, repeated or not, and texts of any length whole.  All columns
     are kept; one named ``score`` is replaced.
     """
     docs = docs.drop("score")
