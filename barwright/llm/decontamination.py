@@ -28,6 +28,9 @@ RUN_CHARS = 1 << 20
 #: Passages aligned at once.
 ALIGNED = 1 << 14
 
+#: Longest pattern whose repetitions count once.
+PERIODS = 4
+
 _FILTER_BITS = 22
 
 
@@ -61,6 +64,29 @@ def _grams(codes: np.ndarray) -> np.ndarray:
     return twelve ^ (twelve >> np.uint64(32))
 
 
+def _unrepeated(codes: np.ndarray) -> np.ndarray:
+    """Places of ``codes`` without what only repeats the 1 to ``PERIODS`` characters before it.
+
+    Of a run such as a ruled line, one q-gram per character of its period is
+    left.  All q-grams of longer runs would meet all those of every other run.
+    """
+    kept = np.arange(len(codes))
+    for period in range(1, PERIODS + 1):
+        now = codes[kept]
+        again = np.zeros(len(now) + 1, dtype=np.int8)
+        again[period:-1] = (now[period:] == now[:-period]) & (now[period:] != 0)
+        edges = np.diff(again, prepend=0)
+        begin, end = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+        # whole periods go, so that what follows the run keeps its distance to the pattern
+        excess = (end - begin - (GRAM - 1)) // period * period
+        begin, excess = begin[excess > 0], excess[excess > 0]
+        if len(begin):
+            gone = np.zeros(len(now), dtype=bool)
+            gone[_spread(begin, excess)] = True
+            kept = kept[~gone]
+    return kept
+
+
 def _spread(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
     """``count`` successive numbers from each ``begin`` on."""
     total = np.cumsum(count)
@@ -71,7 +97,10 @@ class Passages:
     """Benchmark items, one after the other, and an index of their q-grams."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        texts = [(item, codes) for item, text in items if len(codes := _codes([text.strip()])[:-1]) >= GRAM]
+        folded = ((item, _codes([text.strip()])[:-1]) for item, text in items)
+        # what is left of an item that is nothing but a repeated pattern tells no document apart
+        texts = [(item, short) for item, codes in folded
+                 if len(short := codes[_unrepeated(codes)]) >= (GRAM if len(short) == len(codes) else 2 * GRAM)]
         self.items = np.array([item for item, _ in texts], dtype=np.int64)
         self.codes = np.concatenate([np.zeros(0, np.uint32), *(t for _, t in texts)]).astype(np.int64)
         sizes = np.array([len(t) for _, t in texts], dtype=np.int64)
@@ -180,7 +209,10 @@ def _search(batches: Iterator[pa.RecordBatch], passages) -> Iterator[pa.RecordBa
             if text is None or size > RUN_CHARS:
                 if rows:
                     ends = np.cumsum([len(t) + 1 for _, t in rows])
-                    owner, passage, start, stop, edits = index.find(_codes([t for _, t in rows]))
+                    codes = _codes([t for _, t in rows])
+                    kept = _unrepeated(codes)
+                    owner, passage, start, stop, edits = index.find(codes[kept])
+                    start, stop = kept[np.maximum(start, 0)], kept[stop - 1] + 1
                     row = np.searchsorted(ends, stop - 1, side="right")
                     item = index.items[owner]
                     order = np.lexsort((passage, item, row))
@@ -215,8 +247,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     them; ``text_key`` is a hash of the text, which tells rows apart that
     repeat a ``doc_id``.  Case and kinds of white space don't count.  Documents
     without passages give no rows, nor do null and empty texts and items of
-    fewer than 12 characters.  Repeated items and rows count once; other
-    columns are ignored.
+    fewer than 12 characters.  Of a run that repeats up to 4 characters, such as
+    a ruled line, a few characters count, on either side; items that are nothing
+    else give no rows.  Texts of any length
+    are read whole.  Repeated items and rows count once; other columns are
+    ignored, and an empty table of either kind gives no rows.
     """
     spark = docs.sparkSession
     items = benchmark.where("text is not null").select("item_id", "text").distinct()
