@@ -1,9 +1,9 @@
-"""License notices in texts, recognised by templates of their usual wordings.
+"""License notices in texts, recognised by what templates of their wordings save in compression.
 
-A template is looked for around the word that names its license.  Names and
-versions must be there, and few other words may differ.  Where templates
-overlap, the one with most words in common counts, and among equals the one
-that saves the most bytes as a raw zstandard dictionary for these words.
+Around each word that may name a license, the block of text is compressed with
+the wordings of every license it may name as a raw zstandard dictionary.  The
+templates are ranked by how much smaller the block becomes, and the first whose
+wording differs in few words, none of them a name or version, is the notice.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache, partial
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -43,10 +44,22 @@ def _gnu(kind: str, short: str, *versions: str) -> tuple[str, ...]:
     return (*_granted(*names), *(f"{published}, either version {v} of the License" for v in versions))
 
 
-def _commons(short: str, full: str) -> tuple[str, ...]:
-    full = f"Creative Commons {full} 4.0"
-    return _granted(f"CC {short} 4.0", f"CC-{short} 4.0", f"CC-{short}-4.0", full, f"{full} License", f"{full} International",
-                    f"{full} International License")
+def _commons(short: str, full: str) -> dict[str, tuple[str, ...]]:
+    """Wordings of a Creative Commons license by version."""
+    out = {}
+    for version, ported in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic")):
+        name = f"Creative Commons {full} {version}"
+        out[f"CC-{short}-{version}"] = _granted(f"CC {short} {version}", f"CC-{short} {version}", f"CC-{short}-{version}", name,
+                                                f"{name} License", f"{name} {ported}", f"{name} {ported} License")
+    return out
+
+
+_BSD = "redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+_BSD_TWO = (f"{_BSD}: redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+            "disclaimer. redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+            "disclaimer in the documentation and/or other materials provided with the distribution")
+_BSD_THREE = (f"{_BSD_TWO}. neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+              "products derived from this software without specific prior written permission")
 
 
 #: Wordings by license.  Capitals and digits mark the names and versions that must be there.
@@ -54,15 +67,24 @@ TEMPLATES = {
     "AGPL-3.0": _gnu("Affero ", "AGPL", "3", "3.0"),
     "Apache-2.0": _granted("Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0 License", "Apache 2.0",
                            "Apache-2.0 License", "Apache-2.0"),
-    "BSD-3-Clause": (*_granted("BSD 3-Clause License", "3-Clause BSD License", "BSD-3-Clause License", "BSD-3-Clause", "new BSD License"),
-                     "redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
-    "CC-BY-4.0": _commons("BY", "Attribution"),
-    "CC-BY-NC-4.0": _commons("BY-NC", "Attribution-NonCommercial"),
-    "CC-BY-SA-4.0": _commons("BY-SA", "Attribution-ShareAlike"),
+    "BSD": (*_granted("BSD License", "BSD-style License"), _BSD),
+    "BSD-2-Clause": (*_granted("BSD 2-Clause License", "2-Clause BSD License", "BSD-2-Clause License", "BSD-2-Clause", "simplified BSD License"), _BSD_TWO),
+    "BSD-3-Clause": (*_granted("BSD 3-Clause License", "3-Clause BSD License", "BSD-3-Clause License", "BSD-3-Clause", "new BSD License"), _BSD_THREE),
+    "BSL-1.0": _granted("Boost Software License, version 1.0", "Boost Software License 1.0", "Boost Software License", "BSL-1.0"),
+    "CC0-1.0": (*_granted("CC0 1.0 Universal", "CC0 1.0", "CC0-1.0", "CC0", "Creative Commons Zero License"), "CC0 1.0 Universal"),
+    **_commons("BY", "Attribution"),
+    **_commons("BY-NC", "Attribution-NonCommercial"),
+    **_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    **_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    **_commons("BY-ND", "Attribution-NoDerivatives"),
+    **_commons("BY-SA", "Attribution-ShareAlike"),
+    "EPL-1.0": _granted("Eclipse Public License 1.0", "Eclipse Public License v1.0", "Eclipse Public License, version 1.0", "EPL 1.0", "EPL-1.0"),
+    "EPL-2.0": _granted("Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License, version 2.0", "EPL 2.0", "EPL-2.0"),
     "GPL": _gnu("", "GPL"),
     "GPL-2.0": _gnu("", "GPL", "2", "2.0"),
     "GPL-3.0": _gnu("", "GPL", "3", "3.0"),
+    "ISC": (*_granted("ISC License"), *_granted("ISC", leads=_LEADS[1:]),
+            "permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     "LGPL": _gnu("Lesser ", "LGPL"),
     "LGPL-2.1": _gnu("Lesser ", "LGPL", "2.1"),
     "LGPL-3.0": _gnu("Lesser ", "LGPL", "3", "3.0"),
@@ -71,8 +93,11 @@ TEMPLATES = {
                 "associated documentation files",
     "MPL-2.0": _granted("Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0",
                         "Mozilla Public License v2.0", "MPL 2.0", "MPL-2.0"),
+    "Unlicense": (*_granted("Unlicense"), "this is free and unencumbered software released into the public domain"),
     "reserved": "all rights reserved",
 }
+#: Effort of the compressor, and bytes by which two templates must differ to be told apart by it; the wording decides between closer ones.
+LEVEL, ALIKE = 3, 4
 #: Share of a template's words that may differ, names and versions aside.
 DIFFERENT_WORDS = 0.15
 
@@ -97,6 +122,8 @@ class Template:
         self.place = self.words.index(self.anchor)
         self.joined = self.words[0] in ("and", "or")
         self.edits = 0 if self.joined else int(DIFFERENT_WORDS * len(self.words))
+        #: Wordings of the same name differ only in what leads to it.
+        self.name = text[text.index(next(w for w in _WORD.findall(text) if w.lower() == named[0])):].lower() if named else text
         self.pairs = {pair for pair in zip(self.words, self.words[1:]) if set(pair) <= set(self.telling)}
 
     def match(self, words: list[str], at: int) -> tuple[int, int, int] | None:
@@ -121,46 +148,89 @@ class Template:
             return None
         return begin + start, begin + end, edits
 
-    def saved(self, text: str) -> int:
-        """Bytes that the template saves as a dictionary for ``text``."""
-        data = text.lower().encode("utf-8", "replace")
-        words = zstandard.ZstdCompressionDict(self.text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        return len(zstandard.ZstdCompressor().compress(data)) - len(zstandard.ZstdCompressor(dict_data=words).compress(data))
+
+class Name:
+    """All wordings that put a text under a license by one of its names, and a compressor that knows them."""
+
+    def __init__(self, templates: list[Template]):
+        self.templates, self.license = templates, templates[0].license
+        #: Names and versions that every one of them holds.
+        self.telling = set.intersection(*(set(t.telling) for t in templates))
+        words = zstandard.ZstdCompressionDict("\n".join(w for t in templates for w in t.words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        words.precompute_compress(level=LEVEL)
+        self.compressor = zstandard.ZstdCompressor(dict_data=words)
+
+
+class Notice(NamedTuple):
+    """A template confirmed at words ``first`` to ``end``, and the bytes that its name saved there."""
+
+    saved: int
+    template: Template
+    first: int
+    end: int
+    edits: int
+
+    def rank(self) -> tuple[int, int, int, int]:
+        return -self.saved, self.edits - len(self.template.words), self.edits, self.first
 
 
 class Notices:
     """Templates by the words that they are found by."""
 
     def __init__(self, templates: Iterable[tuple[str, str]]):
-        self.templates = defaultdict(list)
+        named: dict[str, dict[tuple[str, str], list[Template]]] = defaultdict(lambda: defaultdict(list))
         for license, text in templates:
             template = Template(license, text)
-            self.templates[template.anchor].append(template)
-        anchors = "|".join(re.escape(a).replace("license", "licen[cs]e") for a in sorted(self.templates))
+            named[template.anchor][license, template.name].append(template)
+        self.names = {anchor: [Name(group) for group in groups.values()] for anchor, groups in named.items()}
+        every = {anchor: [t for name in names for t in name.templates] for anchor, names in self.names.items()}
+        #: Words before and after an anchor that its templates may reach.
+        self.reach = {anchor: (max(t.place + t.edits for t in ts), max(len(t.words) - t.place + t.edits for t in ts)) for anchor, ts in every.items()}
+        self.plain = zstandard.ZstdCompressor(level=LEVEL)
+        self.ranked = lru_cache(maxsize=4096)(self._ranked)
+        anchors = "|".join(re.escape(a).replace("license", "licen[cs]e") for a in sorted(self.names))
         #: What a text with a notice holds; read by a linear-time matcher over whole columns.
         self.hints = f"(?i)(?:^|[^0-9a-z])(?:{anchors})(?:[^0-9a-z]|$)"
 
+    def _ranked(self, block: str, at: int) -> list[Notice]:
+        """Notices around word ``at`` of a block: those of the name that saves most bytes among all whose wording is there."""
+        data, words = block.encode("utf-8", "replace"), block.split("\n")
+        size, present = len(self.plain.compress(data)), set(words)
+        found: list[Notice] = []
+        sizes = [(size - len(name.compressor.compress(data)), name) for name in self.names[words[at]] if name.telling <= present]
+        for saved, name in sorted(sizes, key=lambda x: -x[0]):
+            best = max((n.saved for n in found if not n.template.joined), default=saved)
+            # other names of a license found are looked at too, for the wording that differs least
+            if saved <= 0 or saved < best - ALIKE and name.license not in {n.template.license for n in found}:
+                continue
+            found += [Notice(max(saved, best), t, *match) for t in name.templates if (match := t.match(words, at))]
+        return found
+
     def find(self, text: str) -> list[tuple[str, int, int, int]]:
         """``(license, start, end, differing words)`` of every notice, in the text's order."""
         words = _words(text)
-        near = [(template, *match) for at, word in enumerate(words) if word in self.templates
-                for template in self.templates[word] if (match := template.match(words, at))]
-        matches, ends = [], set()
-        for match in sorted(near, key=lambda m: m[1]):
-            if not match[0].joined or match[1] in ends:
-                matches.append(match)
-                ends.add(match[2])
-        if not matches:
-            return []
-        places = [m.span() for m in _WORD.finditer(text)]
-        ranked = sorted((edits - len(template.words), edits, -template.saved(text[places[first][0]:places[end - 1][1]]), first, end, template.license)
-                        for template, first, end, edits in matches)
+        near = []
+        for at, word in enumerate(words):
+            if word in self.names:
+                before, after = self.reach[word]
+                begin = max(0, at - before)
+                near += [n._replace(first=n.first + begin, end=n.end + begin)
+                         for n in self.ranked("\n".join(words[begin:at + after]), at - begin)]
+        notices, ends = [], set()
+        for notice in sorted(near, key=lambda n: n.first):
+            if not notice.template.joined or notice.first in ends:
+                notices.append(notice)
+                ends.add(notice.end)
         found, taken = [], bytearray(len(words))
-        for _, edits, _, first, end, license in ranked:
-            if not any(taken[first:end]):
-                taken[first:end] = b"\1" * (end - first)
-                found.append((first, end, license, edits))
-        return [(license, places[first][0], places[end - 1][1], edits) for first, end, license, edits in sorted(found)]
+        for notice in sorted(notices, key=Notice.rank):
+            if not any(taken[notice.first:notice.end]):
+                taken[notice.first:notice.end] = b"\1" * (notice.end - notice.first)
+                found.append(notice)
+        # another wording of the same license may fit the same words better
+        edits = {(n.template.license, n.first, n.end): n.edits for n in sorted(notices, key=lambda n: -n.edits)}
+        places = [m.span() for m in _WORD.finditer(text)] if found else []
+        return [(n.template.license, places[n.first][0], places[n.end - 1][1], edits[n.template.license, n.first, n.end])
+                for n in sorted(found, key=lambda n: n.first)]
 
 
 def wordings(templates: Mapping[str, str | Iterable[str]]) -> tuple[tuple[str, str], ...]:
@@ -190,8 +260,8 @@ def license_notices(docs: DataFrame, templates: Mapping[str, str | Iterable[str]
     """``doc_id``, ``license``, ``start``, ``end`` and ``different_words``: one row per notice found.
 
     Positions count characters.  Documents without notices give no rows, nor do
-    null and empty texts; repeated rows give repeated notices; other columns
-    are ignored.  ``templates`` holds one or more wordings by license; their
+    null and empty texts; repeated rows give repeated notices; texts of any
+    length are read whole; other columns are ignored.  ``templates`` holds one or more wordings by license; their
     capitalised words and those with digits must be in a notice.
     """
     return docs.select("doc_id", "text").mapInArrow(
