@@ -71,7 +71,7 @@ TEMPLATES = {
     "BSD-2-Clause": (*_granted("BSD 2-Clause License", "2-Clause BSD License", "BSD-2-Clause License", "BSD-2-Clause", "simplified BSD License"), _BSD_TWO),
     "BSD-3-Clause": (*_granted("BSD 3-Clause License", "3-Clause BSD License", "BSD-3-Clause License", "BSD-3-Clause", "new BSD License"), _BSD_THREE),
     "BSL-1.0": _granted("Boost Software License, version 1.0", "Boost Software License 1.0", "Boost Software License", "BSL-1.0"),
-    "CC0-1.0": (*_granted("CC0 1.0 Universal", "CC0 1.0", "CC0-1.0", "CC0", "Creative Commons Zero License"), "CC0 1.0 Universal"),
+    "CC0-1.0": _granted("CC0 1.0 Universal", "CC0 1.0", "CC0-1.0", "CC0", "Creative Commons Zero License"),
     **_commons("BY", "Attribution"),
     **_commons("BY-NC", "Attribution-NonCommercial"),
     **_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
