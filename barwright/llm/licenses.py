@@ -96,8 +96,8 @@ TEMPLATES = {
     "Unlicense": (*_granted("Unlicense"), "this is free and unencumbered software released into the public domain"),
     "reserved": "all rights reserved",
 }
-#: Effort of the compressor, and bytes by which two templates must differ to be told apart by it; the wording decides between closer ones.
-LEVEL, ALIKE = 3, 4
+#: Effort of the compressor (below 12 it misses long matches), and bytes by which two templates must differ to be told apart by it; the wording decides between closer ones.
+LEVEL, ALIKE = 12, 4
 #: Share of a template's words that may differ, names and versions aside.
 DIFFERENT_WORDS = 0.15
 
