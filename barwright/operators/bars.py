@@ -128,6 +128,28 @@ def fill_gaps(bars: DataFrame, limit: int = 3, direction: str = "future",
     return bars.withColumns(filled)
 
 
+def fill_gaps_in_slices(bars: DataFrame, slice_: Column, order: str = "date", limit: int = 3, direction: str = "future",
+                        keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
+    """As ``fill_gaps``, for series too long for one task, such as intraday bars.
+
+    ``slice_`` cuts each series into stretches of time that rise with
+    ``order``, e.g. months.  A slice is filled by itself, with the nearest
+    ``limit`` rows of the slices it takes values from beside it; only these
+    edge rows of a series are ever ordered together.
+    """
+    own, near = [*keys, "_slice"], F.col(order).asc() if direction == "future" else F.col(order).desc()
+    far = F.col(order).desc() if direction == "future" else F.col(order).asc()
+    rows = bars.withColumn("_slice", slice_)
+    edges = rows.withColumn("_at", F.row_number().over(Window.partitionBy(*own).orderBy(near))).where(F.col("_at") <= limit).drop("_at")
+    # the slices just left behind when the next edge rows come up
+    before = Window.partitionBy(*keys).orderBy(near).rowsBetween(-limit, -1)
+    left = F.filter(F.array_distinct(F.collect_list("_slice").over(before)), lambda s: s != F.col("_slice"))
+    visits = edges.withColumn("_left", left).withColumn("_slice", F.explode("_left")).drop("_left").withColumn("_own", F.lit(False))
+    w = Window.partitionBy(*own).orderBy(far).rowsBetween(-limit, Window.currentRow)
+    filled = {c: F.last(_missing_as_null(c), ignorenulls=True).over(w) for c in VALUE_FIELDS if c in bars.columns}
+    return rows.withColumn("_own", F.lit(True)).unionByName(visits).withColumns(filled).where("_own").select(*bars.columns)
+
+
 def _missing_as_null(c: str) -> Column:
     col = F.col(c)
     return col if c == "volume" else nan_to_null(col)
@@ -284,3 +306,30 @@ def split_candidates(bars: DataFrame, jump: float = 1.8, tolerance: float = 0.05
     return rows.where(F.col("prev_close").isNotNull() & hit).select(
         "symbol", "date", "prev_date", "prev_close", "close", ratio.alias("ratio"),
         whole.cast("int").alias("factor"))
+
+
+def share_splits(bars: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """De-duplicated bars with ``split``: what the prices before each bar must be multiplied by, null where no split lies.
+
+    A split lies between two closes above 0 that follow one another if the
+    greater is close to ``k`` times the smaller, ``k`` being a whole number from 2 on.
+    """
+    close = F.when(nan_to_null(F.col("close")) > 0, F.col("close"))
+    before = F.last(close, ignorenulls=True).over(Window.partitionBy("symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, -1))
+    ratio = F.greatest(close, "_before") / F.least(close, "_before")
+    times = F.floor(ratio + 0.5)
+    split = F.when(F.col("_before").isNotNull() & close.isNotNull() & (times >= 2) & (F.abs(ratio - times) <= tolerance * times),
+                   F.when(close < F.col("_before"), 1 / times).otherwise(times.cast("double")))
+    return bars.withColumn("_before", before).withColumn("split", split).drop("_before")
+
+
+def split_adjusted(bars: DataFrame) -> DataFrame:
+    """De-duplicated bars with prices and volumes rescaled to the shares of the latest bar.
+
+    ``price_factor`` is what a bar's prices were multiplied by: the product of
+    all later splits.  Rows and nulls stay; NaN counts as null.
+    """
+    later = Window.partitionBy("symbol").orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    rows = share_splits(bars).withColumn("price_factor", F.coalesce(F.product("split").over(later), F.lit(1.0)))
+    return rows.select("symbol", "date", *[(nan_to_null(F.col(c)) * F.col("price_factor")).alias(c) for c in ("open", "high", "low", "close")],
+                       (F.col("volume") / F.col("price_factor")).alias("volume"), "price_factor")

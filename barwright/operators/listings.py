@@ -197,6 +197,27 @@ def merge_listings(listing_rows: DataFrame, priority: Sequence[str] = SOURCE_PRI
                  F.array_join(F.transform(srcs, lambda s: s["source"]), ", ").alias("sources")))
 
 
+def last_merged(listings: DataFrame, merged_path: str = f"{LISTING_DIRECTORY}/{MERGED_OUTPUT_NAME}") -> DataFrame:
+    """The listing that the last merge wrote, a row per symbol: each column's first non-null value by line."""
+    rows = listings.where(F.col("file_path") == merged_path).select(
+        strip_ws(F.col("symbol_text")).alias("symbol"), F.col("name_text").alias("description"), "exchange", F.struct("line_no", "listing_id").alias("_at"))
+    return rows.where(F.col("symbol") != "").groupBy("symbol").agg(
+        *[F.min_by(c, F.when(F.col(c).isNotNull(), F.col("_at"))).alias(c) for c in ("description", "exchange")])
+
+
+def listing_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Symbols that a new merged listing adds, removes or describes differently, with the values of either side."""
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("symbol", F.col("description").alias(f"{name}_description"), F.col("exchange").alias(f"{name}_exchange"),
+                           F.lit(True).alias(f"_{name}"))
+
+    both = side(before, "old").join(side(after, "new"), "symbol", "full")
+    same = F.col("old_description").eqNullSafe(F.col("new_description")) & F.col("old_exchange").eqNullSafe(F.col("new_exchange"))
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").when(~same, "changed")
+    return both.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        "symbol", "change", "old_description", "old_exchange", "new_description", "new_exchange")
+
+
 def symbol_provenance(listing_rows: DataFrame, priority: Sequence[str] = SOURCE_PRIORITY) -> DataFrame:
     """The distinct sources listing each symbol, in priority order."""
     rows = ranked_rows(listing_rows, priority)

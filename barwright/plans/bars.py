@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import bars as ops
 from ..operators import approx
@@ -71,6 +72,17 @@ def approx_volume_by_year(spark: SparkSession, root: str) -> DataFrame:
     return approx.volume_by_year(ops.dedupe_bars(_quotes(spark, root)))
 
 
+def split_adjusted_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Every series rescaled across its share splits, so that charts and returns over all of it make sense."""
+    return ops.split_adjusted(ops.dedupe_bars(_quotes(spark, root)))
+
+
+def share_splits(spark: SparkSession, root: str) -> DataFrame:
+    """The splits found: symbol, first day on the new shares, and what earlier prices are multiplied by."""
+    found = ops.share_splits(ops.dedupe_bars(_quotes(spark, root)))
+    return found.where(F.col("split").isNotNull()).select("symbol", "date", F.col("split").alias("factor"))
+
+
 # -- the same results stated in DuckDB SQL; tests/ compares them with the queries --
 
 DEDUPE_BARS_SQL = """
@@ -216,3 +228,21 @@ f AS (SELECT *, close / prev_close AS ratio,
 SELECT symbol, date, prev_date, prev_close, close, ratio, CAST(round(factor, 0) AS INTEGER) AS factor
 FROM f WHERE factor >= 1.8 AND abs(factor - round(factor, 0)) < least(round(factor, 0) * 0.05, 0.25)
 """
+
+_SPLITS_SQL = f"""
+SELECT *, CASE WHEN k >= 2 AND abs(r - k) <= 0.1 * k THEN CASE WHEN c < p THEN 1.0 / k ELSE k END END AS split
+FROM (SELECT *, greatest(c, p) / least(c, p) AS r, floor(greatest(c, p) / least(c, p) + 0.5) AS k
+      FROM (SELECT *, last_value(c IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS p
+            FROM (SELECT *, CASE WHEN close > 0 AND NOT isnan(close) THEN close END AS c FROM ({DEDUPE_BARS_SQL}))))
+"""
+
+SHARE_SPLITS_SQL = f"SELECT symbol, date, split AS factor FROM ({_SPLITS_SQL}) WHERE c IS NOT NULL AND p IS NOT NULL AND split IS NOT NULL"
+
+SPLIT_ADJUSTED_BARS_SQL = f"""
+WITH f AS (SELECT *, coalesce(product(CASE WHEN c IS NOT NULL AND p IS NOT NULL THEN split END)
+                              OVER (PARTITION BY symbol ORDER BY date DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1.0) AS price_factor
+           FROM ({_SPLITS_SQL}))
+SELECT symbol, date, {", ".join(f"CASE WHEN NOT isnan({c}) THEN {c} END * price_factor AS {c}" for c in ("open", "high", "low", "close"))},
+       volume / price_factor AS volume, price_factor
+FROM f
+"""

@@ -67,6 +67,23 @@ def run_merge_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     return merged
 
 
+def run_listing_update(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Merge the listing directory anew, note what changed, and only then replace the merged listing kept at ``out``.
+
+    The first run compares with the listing that the last merge left among the
+    listing files.  Each version holds the ``listing`` and its ``changes``,
+    which are returned.
+    """
+    t = Tables(spark, root)
+    existing = current_version(spark, out)
+    before = spark.read.parquet(f"{existing}/listing") if existing else lst.last_merged(t.listings())
+    version = new_version(out)
+    lst.merge_listings(lst.read_listings(t.listing_files(), t.listings())).write.parquet(f"{version}/listing")
+    lst.listing_changes(before, spark.read.parquet(f"{version}/listing")).write.parquet(f"{version}/changes")
+    publish(spark, out, version)
+    return spark.read.parquet(f"{version}/changes")
+
+
 # -- ingest --------------------------------------------------------------------
 
 def run_ingest_job(spark: SparkSession, root: str, out: str, settings: RunSettings = DEFAULTS,

@@ -98,6 +98,11 @@ def merge_listings(spark: SparkSession, root: str) -> DataFrame:
     return lst.merge_listings(lst.read_listings(t.listing_files(), t.listings()))
 
 
+def listing_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which symbols came, left or changed between the last merged listing and a new merge."""
+    return lst.listing_changes(lst.last_merged(_t(spark, root).listings()), merge_listings(spark, root))
+
+
 def symbol_provenance(spark: SparkSession, root: str) -> DataFrame:
     """The sources listing each symbol, in priority order."""
     t = _t(spark, root)
@@ -363,6 +368,17 @@ SELECT s.sym AS symbol, d.description, e.exchange, s.sources
 FROM s LEFT JOIN d ON d.sym = s.sym AND d.k = 1 LEFT JOIN e ON e.sym = s.sym AND e.k = 1
 """
 
+LISTING_CHANGES_SQL = f"""
+WITH l AS (SELECT {strip_sql('symbol_text')} AS symbol, name_text, exchange, line_no FROM listings WHERE file_path = 'data/symbol_lists/unified_symbols.csv'),
+b AS (SELECT symbol, arg_min(name_text, line_no) FILTER (name_text IS NOT NULL) AS description,
+             arg_min(exchange, line_no) FILTER (exchange IS NOT NULL) AS exchange, true AS old FROM l WHERE symbol <> '' GROUP BY symbol),
+a AS (SELECT *, true AS new FROM ({MERGE_LISTINGS_SQL}))
+SELECT symbol, CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       b.description AS old_description, b.exchange AS old_exchange, a.description AS new_description, a.exchange AS new_exchange
+FROM b FULL JOIN a USING (symbol)
+WHERE old IS NULL OR new IS NULL OR b.description IS DISTINCT FROM a.description OR b.exchange IS DISTINCT FROM a.exchange
+"""
+
 SYMBOL_PROVENANCE_SQL = f"""
 SELECT sym AS symbol, string_agg(source, ', ' ORDER BY rnk, source) AS sources, CAST(count(*) AS INTEGER) AS source_count
 FROM (SELECT DISTINCT sym, source, rnk FROM ({MERGED_ROWS_SQL}) WHERE sym IS NOT NULL AND sym <> '')

@@ -74,6 +74,9 @@ CASES = {
     "stream_quotes_dedupe": (streams.stream_quotes_dedupe, streams.STREAM_QUOTES_DEDUPE_SQL),
     "stream_series_status": (streams.stream_series_status, streams.STREAM_SERIES_STATUS_SQL),
     "stream_crypto_lines": (streams.stream_crypto_lines, streams.STREAM_CRYPTO_LINES_SQL),
+    "split_adjusted_bars": (bars.split_adjusted_bars, bars.SPLIT_ADJUSTED_BARS_SQL),
+    "share_splits": (bars.share_splits, bars.SHARE_SPLITS_SQL),
+    "listing_changes": (universe.listing_changes, universe.LISTING_CHANGES_SQL),
     "trading_gaps": (bars.trading_gaps, bars.TRADING_GAPS_SQL),
     "split_candidates": (bars.split_candidates, bars.SPLIT_CANDIDATES_SQL),
     "price_file_failures": (review.price_file_failures, review.PRICE_FILE_FAILURES_SQL),
@@ -96,7 +99,7 @@ ODD_CASES = ("dedupe_bars", "gate_series", "fill_gaps", "restatement_audit", "cl
              "validate_symbols", "build_universe", "merge_listings", "read_legacy_prices",
              "review_series", "enrich_stock_files", "standardize_crypto", "ingest_prices",
              "ingest_rejects", "ingest_summary", "monthly_bars", "performance_summary", "source_index",
-             "trading_gaps_by_calendar", "refresh_store", "repair_store", "source_overlap", "security_master", "unify_price_files")
+             "trading_gaps_by_calendar", "refresh_store", "repair_store", "split_adjusted_bars", "listing_changes", "source_overlap", "security_master", "unify_price_files")
 
 
 # At the smallest scale every crypto dump may be rejected; the larger tables have accepted ones.
