@@ -35,11 +35,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group that shares 80% of its five-word shingles: the one with the least id.
 
-    Documents without words are no copies of each other and stay, as do rows
-    without an id; rows that repeat both id and text are one document.
+    Of rows that share that id, too, one stays.  Documents without words are no
+    copies of each other and stay, as do rows without an id.
     """
-    groups = jaccard.similar_documents(docs, width=5, percent=80)
-    return _without(docs, groups.where("component_id <> doc_id"))
+    groups = saved(jaccard.similar_documents(docs, width=5, percent=80).where("doc_id IS NOT NULL"))
+    alike = groups.where("n_shingles > 0 AND doc_id = component_id")
+    first = alike.groupBy("doc_id").agg(F.min("text_key").alias("first"), F.max("text_key").alias("last")).where("first <> last")
+    others = alike.join(first, "doc_id").where("text_key <> first")
+    kept = _without(docs, groups.where("component_id <> doc_id").select("doc_id", "text_key").unionByName(others.select("doc_id", "text_key")))
+
+    repeated = saved(groups.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).count().where("count > 1").drop("count"))
+    if repeated.isEmpty():
+        return kept
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
+    repeated = small_side(repeated, repeated.count())
+    return kept.join(repeated, same, "left_anti").unionByName(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
