@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import flexible_date
+from ..functions.numbers import nan_to_null
 from ..functions.text import file_name, parent_dir_name, strip_csv, title_case
 
 DUMP_NAME = r"^historical_price_data_daily_([^_]+)_([A-Z0-9]+)\z"
@@ -85,9 +86,10 @@ def crypto_file_verdicts(crypto_files: DataFrame, crypto_lines: DataFrame) -> Da
     return judge_files(crypto_files, line_counts(crypto_lines))
 
 
-def standardize_lines(verdicts: DataFrame, crypto_lines: DataFrame, download_date: dt.date) -> DataFrame:
+def standardize_lines(verdicts: DataFrame, crypto_lines: DataFrame, download_date: dt.date,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
     """Lines of accepted dump files in the standard crypto layout, keeping
-    ``file_path`` and ``line_no`` for lineage."""
+    ``file_path`` and ``line_no`` for lineage, and the line columns named in ``keep``."""
     ok = verdicts.where(F.col("reason").isNull()).select(
         "file_path", "exchange", "trading_pair", "symbol", "position")
     rows = crypto_lines.drop("symbol").join(ok, "file_path")
@@ -95,7 +97,7 @@ def standardize_lines(verdicts: DataFrame, crypto_lines: DataFrame, download_dat
               .when(F.col("position") == 2, F.col("volume_2")))
     exchange = title_case(F.col("exchange"))
     return rows.select(
-        "file_path", "line_no",
+        "file_path", "line_no", *keep,
         flexible_date(F.col("date")).alias("date"), "open", "high", "low", "close",
         volume.cast("double").alias("volume"), "symbol", exchange.alias("exchange"), "trading_pair",
         F.concat(exchange, F.lit(" Exchange")).alias("data_source"),
@@ -119,6 +121,49 @@ def crypto_pair_overview(standard: DataFrame, as_of: dt.date) -> DataFrame:
         F.round(F.least(F.lit(1.0), F.col("bars") / days), 4).alias("coverage"))
 
 
+def _amount_columns(crypto_files: DataFrame) -> DataFrame:
+    """Per dump file, where among its volume columns the amounts in base and in
+    quote coins stand, from 1; null where no column is named for that coin.
+
+    A column ``Volume X`` counts base coins if the pair begins with ``X`` and
+    quote coins if it ends so; of several, the longest name decides.
+    """
+    pair = parse_crypto_files(crypto_files.select("file_path")).select("file_path", "trading_pair")
+    coins = F.transform(_volume_columns(F.col("header")), lambda h, i: F.struct(
+        F.regexp_extract(h, r"^Volume (.+)$", 1).alias("coin"), (i + 1).alias("place")))
+
+    def place(fits) -> Column:
+        named = F.filter("coins", lambda c: (c["coin"] != "") & fits(F.col("trading_pair"), c["coin"]))
+        longest = F.array_max(F.transform(named, lambda c: F.struct(F.length(c["coin"]), -c["place"])))
+        return -longest["col2"]
+
+    return crypto_files.select("file_path", coins.alias("coins")).join(pair, "file_path").select(
+        "file_path", place(F.startswith).alias("base_place"), place(F.endswith).alias("quote_place"))
+
+
+def crypto_composite(crypto_files: DataFrame, crypto_lines: DataFrame, download_date: dt.date) -> DataFrame:
+    """One price per trading pair and day over all exchanges.
+
+    ``price`` is the mean close weighted by the traded amount in base coins, or
+    the plain mean where no amount is known.  ``spread`` tells how far the least
+    and the greatest close lie apart.  Lines without a date or a close above 0
+    are left out.  Partial aggregates by pair and day: no line is shuffled whole.
+    """
+    lines = standardize_lines(crypto_file_verdicts(crypto_files, crypto_lines), crypto_lines, download_date, keep=("volume_1", "volume_2"))
+    rows = lines.where(F.col("date").isNotNull() & (nan_to_null(F.col("close")) > 0)).join(_amount_columns(crypto_files), "file_path")
+
+    def volume(place: str) -> Column:
+        return nan_to_null(F.when(F.col(place) == 1, F.col("volume_1")).when(F.col(place) == 2, F.col("volume_2")))
+
+    amount = F.when(F.col("base_place").isNotNull(), volume("base_place")).otherwise(volume("quote_place") / F.col("close"))
+    rows = rows.select("trading_pair", "date", "exchange", "close", F.when(amount > 0, amount).alias("amount"))
+    days = rows.groupBy("trading_pair", "date").agg(
+        F.count_distinct("exchange").alias("exchanges"),
+        F.coalesce(F.sum(F.col("close") * F.col("amount")) / F.sum("amount"), F.avg("close")).alias("price"),
+        F.sum("amount").alias("amount"), F.min("close").alias("low_close"), F.max("close").alias("high_close"))
+    return days.withColumn("spread", F.col("high_close") / F.col("low_close") - 1)
+
+
 def crypto_source(path: Column) -> Column:
     """Source of a dump file: the name of its directory."""
     return parent_dir_name(path)

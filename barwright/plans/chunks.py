@@ -18,12 +18,11 @@ unfinished one by overwriting its partition, so no bar is written twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import saved
-
 from ..operators import ingest as ing
+from ..operators.selection import ranked
 from ..session import scratch_folder
 from ..sources.tables import Tables
 from .ingest import ingest_settings, pending_with_listing
@@ -41,20 +40,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
-def _with_rank(pending: DataFrame) -> DataFrame:
-    """``_rank``: 0-based position of each symbol within its source in symbol
-    order, computed without putting a source's list in one task: rows are sorted
-    by range, and each partition's rows of a source start after those before."""
-    keys = ["source_name", "symbol"]
-    rows = saved(pending.repartitionByRange(*keys).sortWithinPartitions(*keys)
-                 .withColumn("_id", F.monotonically_increasing_id())).withColumn("_part", F.shiftright("_id", 33))
-    before = Window.partitionBy("source_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (rows.groupBy("source_name", "_part").agg(F.min("_id").alias("_first"), F.count("*").alias("_rows"))
-              .withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows"))
-    return rows.join(starts, ["source_name", "_part"]) \
-        .withColumn("_rank", F.col("_id") - F.col("_first") + F.col("_before")).drop("_id", "_part", "_first", "_before")
-
-
 def _plan(t: Tables, state: str, chunk_size: int) -> DataFrame:
     """Pending pairs with their chunk number, written once and reused on restart."""
     spark = t.spark
@@ -63,8 +48,8 @@ def _plan(t: Tables, state: str, chunk_size: int) -> DataFrame:
     # is this run's own state
     if not _exists(spark, path):
         pending = pending_with_listing(t)
-        plan = _with_rank(pending).withColumn("chunk", (F.col("_rank") / chunk_size).cast("int"))
-        plan.drop("_rank").write.mode("overwrite").parquet(path)
+        plan = ranked(pending, ["source_name"], ["symbol"]).withColumn("chunk", (F.col("rank") / chunk_size).cast("int"))
+        plan.drop("rank").write.mode("overwrite").parquet(path)
     if not _exists(spark, f"{state}/staged"):
         staged = t.quotes().join(spark.read.parquet(path).select("symbol", "chunk").distinct(), "symbol")
         # a chunk's bars come from few tasks, so the number of files does not grow with tasks times chunks

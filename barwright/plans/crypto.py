@@ -33,6 +33,13 @@ def crypto_pair_overview(spark: SparkSession, root: str, settings: RunSettings =
     return cr.crypto_pair_overview(standardized(Tables(spark, root), settings), settings.as_of)
 
 
+
+def crypto_composite(spark: SparkSession, root: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+    """One daily price per pair over all exchanges, and how far these lie apart."""
+    t = Tables(spark, root)
+    return cr.crypto_composite(t.crypto_files(), t.crypto_lines(), settings.crypto_download_date)
+
+
 # -- the same results stated in DuckDB SQL; tests/ compares them with the queries --
 
 _NAME_SQL = "regexp_replace(regexp_extract(file_path, '([^/]*)$', 1), '\\.csv$', '')"
@@ -88,3 +95,26 @@ SELECT exchange, trading_pair, symbol, start_date, end_date, bars, last_close,
        round(least(1.0, bars / (end_date - start_date + 1)), 4) AS coverage
 FROM g
 """
+
+# Volume columns become rows here, and the best-named one of each kind is picked by sorting.
+CRYPTO_COMPOSITE_SQL = f"""
+WITH v AS (SELECT file_path, unnest(vols) AS name, generate_subscripts(vols, 1) AS place
+           FROM (SELECT file_path, list_filter(header, lambda h: contains(lower(h), 'volume')) AS vols FROM crypto_files)),
+c AS (SELECT file_path, place, substr(name, 8) AS coin, trading_pair
+      FROM v JOIN ({PARSE_CRYPTO_FILES_SQL}) USING (file_path) WHERE name LIKE 'Volume _%'),
+b AS (SELECT file_path, place FROM c WHERE starts_with(trading_pair, coin)
+      QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY length(coin) DESC, place) = 1),
+q AS (SELECT file_path, place FROM c WHERE ends_with(trading_pair, coin)
+      QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY length(coin) DESC, place) = 1),
+r AS (SELECT s.trading_pair, s.date, s.exchange, s.close,
+        CASE WHEN b.place = 1 THEN l.volume_1 WHEN b.place = 2 THEN l.volume_2 WHEN b.place IS NOT NULL THEN NULL
+             WHEN q.place = 1 THEN l.volume_1 / s.close WHEN q.place = 2 THEN l.volume_2 / s.close END AS a
+      FROM ({_STANDARD_LINES_SQL}) s JOIN crypto_lines l USING (file_path, line_no)
+        LEFT JOIN b USING (file_path) LEFT JOIN q USING (file_path)
+      WHERE s.date IS NOT NULL AND s.close > 0 AND NOT isnan(s.close)),
+d AS (SELECT *, CASE WHEN a > 0 AND NOT isnan(a) THEN a END AS weight FROM r)
+SELECT trading_pair, date, count(DISTINCT exchange) AS exchanges,
+  coalesce(sum(close * weight) / sum(weight), avg(close)) AS price, sum(weight) AS amount,
+  min(close) AS low_close, max(close) AS high_close, max(close) / min(close) - 1 AS spread
+FROM d GROUP BY trading_pair, date
+"""

@@ -3,8 +3,8 @@ running that statement over the same tables."""
 
 import pytest
 
-from barwright.plans import (audit, bars, chunks, crypto, exports, harmonise, ingest, performance, review, stocks,
-                             store, streams, universe)
+from barwright.plans import (audit, bars, chunks, crypto, exports, harmonise, ingest, performance, research, review,
+                             stocks, store, streams, universe)
 from tests import compare
 
 CASES = {
@@ -87,6 +87,11 @@ CASES = {
     "performance_summary": (performance.performance_summary, performance.PERFORMANCE_SUMMARY_SQL),
     "source_index": (performance.source_index, performance.SOURCE_INDEX_SQL),
     "trading_gaps_by_calendar": (performance.trading_gaps_by_calendar, performance.TRADING_GAPS_BY_CALENDAR_SQL),
+    "bar_versions": (research.bar_versions, research.BAR_VERSIONS_SQL),
+    "technical_indicators": (research.technical_indicators, research.TECHNICAL_INDICATORS_SQL),
+    "momentum_backtest": (research.momentum_backtest, research.MOMENTUM_BACKTEST_SQL),
+    "closest_peers": (research.closest_peers, research.CLOSEST_PEERS_SQL),
+    "crypto_composite": (crypto.crypto_composite, crypto.CRYPTO_COMPOSITE_SQL),
     "refresh_store": (store.refresh_store, store.REFRESH_STORE_SQL),
     "repair_store": (store.repair_store, store.REPAIR_STORE_SQL),
     "source_overlap": (store.source_overlap, store.SOURCE_OVERLAP_SQL),
@@ -99,11 +104,11 @@ ODD_CASES = ("dedupe_bars", "gate_series", "fill_gaps", "restatement_audit", "cl
              "validate_symbols", "build_universe", "merge_listings", "read_legacy_prices",
              "review_series", "enrich_stock_files", "standardize_crypto", "ingest_prices",
              "ingest_rejects", "ingest_summary", "monthly_bars", "performance_summary", "source_index",
-             "trading_gaps_by_calendar", "refresh_store", "repair_store", "split_adjusted_bars", "listing_changes", "source_overlap", "security_master", "unify_price_files")
+             "trading_gaps_by_calendar", "bar_versions", "technical_indicators", "momentum_backtest", "closest_peers", "refresh_store", "repair_store", "split_adjusted_bars", "listing_changes", "source_overlap", "security_master", "unify_price_files")
 
 
 # At the smallest scale every crypto dump may be rejected; the larger tables have accepted ones.
-CRYPTO_CASES = ("standardize_crypto", "crypto_pair_overview", "stream_crypto_lines", "unify_assets", "unify_price_files")
+CRYPTO_CASES = ("standardize_crypto", "crypto_pair_overview", "crypto_composite", "stream_crypto_lines", "unify_assets", "unify_price_files")
 
 
 def _check(spark, root, name, where="true"):
