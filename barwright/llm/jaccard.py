@@ -4,18 +4,18 @@ The incidence matrix of documents by shingles is multiplied with its transpose
 in blocks, without ever forming the parts that cannot matter:
 
 1. Equal sets are one node of the join, however many documents share them.
-2. Shingles are ordered from rare to frequent.  Two sets whose similarity
-   reaches the threshold share one of the first ``n - ceil(t * n) + 1``
-   shingles of either, so only those are dealt to blocks of shingles.
-   Any fixed order gives the same result; the frequencies only save work.
-3. Nodes that meet in a block form candidate groups.  Their whole sets are
-   brought together once, and overlaps are accumulated as sparse
-   matrix-vector products; pairs below the bound that their sizes set are
-   discarded.
+2. Shingles are ordered by their hashes.  Two sets whose similarity reaches the
+   threshold ``t`` share one of the first ``n - ceil(t * n) + 1`` shingles of
+   either, and in this random order nearly always one of the first few, so only
+   those are dealt to blocks of shingles.
+3. Nodes that meet in a block and whose sketches are alike form candidate
+   groups.  Their whole sets are brought together once, and overlaps are
+   accumulated as sparse matrix-vector products; pairs below the bound that
+   their sizes set are discarded.
 
 Shingles and sets are known by 64-bit hashes.  A link is missed only if hashes
-collide or two sketches differ far more than their sets do, which happens about
-once in a billion links.
+collide, two sets share none of their first shingles, or two sketches differ
+far more than their sets do, which happens about once in a billion links.
 """
 
 from __future__ import annotations
@@ -30,16 +30,15 @@ from pyspark.sql import functions as F
 
 from barwright.llm.common import saved, small_side
 from barwright.llm.components import components
-from barwright.llm.shingles import Shingler, set_ids
+from barwright.llm.shingles import Shingler, mix, set_ids
 
-#: Shingles that one block, and one candidate group, may hold in memory.
+#: Dealt shingles that one block, and shingles that one candidate group, may hold in memory.
 BLOCK_SHINGLES, GROUP_SHINGLES = 400_000, 2_000_000
-#: Frequent shingles whose frequency is known to all tasks (12 bytes each), and the part of all
-#: hash values that is counted: similar sets nearly always meet within it.
-KNOWN_SHINGLES, COUNTED_PART = 1 << 19, 0.35
-#: Nodes of one shingle up to which pairs are told apart by 64-bit sketches, and bits in which sketches of
-#: similar sets may differ: of 64, they differ in about 6, and in more than 24 about once in a billion pairs.
-FEW, DIFFERENT_BITS = 24, 24
+#: How often two similar sets may share none of the shingles that are dealt.
+MISSED = 1e-10
+#: Nodes of one shingle up to which all pairs are formed at once, and bits in which sketches may differ at a similarity
+#: of 85%, plus one per percent below: of 128, they differ in about 10, and in more than 34 less than once in a billion pairs.
+FEW, DIFFERENT_BITS = 24, 34
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -54,9 +53,9 @@ def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
              pa.array(np.concatenate(ids).view(np.int64))], ["doc_id", "text_key", "n_shingles", "node"])
 
 
-def _blocks(shingles: np.ndarray, blocks: int, part: float = 1.0) -> list[tuple[int, int, int]]:
-    """``(block, begin, end)`` of the blocks that ascending shingles fall into; blocks share a part of all hash values evenly."""
-    block = np.minimum(shingles * (blocks / (part * 2.0 ** 64)), blocks - 1).astype(np.int64)
+def _blocks(places: np.ndarray, blocks: int) -> list[tuple[int, int, int]]:
+    """``(block, begin, end)`` of the blocks that ascending places, spread over all 64-bit values, fall into."""
+    block = np.minimum(places * (blocks / 2.0 ** 64), blocks - 1).astype(np.int64)
     begin = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
     return list(zip(block[begin].tolist(), begin.tolist(), np.append(begin[1:], len(block)).tolist()))
 
@@ -72,134 +71,76 @@ def _unpacked(table: pa.Table, name: str, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=dtype)
 
 
-def _counts(batches: Iterator[pa.RecordBatch], width: int, blocks: int) -> Iterator[pa.RecordBatch]:
-    """Documents per shingle within this task, for the counted part of all hash values."""
-    shingler, held, size = Shingler(width), [], 0
-    top = np.uint64(COUNTED_PART * 2.0 ** 64)
-
-    def flush() -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(held), return_counts=True)
-        return _packed([(b, {"shingles": values[i:j], "counts": counts[i:j].astype(np.uint32)})
-                        for b, i, j in _blocks(values, blocks, COUNTED_PART)], ["shingles", "counts"])
+def dealt_shingles(percent: int) -> int:
+    """How many of the first shingles of a set are dealt.
 
-    for batch in batches:
-        for _, _, hashes in shingler.sets(batch.column("text")):
-            held.append(hashes[hashes < top])
-            size += len(held[-1])
-            if size > BLOCK_SHINGLES:
-                yield flush()
-                held, size = [], 0
-    if size:
-        yield flush()
+    Of two similar sets together, each shingle belongs to both with a
+    probability of ``percent`` / 100 at least, whatever its place in the order.
+    """
+    return int(np.ceil(np.log(MISSED) / np.log(1 - min(percent, 99) / 100)))
 
 
-def _frequent(table: pa.Table, keep: int) -> pa.Table:
-    """The most frequent shingles of a block."""
-    shingles, counts = _unpacked(table, "shingles", np.uint64), _unpacked(table, "counts", np.uint32)
-    values, inverse = np.unique(shingles, return_inverse=True)
-    totals = np.bincount(inverse, weights=counts).astype(np.int64)
-    often = np.flatnonzero(totals > 2)
-    often = often[np.argsort(-totals[often], kind="stable")[:keep]]
-    return pa.table({"shingles": pa.array([values[often].tobytes()], pa.binary()),
-                     "counts": pa.array([totals[often].astype(np.uint32).tobytes()], pa.binary())})
-
-
-def known_frequencies(texts: DataFrame, width: int, total: int) -> tuple[np.ndarray, np.ndarray]:
-    """Frequent shingles in ascending order and how often each occurs; bounded by ``KNOWN_SHINGLES``."""
-    blocks = int(total * COUNTED_PART / BLOCK_SHINGLES) + 1
-
-    def frequent(table: pa.Table) -> pa.Table:
-        return _frequent(table, max(1, KNOWN_SHINGLES // blocks))
-
-    rows = texts.select("text").mapInArrow(partial(_counts, width=width, blocks=blocks),
-                                           "block int, shingles binary, counts binary") \
-        .groupBy("block").applyInArrow(frequent, "shingles binary, counts binary").collect()
-    shingles = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(r.shingles, np.uint64) for r in rows)])
-    counts = np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(r.counts, np.uint32) for r in rows)])
-    order = np.argsort(shingles)
-    return shingles[order], counts[order]
-
-
-def _prefixes(sizes: np.ndarray, hashes: np.ndarray, known: tuple[np.ndarray, np.ndarray],
-              percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and hash of the shingles among which similar sets must meet."""
-    shingles, counts = known
-    at = np.searchsorted(shingles, hashes)
-    at[at == len(shingles)] = 0
-    frequent = shingles[at] == hashes if len(shingles) else np.zeros(len(hashes), bool)
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    need = sizes - -(-sizes * percent // 100) + 1
-    begin = np.concatenate(([0], np.cumsum(sizes)))
-    rare = np.concatenate(([0], np.cumsum(~frequent)))
-    rank = rare[1:] - rare[begin[row]]
-    chosen = ~frequent & (rank <= need[row])
-    for i in np.flatnonzero((sizes > 0) & (rare[begin[1:]] - rare[begin[:-1]] < need)):
-        often = begin[i] + np.flatnonzero(frequent[begin[i]:begin[i + 1]])
-        missing = need[i] - (rare[begin[i + 1]] - rare[begin[i]])
-        chosen[often[np.argsort(counts[at[often]], kind="stable")[:missing]]] = True
-    return row[chosen], hashes[chosen]
+def _prefixes(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and index of the shingles among which similar sets meet."""
+    take = np.minimum(sizes - -(-sizes * percent // 100) + 1, dealt_shingles(percent)) * (sizes > 0)
+    row = np.repeat(np.arange(len(sizes)), take)
+    return row, np.arange(len(row)) + np.repeat(np.cumsum(sizes) - sizes - (np.cumsum(take) - take), take)
 
 
 def _sketches(sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """64 bits per set: a bit of the least shingle in each of 64 parts of all hash values."""
-    out = np.zeros(len(sizes), dtype=np.uint64)
+    """Three words per set.
+
+    The first two hold a bit of the least shingle in each of 128 parts of all
+    hash values, which tells large sets apart.  The third holds the parity of
+    the number of shingles in each of 64 other parts, which differs in no more
+    bits than the sets differ in shingles and so tells small ones apart.
+    """
+    out = np.zeros((len(sizes), 3), dtype=np.uint64)
     if len(hashes):
-        row, part = np.repeat(np.arange(len(sizes)), sizes), hashes >> np.uint64(58)
+        row, part = np.repeat(np.arange(len(sizes)), sizes), hashes >> np.uint64(57)
         least = np.flatnonzero(np.concatenate(([True], (row[1:] != row[:-1]) | (part[1:] != part[:-1]))))
-        bits = (hashes[least] & np.uint64(1)) << part[least]
-        row = row[least]
-        begin = np.flatnonzero(np.concatenate(([True], row[1:] != row[:-1])))
-        out[row[begin]] = np.add.reduceat(bits, begin)
+        bits = (hashes[least] & np.uint64(1)) << (part[least] & np.uint64(63))
+        word = 2 * row[least] + (part[least] >> np.uint64(6)).astype(np.int64)
+        begin = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
+        out[word[begin] // 2, word[begin] % 2] = np.bitwise_or.reduceat(bits, begin)
+        full = np.flatnonzero(sizes)
+        out[full, 2] = np.bitwise_xor.reduceat(np.uint64(1) << (hashes >> np.uint64(8) & np.uint64(63)), (np.cumsum(sizes) - sizes)[full])
     return out
 
 
-def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every item, the first index and the length of its run of equal keys."""
-    new = np.ones(len(keys[0]), dtype=bool)
-    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
-    begin = np.flatnonzero(new)
-    length = np.diff(np.append(begin, len(new)))
-    return np.repeat(begin, length), np.repeat(length, length)
+def _alike(sizes: np.ndarray, sketches: np.ndarray, i: np.ndarray | int, j: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the sets ``i`` and ``j`` may be similar, by their sizes and sketches."""
+    a, b = sizes[i], sizes[j]
+    apart = np.bitwise_count(sketches[i] ^ sketches[j]).astype(np.int64)
+    return ((100 * np.minimum(a, b) >= percent * np.maximum(a, b)) & (apart[..., 0] + apart[..., 1] <= DIFFERENT_BITS + 85 - percent)
+            & ((100 + percent) * apart[..., 2] <= (100 - percent) * (a + b)))
 
 
-_DEALT = {"shingles": np.uint64, "bands": np.uint16, "nodes": np.uint64, "sketches": np.uint64, "crowds": np.uint8}
+_DEALT = {"shingles": np.uint32, "sizes": np.uint32, "nodes": np.uint64, "sketches": np.uint64}
 
 
-def _meetings(batches: Iterator[pa.RecordBatch], width: int, percent: int, blocks: int, known) -> Iterator[pa.RecordBatch]:
-    """Deals prefix shingles to blocks.
+def _meetings(batches: Iterator[pa.RecordBatch], width: int, percent: int, blocks: int) -> Iterator[pa.RecordBatch]:
+    """Deals the first shingles of every set to blocks, equal sets once per run of rows.
 
-    Sizes of similar sets differ by the threshold at most, so nodes are told
-    apart by bands of sizes.  Where more than ``FEW`` nodes of a band already
-    met in this task, they are linked here and only the first of them is dealt,
-    marked as standing for a crowd whose sketches differ from its own.
+    Within a block, half of a shingle's hash is enough to know it by: unlike
+    shingles that share it only make for a needless comparison.
     """
     shingler, held, size = Shingler(width), [], 0
-    step = -np.log(percent / 100)
 
     def flush() -> pa.RecordBatch:
-        columns = [np.concatenate(x) for x in zip(*held)]
-        order = np.lexsort((columns[2], columns[1], columns[0]))
-        columns = [c[order] for c in columns]
-        shingles, bands, nodes, _ = columns
-        first, length = _runs(shingles, bands, nodes)
-        distinct = first == np.arange(len(first))
-        columns = [c[distinct] for c in columns]
-        shingles, bands, nodes, _ = columns
-        first, length = _runs(shingles, bands)
-        crowd = (length > FEW) & (first != np.arange(len(first)))
-        links = np.unique(np.stack([nodes[first], nodes], 1)[crowd], axis=0)
-        stands = (length > FEW) & (first == np.arange(len(first)))
-        columns = [c[~crowd] for c in (*columns, stands.astype(np.uint8))]
-        cuts = _blocks(columns[0], blocks)
-        return _packed([(b, {name: c[i:j] for name, c in zip(_DEALT, columns)} | {"links": share})
-                        for (b, i, j), share in zip(cuts, np.array_split(links, len(cuts)))], [*_DEALT, "links"])
+        places, *columns = [np.concatenate(x) for x in zip(*held)]
+        order = np.lexsort((columns[1], places))
+        places, nodes = places[order], columns[1][order]
+        new = np.concatenate(([True], (places[1:] != places[:-1]) | (nodes[1:] != nodes[:-1])))
+        places = places[new]
+        columns = [places.astype(np.uint32), *(c[order[new]] for c in columns)]
+        return _packed([(b, {name: c[i:j] for name, c in zip(_DEALT, columns)}) for b, i, j in _blocks(places, blocks)], [*_DEALT])
 
     for batch in batches:
         for _, n, hashes in shingler.sets(batch.column("text")):
-            row, shingles = _prefixes(n, hashes, known.value, percent)
-            bands = (np.log(np.maximum(n, 1)) / step).astype(np.uint16)
-            held.append((shingles, bands[row], set_ids(n, hashes)[row], _sketches(n, hashes)[row]))
-            size += len(shingles)
+            row, at = _prefixes(n, percent)
+            held.append((mix(hashes[at]), n[row].astype(np.uint32), set_ids(n, hashes)[row], _sketches(n, hashes)[row]))
+            size += len(row)
             if size > BLOCK_SHINGLES:
                 yield flush()
                 held, size = [], 0
@@ -207,28 +148,39 @@ def _meetings(batches: Iterator[pa.RecordBatch], width: int, percent: int, block
         yield flush()
 
 
-def _meet(table: pa.Table) -> pa.Table:
-    """Links between nodes of the same or the next band that meet in a shingle.
+def _crowd_links(sizes: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
+    """For each of many sets in ascending order of size, the index of the group of alike ones that it belongs to."""
+    label = np.arange(len(sizes))
+    ends = np.searchsorted(sizes, sizes * 100 // percent, side="right")
+    for i in range(len(sizes)):
+        others = i + 1 + np.flatnonzero(label[i + 1:ends[i]] != label[i])
+        others = others[_alike(sizes, sketches, i, others, percent)]
+        if len(others):
+            labels = np.unique(label[np.append(others, i)])
+            label[np.isin(label, labels)] = labels[0]
+    return label
+
 
-    Up to ``FEW`` nodes are linked pairwise where their sketches allow it or one
-    of them stands for a crowd, any of which may be the other's copy; more
-    are linked in a chain, which joins them without forming all pairs.
-    """
-    columns = [_unpacked(table, name, dtype) for name, dtype in _DEALT.items()]
-    order = np.lexsort((columns[2], columns[1], columns[0]))
-    shingles, bands, nodes, sketches, crowds = (c[order] for c in columns)
-    bands = bands.astype(np.int64)
-    _, length = _runs(shingles)
-    found = [_unpacked(table, "links", np.uint64).reshape(-1, 2)]
-    few = length <= FEW
+def _meet(table: pa.Table, percent: int) -> pa.Table:
+    """Links between nodes that meet in a shingle and may be similar; a crowd of them is linked without forming all its pairs."""
+    shingles, sizes, nodes, sketches = (_unpacked(table, name, dtype) for name, dtype in _DEALT.items())
+    order = np.lexsort((nodes, sizes, shingles))
+    order = order[np.concatenate(([True], (shingles[order[1:]] != shingles[order[:-1]]) | (nodes[order[1:]] != nodes[order[:-1]])))]
+    shingles, sizes, nodes, sketches = shingles[order], sizes[order].astype(np.int64), nodes[order], sketches.reshape(-1, 3)[order]
+    begin = np.flatnonzero(np.concatenate(([True], shingles[1:] != shingles[:-1])))
+    length = np.diff(np.append(begin, len(shingles)))
+    few = np.repeat(length <= FEW, length)
+    found = [np.zeros((0, 2), np.uint64)]
     for apart in range(1, FEW):
-        i = np.flatnonzero((shingles[apart:] == shingles[:-apart]) & (few[apart:] | (apart == 1)))
+        i = np.flatnonzero((shingles[apart:] == shingles[:-apart]) & few[apart:])
         if not len(i):
             break
-        j = i + apart
-        i, j = (x[(bands[j] - bands[i] <= 1) & (nodes[i] != nodes[j])] for x in (i, j))
-        alike = ~few[i] | (crowds[i] | crowds[j]).astype(bool) | (np.bitwise_count(sketches[i] ^ sketches[j]) <= DIFFERENT_BITS)
-        found.append(np.stack([nodes[i[alike]], nodes[j[alike]]], 1))
+        alike = _alike(sizes, sketches, i, i + apart, percent)
+        found.append(np.stack([nodes[i[alike]], nodes[i[alike] + apart]], 1))
+    for a, n in zip(begin[length > FEW], length[length > FEW]):
+        label = _crowd_links(sizes[a:a + n], sketches[a:a + n], percent)
+        own = np.flatnonzero(label != np.arange(n))
+        found.append(np.stack([nodes[a + label[own]], nodes[a + own]], 1))
     links = np.unique(np.concatenate(found), axis=0).view(np.int64)
     return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
@@ -260,9 +212,8 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     mark = np.zeros(columns.max() + 1, dtype=np.int64)
     label = np.arange(len(sets))
     for i in range(len(sets)):
-        others = np.flatnonzero(
-            (label != label[i]) & (np.bitwise_count(sketches ^ sketches[i]) <= DIFFERENT_BITS)
-            & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])))
+        others = np.flatnonzero(label != label[i])
+        others = others[_alike(sizes, sketches, i, others, percent)]
         if not len(others):
             continue
         own, count = columns[begin[i]:begin[i] + sizes[i]], sizes[others]
@@ -311,16 +262,17 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     rows = saved(texts.mapInArrow(partial(_signatures, width=width),
                                   "doc_id bigint, text_key bigint, n_shingles bigint, node bigint"))
-    total = rows.agg(F.sum("n_shingles")).first()[0] or 0
+    total = rows.agg(F.sum(F.least("n_shingles", F.lit(dealt_shingles(percent))))).first()[0] or 0
     nodes = rows.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "text_key")).alias("one"), F.max("n_shingles").alias("n"))
 
-    known = docs.sparkSession.sparkContext.broadcast(known_frequencies(texts, width, total))
-    blocks = int(total * (1.2 - percent / 100) / BLOCK_SHINGLES) + 1
+    def meet(table: pa.Table) -> pa.Table:
+        return _meet(table, percent)
+
     met = texts.select("text").mapInArrow(
-        partial(_meetings, width=width, percent=percent, blocks=blocks, known=known),
-        "block int, shingles binary, bands binary, nodes binary, sketches binary, crowds binary, links binary") \
-        .groupBy("block").applyInArrow(_meet, "a bigint, b bigint")
+        partial(_meetings, width=width, percent=percent, blocks=total // BLOCK_SHINGLES + 1),
+        "block int, shingles binary, sizes binary, nodes binary, sketches binary") \
+        .groupBy("block").applyInArrow(meet, "a bigint, b bigint")
     groups = components(met).select("node", F.col("component").alias("group"))
 
     # A group too large for one task is cut into slices, and every two slices meet in a part of their own.
