@@ -1,16 +1,15 @@
 """Links between embedding vectors of high cosine similarity.
 
-Unit vectors whose cosine is ``c`` or more are at most ``sqrt(2 - 2c)`` apart.
-Split into ``m`` blocks of coordinates, at least one block of such a pair holds
-no more than an ``m``-th of the squared distance.  Vectors are rotated, so that
-every block holds a like share, and each block is range-joined on a grid under
-that budget; whole vectors are compared only for pairs that pass in a block.
+The matrix of unit vectors is multiplied with its transpose in tiles.  Vectors
+are packed into chunks once; every two chunks meet in a task that reads them
+from where they are stored, so no vector is shuffled more than once however
+many there are.  Products in single precision pick the pairs that are then
+verified in double precision.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,107 +19,82 @@ from pyspark.sql import functions as F
 from barwright.llm.common import saved
 from barwright.llm.components import components
 
-#: Blocks of coordinates, vectors that a grid cell should hold, and vectors of either side compared in one task.
-BLOCKS, CELL_VECTORS, TASK_VECTORS = 4, 16_384, 16_384
-#: Vectors compared at once with a task's other side.
-ROWS_AT_ONCE = 128
-#: Room for the rounding of squared distances in single precision; pairs let in by it are verified in double.
-ROUNDING = 1e-5
+#: Numbers in the vectors of one chunk, and vectors of a chunk that are multiplied at once with another chunk.
+CHUNK_NUMBERS, ROWS_AT_ONCE = 1 << 20, 256
+#: Room per component for the rounding of products in single precision; pairs let in by it are verified in double.
+ROUNDING = 1.2e-7
 
+_CHUNK = "width int, chunk bigint, nodes binary, copies binary, vectors binary"
 
-def _rotation(size: int) -> np.ndarray:
-    """A random rotation that is the same in every task."""
-    return np.linalg.qr(np.random.default_rng(size).standard_normal((size, size)))[0]
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packs vectors of equal length into rows, each named by its first node."""
+    held: dict[int, list[tuple[int, int, bytes]]] = {}
 
-def _budget(cosine: float) -> float:
-    return (2 - 2 * cosine + 1e-9) / BLOCKS
+    def packed(width: int) -> pa.RecordBatch:
+        nodes, copies, cells = zip(*held.pop(width))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([width], pa.int32()), pa.array([nodes[0]], pa.int64()), pa.array([np.array(nodes, np.int64).tobytes()], pa.binary()),
+             pa.array([np.array(copies, np.int64).tobytes()], pa.binary()), pa.array([b"".join(cells)], pa.binary())],
+            ["width", "chunk", "nodes", "copies", "vectors"])
 
-
-def _units(cells: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors as doubles, and their rotated units padded to whole blocks."""
-    vectors = np.frombuffer(b"".join(cells), dtype=np.float32).reshape(len(cells), -1).astype(np.float64)
-    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
-    units = units @ _rotation(vectors.shape[1])
-    pad = -units.shape[1] % BLOCKS
-    return vectors, np.pad(units, ((0, 0), (0, pad)))
-
-
-def _deal(batches: Iterator[pa.RecordBatch], cosine: float, axes: int) -> Iterator[pa.RecordBatch]:
-    """Each vector goes to its own grid cell in every block, and as a visitor to all cells within reach.
-
-    Cells are two reaches wide, so a vector visits one neighbour per axis at most.
-    """
-    reach = np.sqrt(_budget(cosine))
     for batch in batches:
-        nodes, cells = batch.column("node").to_numpy(), batch.column("vector").to_pylist()
-        sizes = np.array([len(c) for c in cells])
-        for size in np.unique(sizes):
-            rows = np.flatnonzero(sizes == size)
-            _, units = _units([cells[i] for i in rows])
-            width = units.shape[1] // BLOCKS
-            for block in range(BLOCKS):
-                used = min(axes, width)
-                at = units[:, block * width:block * width + used] / (2 * reach)
-                home = np.floor(at).astype(np.int64)
-                side = np.where(at - home < 0.5, -1, 1)
-                for steps in np.ndindex(*(2,) * used):
-                    cell = home + side * np.array(steps, dtype=np.int64)
-                    key = np.full(len(rows), block * 1_000_003 + int(size), dtype=np.int64)
-                    for axis in range(used):
-                        key = key * 1_000_003 + cell[:, axis]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(rows), block, dtype=np.int32)), pa.array(key), pa.array(np.full(len(rows), not any(steps))),
-                         pa.array(nodes[rows]), batch.column("copies").take(pa.array(rows)), batch.column("vector").take(pa.array(rows))],
-                        ["block", "cell", "home", "node", "copies", "vector"])
-
-
-def _compare(table: pa.Table, cosine: float) -> pa.Table:
-    """Links of the vectors at home in a cell with all vectors that visit it.
-
-    A pair is counted in the first block whose budget it meets, hence once for
-    either end.  ``a`` and ``b`` join each vector's links to the least of them.
+        for node, copies, vector in zip(*(batch.column(c).to_pylist() for c in ("node", "copies", "embedding"))):
+            rows = held.setdefault(len(vector), [])
+            rows.append((node, copies, np.array(vector, dtype=np.float32).tobytes()))
+            if len(rows) * len(vector) >= 2 * CHUNK_NUMBERS:
+                yield packed(len(vector))
+    for width in list(held):
+        yield packed(width)
+
+
+def _joined(label: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """``label``, which names the least member of each group, after linking every ``x`` with its ``y``."""
+    while True:
+        a, b = label[x], label[y]
+        new = a != b
+        if not new.any():
+            return label
+        x, y, a, b = x[new], y[new], a[new], b[new]
+        least = np.arange(len(label))
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while (least[least] != least).any():
+            least = least[least]
+        label = least[label]
+
+
+def _compare(left: dict, right: dict, width: int, cosine: float) -> pa.RecordBatch:
+    """Links between the vectors of two chunks, or within one that is given twice.
+
+    Rows with ``links`` count the linked rows of the table for node ``a``; the
+    others join every group of linked vectors to one of its members.
     """
-    at_home = table.column("home").to_numpy()
-    home, visitors = np.flatnonzero(at_home), np.flatnonzero(~at_home)
-    empty = pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64()), "links": pa.array([], pa.int64())})
-    if not len(home):
-        return empty
-    block = table.column("block")[0].as_py()
-    nodes, copies = table.column("node").to_numpy(), table.column("copies").to_numpy()
-    vectors, units = _units(table.column("vector").to_pylist())
+    same = left["chunk"] == right["chunk"]
+    sides = [left] if same else [left, right]
+    nodes, copies = (np.concatenate([np.frombuffer(side[name], np.int64) for side in sides]) for name in ("nodes", "copies"))
+    vectors = np.concatenate([np.frombuffer(side["vectors"], np.float32).reshape(-1, width) for side in sides]).astype(np.float64)
     norms = np.linalg.norm(vectors, axis=1)
-    width, budget = units.shape[1] // BLOCKS, _budget(cosine)
-    part = units[:, block * width:(block + 1) * width]
-    square, one = (part ** 2).sum(1, keepdims=True), np.ones((len(part), 1))
-    # the product of a row of one and a row of the other is the squared distance in this block
-    left = np.hstack([-2 * part, square, one])[home].astype(np.float32)
-    right = np.hstack([part, one, square])[visitors].astype(np.float32).T
-    pairs, counts = [], np.zeros(len(nodes), dtype=np.int64)
-    for begin in range(0, len(home), ROWS_AT_ONCE):
-        rows = home[begin:begin + ROWS_AT_ONCE]
-        near = left[begin:begin + ROWS_AT_ONCE] @ right <= np.float32(budget + ROUNDING)
-        i, j = np.divmod(np.flatnonzero(near), max(1, len(visitors)))
-        i, j = rows[i], visitors[j]
-        found = [(np.zeros(0, np.int64),) * 2]
-        for k in range(0, len(i), 1 << 16):
-            x, y = i[k:k + (1 << 16)], j[k:k + (1 << 16)]
-            x, y = x[nodes[x] != nodes[y]], y[nodes[x] != nodes[y]]
-            same = np.einsum("ij,ij->i", vectors[x], vectors[y]) >= cosine * norms[x] * norms[y]
-            x, y = x[same], y[same]
-            apart = ((units[x] - units[y]) ** 2).reshape(len(x), BLOCKS, width).sum(2)
-            first = np.argmax(apart <= budget, axis=1) == block
-            found.append((x[first], y[first]))
-        x, y = map(np.concatenate, zip(*found))
-        np.add.at(counts, x, copies[y])
-        if len(x):
-            least = nodes.copy()
-            np.minimum.at(least, x, nodes[y])
-            pairs.append(np.unique(np.stack([np.append(least[x], least[x]), np.append(nodes[x], nodes[y])], 1), axis=0))
-    linked = np.flatnonzero(counts)
-    pairs = np.unique(np.concatenate([np.zeros((0, 2), np.int64), *pairs]), axis=0)
-    return pa.table({"a": np.append(nodes[linked], pairs[:, 0]), "b": np.append(nodes[linked], pairs[:, 1]),
-                     "links": np.append(counts[linked], np.zeros(len(pairs), np.int64))})
+    units = (vectors / norms[:, None]).astype(np.float32)
+    count = len(left["nodes"]) // 8
+    first = 0 if same else count
+    others = np.ascontiguousarray(units[first:].T)
+    links, label = np.zeros(len(nodes), dtype=np.int64), np.arange(len(nodes))
+    for begin in range(0, count, ROWS_AT_ONCE):
+        near = units[begin:min(count, begin + ROWS_AT_ONCE)] @ others >= np.float32(cosine - ROUNDING * (width + 8))
+        found = np.flatnonzero(near)
+        for k in range(0, len(found), 1 << 16):
+            x, y = np.divmod(found[k:k + (1 << 16)], others.shape[1])
+            x, y = x + begin, y + first
+            linked = (x != y) & (np.einsum("ij,ij->i", vectors[x], vectors[y]) >= cosine * norms[x] * norms[y])
+            x, y = x[linked], y[linked]
+            np.add.at(links, x, copies[y])
+            if not same:
+                np.add.at(links, y, copies[x])
+            label = _joined(label, x, y)
+    linked, own = np.flatnonzero(links), np.flatnonzero(label != np.arange(len(label)))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.append(nodes[linked], nodes[label[own]])), pa.array(np.append(nodes[linked], nodes[own])),
+         pa.array(np.append(links[linked], np.zeros(len(own), np.int64)))], ["a", "b", "links"])
 
 
 def similar_vectors(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
@@ -142,32 +116,19 @@ def similar_vectors(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
         F.count("*").alias("copies"), F.min("vec_id").alias("least"), F.first("embedding").alias("embedding"))
     groups = saved(groups)
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    numbers = groups.agg(F.sum(F.size("embedding").cast("bigint"))).first()[0] or 0
+    chunks = saved(groups.select("node", "copies", "embedding").repartition(numbers // CHUNK_NUMBERS + 1).mapInArrow(_chunks, _CHUNK))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = [np.array(v, dtype=np.float32).tobytes() for v in batch.column("embedding").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("copies"), pa.array(cells, pa.binary())],
-                                             ["node", "copies", "vector"])
-
-    count = groups.count()
-    axes = int(np.ceil(np.log2(max(1, count / CELL_VECTORS))))
-    dealt = groups.select("node", "copies", "embedding").mapInArrow(packed, "node bigint, copies bigint, vector binary") \
-        .mapInArrow(partial(_deal, cosine=cosine, axes=min(axes, 8)),
-                    "block int, cell bigint, home boolean, node bigint, copies bigint, vector binary")
-    # A crowded cell is cut on either side, and every slice at home meets every slice of visitors.
-    sizes = dealt.groupBy("cell").agg(F.ceil(F.count("*") / TASK_VECTORS).cast("int").alias("slices"))
-    slice_ = F.pmod(F.xxhash64("node"), F.col("slices")).cast("int")
-    others = F.sequence(F.lit(0), F.col("slices") - 1)
-    dealt = dealt.join(sizes, "cell").select(
-        "block", "cell", "node", "copies", "vector", F.explode(F.concat(
-            F.when(F.col("home"), F.transform(others, lambda k: F.struct(slice_.alias("i"), k.alias("j"), F.lit(True).alias("home"))))
-            .otherwise(F.array()),
-            F.transform(others, lambda k: F.struct(k.alias("i"), slice_.alias("j"), F.lit(False).alias("home"))))).alias("at")) \
-        .select("block", "cell", "at.*", "node", "copies", "vector")
-
-    def compare(table: pa.Table) -> pa.Table:
-        return _compare(table, cosine)
-
-    found = saved(dealt.groupBy("cell", "i", "j").applyInArrow(compare, "a bigint, b bigint, links bigint"))
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                yield _compare(row["x"], row["y"], row["width"], cosine)
+
+    sides = [chunks.select(F.col("width").alias(f"{side}_width"), F.struct("chunk", "nodes", "copies", "vectors").alias(side)) for side in "xy"]
+    pairs = sides[0].join(sides[1].hint("shuffle_replicate_nl"),
+                          (F.col("x_width") == F.col("y_width")) & (F.col("x.chunk") <= F.col("y.chunk")))
+    found = saved(pairs.select(F.col("x_width").alias("width"), "x", "y").mapInArrow(compare, "a bigint, b bigint, links bigint"))
     links = found.where("links > 0").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     labels = groups.select("node", "copies", "least").join(components(found.where("links = 0")), "node", "left") \
         .join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))
